@@ -1,0 +1,173 @@
+"""Discrete AdaBoost on one-split trees (Freund and Schapire 1997), which Spark ML lacks.
+
+The slots are binned once. A row's weight follows from the stumps so far, so nothing is rewritten
+between rounds: each is one aggregation of the weights per slot, bin and class.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rarescreen.functions.vectors import as_array, to_matrix
+from rarescreen.layout import FEATURES, SEED
+from rarescreen.models.learners import Learner
+from rarescreen.models.training_set import WEIGHT, TrainingSet
+from rarescreen.operators.reshape import union_all
+from rarescreen.runtime import map_concurrently, materialize, task_slots
+from rarescreen.sources.model_store import PlainModel
+
+# A cell of the binned table is one byte: twice its bin plus its row's label.
+_BINS = 64
+_CODES = 2 * _BINS
+_ROWS_FOR_CUTS = 10_000
+_FEWEST_CELLS_PER_TASK = 1_000_000
+_MOST_CELLS_PER_TASK = 100_000_000
+_ROUNDING = 1e-12
+
+
+class AdaBoostModel(PlainModel):
+    """Stumps of (slot, cut, vote at or below, vote above, say); a vote of 1 is for fraud."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Add ``prediction``, the share of the weighted vote that is for fraud."""
+        stumps = self.state["stumps"]
+        votes = [
+            f"if(_slots[{slot}] <= {cut}D, {low * say}D, {high * say}D)"
+            for slot, cut, low, high, say in stumps
+        ]
+        total = sum(stump[-1] for stump in stumps)
+        share = f"least(({' + '.join(votes)}) / {total}D, 1D)" if stumps else "0.5D"
+        slots = as_array(dataset.schema[FEATURES])
+        return dataset.withColumn("_slots", slots).withColumn("prediction", F.expr(share)).drop("_slots")
+
+
+@dataclass(frozen=True)
+class AdaBoost(Learner):
+    """Stumps by weighted Gini impurity; stops early at a weighted error of 0 or one half."""
+
+    n_estimators: int = 50
+    learning_rate: float = 1.0
+
+    def fit(self, training: TrainingSet) -> AdaBoostModel:
+        return self.fit_together([training])[0]
+
+    def fit_together(self, trainings: Sequence[TrainingSet]) -> list[AdaBoostModel]:
+        """One model per training set, all of them advancing in the same jobs."""
+        spark = trainings[0].rows.sparkSession
+        runs = [_Run(cuts) for cuts in map_concurrently(spark, _quantile_cuts, trainings)]
+        cells = sum(training.size * training.width for training in trainings)
+        tasks = max(
+            min(math.ceil(cells / _FEWEST_CELLS_PER_TASK), task_slots(spark)),
+            math.ceil(cells / _MOST_CELLS_PER_TASK),
+        )
+        binned = (_binned(run_no, trainings[run_no], run.cuts) for run_no, run in enumerate(runs))
+        blocks = materialize(union_all(binned).repartition(tasks)).persist()
+        try:
+            active = dict(enumerate(runs))
+            for _ in range(self.n_estimators):
+                masses = _weigh(blocks, {no: run.log_weights for no, run in active.items()})
+                active = {
+                    no: run for no, run in active.items() if run.add(masses[no], self.learning_rate)
+                }
+                if not active:
+                    break
+        finally:
+            blocks.unpersist()
+        return [AdaBoostModel.of(stumps=run.stumps) for run in runs]
+
+
+class _Run:
+    """The stumps of one model, and what they add to a row's log weight per slot and code."""
+
+    def __init__(self, cuts: np.ndarray):
+        self.cuts = cuts
+        self.stumps: list[tuple[int, float, int, int, float]] = []
+        self.log_weights = np.zeros((len(cuts), _CODES))
+
+    def add(self, mass: np.ndarray, learning_rate: float) -> bool:
+        """Add the best stump for these weights; False if boosting has come to its end."""
+        by_class = mass.reshape(-1, _BINS, 2) / mass[0].sum()
+        below = by_class.cumsum(axis=1)[:, :-1]
+        above = by_class[:, ::-1].cumsum(axis=1)[:, -2::-1]
+        impurity = sum(
+            side.prod(axis=2) / np.maximum(side.sum(axis=2), _ROUNDING) for side in (below, above)
+        )
+        slot, place = np.argwhere(impurity <= impurity.min() + _ROUNDING)[0].tolist()
+        error = below[slot, place].min() + above[slot, place].min()
+        if error >= 0.5 - _ROUNDING:
+            return False
+        say = learning_rate * math.log((1 - error) / error) if error else 1.0
+        low, high = int(below[slot, place].argmax()), int(above[slot, place].argmax())
+        self.stumps.append((slot, float(self.cuts[slot, place]), low, high, say))
+        bins, labels = np.divmod(np.arange(_CODES), 2)
+        is_right = np.where(bins <= place, low, high) == labels
+        self.log_weights[slot] += np.where(is_right, -say, say) / 2
+        return error > 0
+
+
+def _quantile_cuts(training: TrainingSet) -> np.ndarray:
+    """Per slot, the upper edges of all bins but the last, from a sample of bounded size."""
+    sample = training.rows.sample(min(_ROWS_FOR_CUTS / training.size, 1.0), SEED)
+    vectors = sample.select(vector_to_array(F.col(FEATURES))).toArrow()[0]
+    shares = np.arange(1, _BINS) / _BINS
+    return np.quantile(to_matrix(vectors, training.width), shares, axis=0, method="lower").T
+
+
+def _binned(run_no: int, training: TrainingSet, cuts: np.ndarray) -> DataFrame:
+    """The training set as blocks of a few thousand rows, each a byte matrix of slots by rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = to_matrix(batch[FEATURES], len(cuts)).T
+            bins = np.array([edges.searchsorted(values) for edges, values in zip(cuts, slots)])
+            codes = (2 * bins + batch["label"].to_numpy()).astype(np.uint8)
+            weights = batch[WEIGHT].to_numpy()
+            yield pa.record_batch(
+                {"run_no": [run_no], "codes": [codes.tobytes()], "weights": [weights.tobytes()]}
+            )
+
+    arrays = training.rows.withColumn(FEATURES, vector_to_array(F.col(FEATURES)))
+    return arrays.mapInArrow(pack, "run_no bigint, codes binary, weights binary")
+
+
+def _weigh(blocks: DataFrame, log_weights: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Per run, the weight of the rows in every slot and code."""
+    totals = (
+        blocks.mapInArrow(partial(_task_masses, log_weights), "run_no long, cell long, mass double")
+        .groupBy("run_no", "cell")
+        .sum("mass")
+        .toArrow()
+    )
+    run_no, cell, mass = (column.to_numpy() for column in totals.columns)
+    return {
+        no: np.bincount(cell[run_no == no], mass[run_no == no], table.size).reshape(table.shape)
+        for no, table in log_weights.items()
+    }
+
+
+def _task_masses(
+    log_weights: dict[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    masses = defaultdict(float)
+    for batch in batches:
+        for run_no, codes, weights in zip(batch["run_no"].to_pylist(), batch[1], batch[2]):
+            if run_no not in log_weights:
+                continue
+            table = log_weights[run_no]
+            codes = np.frombuffer(codes.as_buffer(), np.uint8).reshape(len(table), -1)
+            earned = sum(table[slot].take(codes[slot]) for slot in np.flatnonzero(table.any(axis=1)))
+            weights = np.frombuffer(weights.as_buffer()) * np.exp(earned)
+            masses[run_no] += np.concatenate([np.bincount(c, weights, _CODES) for c in codes])
+    for run_no, mass in masses.items():
+        cell = np.flatnonzero(mass)
+        yield pa.record_batch({"run_no": np.full_like(cell, run_no), "cell": cell, "mass": mass[cell]})

@@ -1,0 +1,83 @@
+"""Adding trees to a boosted model that has already been fitted, which Spark ML does not offer."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rarescreen.layout import FEATURES
+from rarescreen.models.training_set import WEIGHT, TrainingSet
+from rarescreen.runtime import materialize
+
+_TREES_PER_CHECKPOINT = 25
+
+
+def continue_boosting(
+    model: GBTClassificationModel, training: TrainingSet, n_estimators: int
+) -> GBTClassificationModel:
+    """A model with the given one's trees, unchanged, and ``n_estimators`` more.
+
+    Each new tree is a regression tree, grown with the model's own settings on the gradient that
+    Spark's booster uses. The result is an ordinary Spark model that can be continued again.
+    """
+    if training.width != model.numFeatures:
+        raise ValueError(f"the model takes {model.numFeatures} slots, not {training.width}")
+    rate = model.getStepSize()
+    grower = RandomForestRegressor(
+        labelCol="gradient",
+        weightCol=WEIGHT,
+        numTrees=1,
+        bootstrap=False,
+        maxDepth=model.getMaxDepth(),
+        maxBins=model.getMaxBins(),
+        minInstancesPerNode=model.getMinInstancesPerNode(),
+        subsamplingRate=model.getSubsamplingRate(),
+        featureSubsetStrategy=model.getFeatureSubsetStrategy(),
+    )
+    # Spark's margin is half the log-odds, and its loss twice the log loss.
+    gradient = F.expr("4 * (label - 1 / (1 + exp(-2 * margin)))")
+
+    settled = _add_margin(training.rows.withColumn("margin", F.lit(0.0)), model)
+    added: list[DecisionTreeRegressionModel] = []
+    for start in range(0, n_estimators, _TREES_PER_CHECKPOINT):
+        current = settled = materialize(settled)
+        for tree_no in range(start, min(start + _TREES_PER_CHECKPOINT, n_estimators)):
+            grower.setSeed(model.getSeed() + model.getNumTrees + tree_no)
+            added += grower.fit(current.withColumn("gradient", gradient)).trees
+            recent = added[start:]
+            current = _add_margin(settled, _ensemble(model, recent, [rate] * len(recent)))
+        settled = current
+
+    continued = _ensemble(model, model.trees + added, model.treeWeights + [rate] * len(added))
+    settings = {continued.getParam(p.name): value for p, value in model.extractParamMap().items()}
+    return continued.copy(settings | {continued.maxIter: continued.getNumTrees})
+
+
+def _add_margin(rows: DataFrame, model: GBTClassificationModel) -> DataFrame:
+    margin = F.col("margin") + vector_to_array(F.col(model.getRawPredictionCol()))[1]
+    return model.transform(rows).select("label", WEIGHT, FEATURES, margin.alias("margin"))
+
+
+def _ensemble(
+    like: GBTClassificationModel,
+    trees: Sequence[DecisionTreeRegressionModel],
+    weights: Sequence[float],
+) -> GBTClassificationModel:
+    """A boosted model of the given trees; only the JVM class has a constructor for that."""
+    jvm = SparkSession.active().sparkContext._jvm
+    tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    return GBTClassificationModel(
+        jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            like.uid,
+            JavaWrapper._new_java_array([tree._java_obj for tree in trees], tree_class),
+            JavaWrapper._new_java_array(list(weights), jvm.double),
+            like.numFeatures,
+            like.numClasses,
+        )
+    )

@@ -1,0 +1,89 @@
+"""Scoring the smaller forests that a fitted forest contains.
+
+Trees are grown independently and level by level, so the first n trees of a forest, cut at depth d,
+are a forest of that size and depth. One fit therefore serves a whole grid of sizes and depths.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from rarescreen.functions.vectors import to_lists, to_matrix
+from rarescreen.layout import FEATURES
+from rarescreen.runtime import scratch_folder
+
+
+def subforest_scores(spark: SparkSession, forest: Model, shapes: Sequence[tuple[int, int]]) -> Column:
+    """An array with the fraud probability under each (trees, depth) in ``shapes``."""
+    nodes = _read_nodes(spark, forest)
+    width = forest.numFeatures
+    roots = np.flatnonzero(nodes["id"] == 0)
+    first = roots[nodes["tree"]]
+    # A leaf is its own child, so a walk may go on past it.
+    left, right = (
+        np.where(nodes[side] < 0, nodes["id"], nodes[side]) + first for side in ("left", "right")
+    )
+    slot, cut = nodes["slot"], nodes["cut"]
+    shares = {depth: _shares_at(depth, nodes, roots, left, right) for _, depth in shapes}
+
+    def score(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors, width)
+        at = np.tile(roots, (len(points), 1))
+        sums = {}
+        for depth in range(1, max(shares) + 1):
+            goes_left = np.take_along_axis(points, slot[at], axis=1) <= cut[at]
+            at = np.where(goes_left, left[at], right[at])
+            if depth in shares:
+                sums[depth] = shares[depth][at].cumsum(axis=1)
+        scores = np.column_stack([sums[depth][:, trees - 1] / trees for trees, depth in shapes])
+        return to_lists(scores.ravel(), np.full(len(points), len(shapes)))
+
+    return F.arrow_udf(score, "array<double>")(FEATURES)
+
+
+def _read_nodes(spark: SparkSession, forest: Model) -> dict[str, np.ndarray]:
+    """The forest's nodes by tree and id. Python can see inner nodes only in the saved model."""
+    path = scratch_folder(spark, "forest")
+    forest.save(path)
+    stats = "nodeData.impurityStats"
+    share = f"1 - {stats}[0] / aggregate({stats}, 0D, (total, part) -> total + part)"
+    table = spark.read.parquet(f"{path}/data").selectExpr(
+        "treeID as tree",
+        "nodeData.id",
+        "nodeData.leftChild as left",
+        "nodeData.rightChild as right",
+        "greatest(nodeData.split.featureIndex, 0) as slot",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) as cut",
+        "nodeData.prediction",
+        f"{'nodeData.prediction' if isinstance(forest, RandomForestRegressionModel) else share} as share",
+    )
+    nodes = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    return {name: nodes[name].to_numpy() for name in nodes.column_names}
+
+
+def _shares_at(
+    depth: int, nodes: dict[str, np.ndarray], roots: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The fraud share at each node of the forest cut at ``depth``.
+
+    Spark merges a subtree whose leaves all predict alike into one leaf. Doing the same here keeps
+    the scores equal to those of a forest that was fitted to this depth.
+    """
+    levels = [roots]
+    for _ in range(depth - 1):
+        levels.append(np.union1d(left[levels[-1]], right[levels[-1]]))
+    agreed, share = nodes["prediction"].copy(), nodes["share"].copy()
+    for level in reversed(levels):
+        on_left, on_right = agreed[left[level]], agreed[right[level]]
+        agreed[level] = np.where(on_left == on_right, on_left, np.nan)
+    for level in levels:
+        merged = level[~np.isnan(agreed[level])]
+        share[left[merged]] = share[right[merged]] = share[merged]
+    return share
