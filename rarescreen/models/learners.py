@@ -73,6 +73,8 @@ class Forest(Learner):
             "minInstancesPerNode": self.min_leaf_rows,
             "bootstrap": self.bootstrap,
             "seed": self.seed,
+            # Spares every level a walk of each row through each tree.
+            "cacheNodeIds": self.n_estimators > 1,
         }
         if self.criterion == "gini":
             return RandomForestRegressor(**settings).fit(training.rows)

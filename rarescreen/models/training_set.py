@@ -17,7 +17,7 @@ WEIGHT = "weight"
 
 # Every partition sends its own histograms for every tree node, so small ones cost more than they
 # bring. Large ones must still fit into a task's cache.
-_FEWEST_ROWS_PER_TASK = 10_000
+_FEWEST_ROWS_PER_TASK = 16_000
 _MOST_VALUES_PER_TASK = 16_000_000
 
 

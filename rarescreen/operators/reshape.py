@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ def drop_marked_rows(rows: DataFrame, column: str = MARKER_COLUMN) -> DataFrame:
     return rows.where(lacks_marker(column))
 
 
+def complete_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows in which none of the columns is null, NaN or infinite."""
+    types = dict(rows.dtypes)
+    values = (finite(c) if types[c] in ("float", "double") else named(c) for c in columns)
+    return rows.where(reduce(and_, (value.isNotNull() for value in values), F.lit(True)))
+
+
 def usable_vectors(rows: DataFrame, width: int | None = None, label: str = LABEL) -> DataFrame:
     """Labelled rows whose vector has ``width`` finite slots, with the vector as an array.
 

@@ -17,6 +17,21 @@ from rarescreen.sources.tables import write_parquet
 STAGES = ("convert", "encode", "train")
 
 
+def run_workflow(
+    spark: SparkSession,
+    csv_path: str,
+    work_path: str,
+    stage: str | None = None,
+    resume: bool = False,
+) -> None:
+    """Go from CSV files through Parquet and vectors to a model, or run one of those stages."""
+    workflow = Workflow(spark, csv_path, work_path)
+    if stage:
+        workflow.run_stage(stage)
+    else:
+        workflow.run(resume)
+
+
 class Workflow:
     """Keeps ``applications``, ``vectors``, ``encoders``, ``model`` and ``scores`` in one folder.
 

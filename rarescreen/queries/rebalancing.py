@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarescreen.functions.columns import finite
 from rarescreen.layout import (
     CODED_FEATURES,
     CONTINUOUS_FEATURES,
@@ -18,6 +17,7 @@ from rarescreen.layout import (
 from rarescreen.operators import oversampling, undersampling
 from rarescreen.operators.neighbours import APPROXIMATE, NeighbourIndex, neighbour_rows
 from rarescreen.operators.rebalancing import mark_smote_tomek
+from rarescreen.operators.reshape import complete_rows
 from rarescreen.queries import tables
 
 _SMOTE_COLUMNS = (ID, LABEL, "synthetic", "parent_id", "neighbour_id", "gap", FEATURES)
@@ -52,14 +52,9 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_nc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic applications, with mixed columns, that balance the complete ones."""
-    rows = tables.applications(spark, data_dir)
-    rows = rows.withColumns({name: finite(name) for name in CONTINUOUS_FEATURES})
-    balanced = oversampling.smote_nc(
-        rows.dropna(subset=list(FORM_FEATURES)),
-        continuous=list(CONTINUOUS_FEATURES),
-        nominal=[*TEXT_FEATURES, *CODED_FEATURES],
-    )
-    synthetic = balanced.where("synthetic")
+    continuous, nominal = list(CONTINUOUS_FEATURES), [*TEXT_FEATURES, *CODED_FEATURES]
+    rows = complete_rows(tables.applications(spark, data_dir), FORM_FEATURES)
+    synthetic = oversampling.smote_nc(rows, continuous, nominal).where("synthetic")
     return synthetic.select(LABEL, "parent_id", "neighbour_id", "gap", *FORM_FEATURES)
 
 

@@ -52,15 +52,20 @@ def stream_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily confusion counts, recall and false-positive rate from the score log."""
     output, checkpoint = _stream_paths(spark)
-    scores = read_score_log(spark, table_path(data_dir, "model_scores"))
+    scores = read_score_log(spark, _table_pattern(data_dir, "model_scores"))
     monitoring.track_confusion(scores, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "incoming_applications"))
+    return read_feed(spark, _table_pattern(data_dir, "incoming_applications"))
 
 
 def _stream_paths(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_folder(spark, "stream")
     return f"{folder}/table", f"{folder}/checkpoint"
+
+
+def _table_pattern(data_dir: str, name: str) -> str:
+    """The table's path as a glob, under which a stream takes a single file as well as a folder."""
+    return table_path(data_dir, "{" + name + "}")

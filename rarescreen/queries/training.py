@@ -9,7 +9,6 @@ from rarescreen.layout import ID, LABEL, SCORE
 from rarescreen.models.adaboost import AdaBoost
 from rarescreen.models.learners import BoostedTrees, Forest, decision_tree
 from rarescreen.models.scoring import load_screening_model, with_score
-from rarescreen.models.tuning import GRIDS
 from rarescreen.plans.boosting import train_from_vectors
 from rarescreen.plans.comparison import compare_families, compare_samplers, tune_family
 from rarescreen.plans.deployment import build_final_model
@@ -149,4 +148,4 @@ def save_screening_model(spark: SparkSession, data_dir: str) -> str:
 
 def _tune(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     rows = tables.applications(spark, data_dir)
-    return tune_family(rows, GRIDS[family], scratch_folder(spark, family)).ranking
+    return tune_family(rows, family, scratch_folder(spark, family)).ranking
