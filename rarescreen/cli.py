@@ -27,6 +27,7 @@ from rarescreen.plans.study import run_study
 from rarescreen.plans.workflow import STAGES, run_workflow
 from rarescreen.reporting import log
 from rarescreen.runtime import build_session
+from rarescreen.sources.tables import read_spread
 from rarescreen.streaming import intake, monitoring
 from rarescreen.streaming.plumbing import read_feed, read_score_log
 
@@ -85,9 +86,9 @@ def _add_preparation(command: Callable) -> None:
     option("--scaler", help="minmax or standard")
     option("--fill-gaps", action="store_true", help="write the mean in place of NaN")
 
-    option = command("explore", explore, "output", read=_read_parquet)
+    option = command("explore", explore, "output", read=read_spread)
     option("--label", help="the label column")
-    option = command("select-features", select_features, "output", read=_read_parquet)
+    option = command("select-features", select_features, "output", read=read_spread)
     option("--best", type=int, help="how many features each ranking selects")
 
 
@@ -102,23 +103,23 @@ def _add_modelling(command: Callable) -> None:
     option("--stage", choices=STAGES, help="run only this stage")
     option("--resume", action="store_true", help="go on after the last finished stage")
 
-    option = command("compare-samplers", compare_samplers, "output", read=_read_parquet)
+    option = command("compare-samplers", compare_samplers, "output", read=read_spread)
     option("--samplers", nargs="+", choices=SAMPLERS)
     option("--folds", type=int)
 
-    option = command("tune", tune_family, "model", read=_read_parquet)
+    option = command("tune", tune_family, "model", read=read_spread)
     option("--family", dest="grid", required=True, choices=GRIDS)
     option("--folds", type=int)
 
-    command("compare-models", compare_families, "output", read=_read_parquet)
-    option = command("final-model", build_final_model, "model", read=_read_parquet)
+    command("compare-models", compare_families, "output", read=read_spread)
+    option = command("final-model", build_final_model, "model", read=read_spread)
     option("--test-table", required=True, help="the named table for the test rows")
     option("--test-location", help="where that table's files go")
-    option = command("study", run_study, "output", read=_read_parquet)
+    option = command("study", run_study, "output", read=read_spread)
     option("--test-table", required=True, help="the named table for the test rows")
 
-    command("score", score_applications, "model", "output", read=_read_parquet)
-    option = command("evaluate", evaluate_log, "output", read=_read_parquet)
+    command("score", score_applications, "model", "output", read=read_spread)
+    option = command("evaluate", evaluate_log, "output", read=read_spread)
     option("--by", nargs="+", metavar="COLUMN", help="the columns that tell the models apart")
     option("--target-fpr", type=float, help="the false-positive rate to choose thresholds for")
 
@@ -133,7 +134,3 @@ def _add_streams(command: Callable) -> None:
         command("stream-confusion", monitoring.track_confusion, *sink, read=read_score_log),
     ):
         option("--every", help="keep running and look for files this often, as in '1 minute'")
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructField
 
 
 def quoted(name: str) -> str:
@@ -17,11 +17,23 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
-def finite(name: str) -> Column:
-    """The column as a double, with null in place of NaN and the infinities."""
+def finite_sql(name: str, data_type: DataType | None = None) -> str:
+    """SQL for the column as a double, with null in place of NaN and the infinities."""
     number = f"double({quoted(name)})"
+    if isinstance(data_type, IntegralType):
+        return number
     # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.expr(f"if(abs({number}) < double('Infinity'), {number}, null)")
+    return f"if(abs({number}) < double('Infinity'), {number}, null)"
+
+
+def finite(name: str) -> Column:
+    """``finite_sql`` as a column."""
+    return F.expr(finite_sql(name))
+
+
+def double_sql(value: float | None) -> str:
+    """SQL for exactly this double, be it null, NaN or infinite."""
+    return "double(null)" if value is None else f"double('{float(value)!r}')"
 
 
 def present(field: StructField) -> Column:

@@ -53,6 +53,8 @@ def interpolate(start: Column, end: Column, gap: Column) -> Column:
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The non-null arrays of an Arrow column, all ``width`` long, as the rows of a matrix."""
+    if pc.any(pc.not_equal(pc.list_value_length(vectors), width)).as_py():
+        raise ValueError(f"every vector must have {width} slots")
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 

@@ -1,55 +1,104 @@
-"""The settings of the tree learners, each able to fit itself to a training set."""
+"""The learners and their settings; ``fitting`` turns them into models."""
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from rarescreen.layout import SEED
+from rarescreen.models.ensembles import AdaBoostModel, BoostedTreesModel
 from rarescreen.models.training_set import WEIGHT, TrainingSet
 
-
-class Learner(ABC):
-    @abstractmethod
-    def fit(self, training: TrainingSet) -> Model:
-        """A classifier that ``scoring.with_score`` can apply."""
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
-    """Gradient-boosted trees with log loss (Friedman 2001).
+class BoostedTrees:
+    """Gradient-boosted trees with log loss and Newton steps (Chen and Guestrin 2016).
 
-    ``min_child_weight`` counts rows, ``row_share`` is drawn per tree, ``column_share`` per split.
+    ``min_child_weight`` is the least curvature, summed over its rows, that a leaf may have, and
+    ``penalty`` shrinks leaf values towards zero. Rows and columns are drawn per tree. Unless
+    ``staggered``, a tree is finished before the next is begun, at ``max_depth`` times the passes.
     """
 
     n_estimators: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
-    min_child_weight: int = 1
+    min_child_weight: float = 1
     row_share: float = 1.0
     column_share: float = 1.0
+    penalty: float = 1.0
+    staggered: bool = True
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> GBTClassificationModel:
-        return GBTClassifier(
-            weightCol=WEIGHT,
-            maxIter=self.n_estimators,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_child_weight,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.column_share == 1 else str(self.column_share),
-            seed=self.seed,
-        ).fit(training.rows)
+    model_class = BoostedTreesModel
+
+    def __post_init__(self) -> None:
+        if self.n_estimators < 0 or self.max_depth < 1:
+            raise ValueError("n_estimators must be at least 0 and max_depth at least 1")
+        if not (0 < self.row_share <= 1 and 0 < self.column_share <= 1):
+            raise ValueError("row_share and column_share must lie above 0 and at most at 1")
+
+    def base_margin(self, training: TrainingSet) -> float:
+        """The log-odds of fraud, kept finite when a class is absent."""
+        return math.log((training.class_weights[1] + 0.5) / (training.class_weights[0] + 0.5))
+
+    @staticmethod
+    def derivatives(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        probability = 0.5 + 0.5 * np.tanh(margins / 2)
+        return labels - probability, probability * (1 - probability)
+
+    def leaf_values(self, slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        return self.learning_rate * slopes / np.maximum(curvatures + self.penalty, _ROUNDING)
+
+    def ends_early(self, slopes: np.ndarray, curvatures: np.ndarray) -> bool:
+        return False
 
 
 @dataclass(frozen=True)
-class Forest(Learner):
-    """A random forest (Breiman 2001); ``max_features`` is 'sqrt', 'log2' or 'all'.
+class AdaBoost:
+    """Discrete AdaBoost on one-split trees (Freund and Schapire 1997).
+
+    A row's weight is its exponential loss, under which the booster's gain picks the stump of least
+    weighted Gini impurity. Boosting ends early at a weighted error of 0 or one half.
+    """
+
+    n_estimators: int = 50
+    learning_rate: float = 1.0
+
+    model_class = AdaBoostModel
+    max_depth = 1
+    min_child_weight = penalty = 0.0
+    row_share = column_share = 1.0
+    staggered = False
+    seed = SEED
+
+    def base_margin(self, training: TrainingSet) -> float:
+        return 0.0
+
+    @staticmethod
+    def derivatives(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        signs = 2.0 * labels - 1
+        weights = np.exp(-signs * margins)
+        return signs * weights, weights
+
+    def leaf_values(self, slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        error = _weighted_error(slopes, curvatures)
+        say = self.learning_rate * math.log((1 - error) / error) if error > _ROUNDING else 1.0
+        return np.where(slopes > 0, say, -say) / 2
+
+    def ends_early(self, slopes: np.ndarray, curvatures: np.ndarray) -> bool:
+        return not _ROUNDING < _weighted_error(slopes, curvatures) < 0.5 - _ROUNDING
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A random forest (Breiman 2001) from Spark ML; ``max_features`` is 'sqrt', 'log2' or 'all'.
 
     Spark's classification trees merge sibling leaves that predict the same class. With a rare class
     that is nearly all of them, and the ranking is lost. The variance of a 0/1 label is half its
@@ -64,7 +113,7 @@ class Forest(Learner):
     bootstrap: bool = True
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> Model:
+    def estimator(self) -> Estimator:
         settings = {
             "weightCol": WEIGHT,
             "numTrees": self.n_estimators,
@@ -77,10 +126,19 @@ class Forest(Learner):
             "cacheNodeIds": self.n_estimators > 1,
         }
         if self.criterion == "gini":
-            return RandomForestRegressor(**settings).fit(training.rows)
-        return RandomForestClassifier(impurity=self.criterion, **settings).fit(training.rows)
+            return RandomForestRegressor(**settings)
+        return RandomForestClassifier(impurity=self.criterion, **settings)
+
+
+Booster = BoostedTrees | AdaBoost
+Learner = Booster | Forest
 
 
 def decision_tree(max_features: str = "all", **settings) -> Forest:
     """A single tree on all rows: a forest of one, which can also try a subset per split."""
     return Forest(n_estimators=1, bootstrap=False, max_features=max_features, **settings)
+
+
+def _weighted_error(signed_weights: np.ndarray, weights: np.ndarray) -> float:
+    """The share of the weight that is misjudged when every leaf votes with its majority."""
+    return float(1 - np.abs(signed_weights).sum() / weights.sum()) / 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rarescreen.errors import WrongModelKind
 from rarescreen.layout import FEATURES, SCORE
+from rarescreen.models.ensembles import EnsembleModel
 from rarescreen.operators.confusion import default_verdict
 from rarescreen.operators.encoding import FeatureEncoderModel
 from rarescreen.sources.model_store import PlainModel, load_model
@@ -16,6 +17,13 @@ from rarescreen.sources.model_store import PlainModel, load_model
 _CLASSIFIER_COLUMNS = ("rawPrediction", "probability", "prediction")
 
 
+class AsVector(PlainModel):
+    """The stage that turns the ``features`` array into the vector that Spark ML's models take."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
+
+
 class Verdict(PlainModel):
     """The last stage of a screening model.
 
@@ -24,26 +32,29 @@ class Verdict(PlainModel):
     """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        score = _fraud_probability(dataset)
-        columns = {SCORE: score, "predicted": default_verdict(score)}
+        scored = dataset.withColumn(SCORE, _fraud_probability(dataset))
+        verdicts = {"predicted": default_verdict(F.col(SCORE))}
         if (threshold := self.state["threshold"]) is not None:
-            columns["flagged"] = (score >= threshold).cast("int")
-        return dataset.withColumns(columns).drop(FEATURES, *_CLASSIFIER_COLUMNS)
+            verdicts["flagged"] = (F.col(SCORE) >= threshold).cast("int")
+        return scored.withColumns(verdicts).drop(FEATURES, *_CLASSIFIER_COLUMNS)
 
 
 def with_score(vectors: DataFrame, classifier: Model, name: str = SCORE) -> DataFrame:
     """Add the classifier's fraud probability to rows whose ``features`` are complete arrays."""
-    as_vectors = {"_array": F.col(FEATURES), FEATURES: array_to_vector(F.col(FEATURES))}
-    applied = classifier.transform(vectors.withColumns(as_vectors))
+    stages = PipelineModel(_classifier_stages(classifier))
+    applied = stages.transform(vectors.withColumn("_array", F.col(FEATURES)))
     restored = {FEATURES: F.col("_array"), name: _fraud_probability(applied)}
     return applied.withColumns(restored).drop("_array", *_CLASSIFIER_COLUMNS)
 
 
-def screening_model(
-    encoder: FeatureEncoderModel, classifier: Model, threshold: float | None = None
-) -> PipelineModel:
+def screening_model(encoder: FeatureEncoderModel, classifier: Model) -> PipelineModel:
     """One Spark ML model that takes raw applications, in a table or a stream, to verdicts."""
-    return PipelineModel([encoder, classifier, Verdict.of(threshold=threshold)])
+    return PipelineModel([encoder, *_classifier_stages(classifier), Verdict.of(threshold=None)])
+
+
+def with_threshold(model: PipelineModel, threshold: float | None) -> PipelineModel:
+    """The screening model, made to flag applications from ``threshold`` upwards."""
+    return PipelineModel([*model.stages[:-1], Verdict.of(threshold=threshold)])
 
 
 def load_screening_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -54,8 +65,12 @@ def load_screening_model(spark: SparkSession, path: str) -> PipelineModel:
     return model
 
 
+def _classifier_stages(classifier: Model) -> list[Model]:
+    return [classifier] if isinstance(classifier, EnsembleModel) else [AsVector.of(), classifier]
+
+
 def _fraud_probability(applied: DataFrame) -> Column:
     if "probability" in applied.columns:
         # A classifier that has never seen fraud has no second probability.
         return F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
-    return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    return F.expr("least(greatest(prediction, 0D), 1D)")

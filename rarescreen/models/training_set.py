@@ -1,4 +1,4 @@
-"""Vectors laid out for learners that pass over them hundreds of times."""
+"""Vectors laid out for learners that pass over them many times."""
 
 from __future__ import annotations
 
@@ -6,55 +6,76 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarescreen.functions.columns import named, quoted
+from rarescreen.functions.columns import quoted
 from rarescreen.layout import FEATURES, LABEL
 from rarescreen.runtime import materialize, task_slots
 
+KEY = "key"
 WEIGHT = "weight"
 
 # Every partition sends its own histograms for every tree node, so small ones cost more than they
 # bring. Large ones must still fit into a task's cache.
-_FEWEST_ROWS_PER_TASK = 16_000
+FEWEST_ROWS_PER_TASK = 10_000
 _MOST_VALUES_PER_TASK = 16_000_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Checkpointed rows of ``label``, ``weight`` and ``features`` (an ML vector)."""
+    """Checkpointed rows of ``key``, ``label``, ``weight`` and ``features``, in even partitions."""
 
     rows: DataFrame
-    size: int
+    class_sizes: dict[int, int]
+    fraud_weight: float
     width: int
+    partitions: int
 
     @classmethod
     def of(
-        cls, vectors: DataFrame, weight: Column | None = None, label: str = LABEL
+        cls,
+        vectors: DataFrame,
+        fraud_weight: float = 1.0,
+        label: str = LABEL,
+        alongside: int = 1,
     ) -> TrainingSet:
-        """Lay out labelled, complete vectors.
+        """Lay out labelled vectors of one length; fraud rows weigh ``fraud_weight``, others 1.
 
-        Rows are placed and ordered by a hash of their content. That evens out the tasks, and it
-        makes a model depend on the rows and the seed rather than on how the rows were stored.
+        Rows are placed and ordered by their ``key``, a hash of their content. That evens out the
+        tasks, and it makes a model depend on the rows and the seed rather than on how the rows were
+        stored. ``alongside`` is the number of sets that will share the cluster in training.
         """
-        size, width = vectors.agg(F.count("*"), F.max(F.size(FEATURES))).first()
+        is_fraud = f"{quoted(label)} = 1"
+        summary = ("count(*)", f"count_if({is_fraud})", f"max(size({FEATURES}))")
+        size, fraud, width = vectors.selectExpr(*summary).first()
         if not size:
             raise ValueError("there are no labelled rows to train on")
+        own_slots = task_slots(vectors.sparkSession) // alongside
         tasks = max(
-            min(math.ceil(size / _FEWEST_ROWS_PER_TASK), task_slots(vectors.sparkSession)),
+            min(math.ceil(size / FEWEST_ROWS_PER_TASK), own_slots),
             math.ceil(size * width / _MOST_VALUES_PER_TASK),
         )
-        rows = (
-            vectors.select(
-                F.xxhash64(*map(quoted, vectors.columns)).alias("_order"),
-                named(label).cast("double").alias("label"),
-                (F.lit(1.0) if weight is None else weight).alias(WEIGHT),
-                FEATURES,
-            )
-            .repartition(tasks, "_order")
-            .sortWithinPartitions("_order")
-            .select("label", WEIGHT, array_to_vector(F.col(FEATURES)).alias(FEATURES))
-            .withMetadata(FEATURES, {"ml_attr": {"num_attrs": width}})
+        rows = vectors.selectExpr(
+            f"xxhash64(*) as {KEY}",
+            f"double({quoted(label)}) as label",
+            f"if({is_fraud}, {float(fraud_weight)}D, 1D) as {WEIGHT}",
+            FEATURES,
         )
-        return cls(materialize(rows), size, width)
+        rows = materialize(rows.repartition(tasks, KEY).sortWithinPartitions(KEY))
+        return cls(rows, {0: size - fraud, 1: fraud}, fraud_weight, width, tasks)
+
+    @property
+    def size(self) -> int:
+        return sum(self.class_sizes.values())
+
+    @property
+    def class_weights(self) -> dict[int, float]:
+        """The total weight of each class."""
+        return {0: self.class_sizes[0], 1: self.class_sizes[1] * self.fraud_weight}
+
+    def as_vectors(self) -> DataFrame:
+        """The rows as Spark ML's estimators take them."""
+        size = {"ml_attr": {"num_attrs": self.width}}
+        vector = array_to_vector(F.col(FEATURES)).alias(FEATURES, metadata=size)
+        return self.rows.select("label", WEIGHT, vector)

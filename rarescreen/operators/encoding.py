@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from rarescreen.functions.columns import finite, named, quoted
+from rarescreen.functions.columns import double_sql, finite_sql, named, quoted
 from rarescreen.functions.vectors import category_position, one_hot
 from rarescreen.layout import FEATURES, LABEL, NOT_FEATURES
 from rarescreen.operators.ordering import with_rank
@@ -21,6 +22,8 @@ from rarescreen.sources.model_store import PlainModel
 
 # Every category costs a slot in every row, so a column of free text is refused, not encoded.
 MOST_CATEGORIES = 10_000
+# Up to this many categories in all are compared one by one; that code would grow with more.
+_FEW_CATEGORIES = 64
 
 
 def indicator_name(column: str, value: str) -> str:
@@ -84,25 +87,32 @@ def with_dummies(rows: DataFrame, categories: Mapping[str, Sequence[str]]) -> Da
 
 def packed_dummies(rows: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
     """The dummies of ``with_dummies`` as one array, and the names of those that are 1."""
-    dummies = F.concat(F.array().cast("array<double>"), *indicator_blocks(categories))
     names = [
         F.when(named(column).isin(values), F.concat(F.lit(f"{column}_"), named(column)))
         for column, values in categories.items()
     ]
     packed = {
-        "dummies": dummies.cast("array<int>"),
+        "dummies": indicator_vector(categories).cast("array<int>"),
         "set_names": F.array_compact(F.array(*names)).cast("array<string>"),
     }
     return rows.withColumns(packed).drop(*categories)
 
 
-def indicator_blocks(categories: Mapping[str, Sequence[str]]) -> list[Column]:
-    """Per column, an array with one 0/1 slot per category; null and unseen values give zeros."""
-    return [
+def indicator_vector(categories: Mapping[str, Sequence[str]], *numbers: Column) -> Column:
+    """One 0/1 slot per category, then the numbers; null and unseen values give zeros."""
+    if sum(map(len, categories.values())) <= _FEW_CATEGORIES:
+        indicators = [
+            F.call_function("double", F.equal_null(quoted(column), F.lit(value)))
+            for column, values in categories.items()
+            for value in values
+        ]
+        return F.array(*indicators, *numbers).cast("array<double>")
+    blocks = [
         one_hot(category_position(named(column), values), len(values))
         for column, values in categories.items()
         if values
     ]
+    return F.concat(*blocks, F.array(*numbers).cast("array<double>"))
 
 
 class FeatureEncoder(Estimator):
@@ -150,10 +160,7 @@ class FeatureEncoder(Estimator):
 
 
 class FeatureEncoderModel(PlainModel):
-    """Fitted encoders. Encoding is a plain projection, so it works on streams as well.
-
-    ``transform`` adds ``features`` as an ML vector, ``encode`` as an array.
-    """
+    """Fitted encoders; ``transform`` adds the ``features`` array, to a table or a stream."""
 
     @property
     def slot_names(self) -> list[str]:
@@ -175,30 +182,29 @@ class FeatureEncoderModel(PlainModel):
     def fill_gaps(self, rows: DataFrame) -> DataFrame:
         """The rows with their numbers as doubles, gaps filled as they are in the vector."""
         fills = self.state["fills"]
-        return rows.withColumns({name: _number(name, fill) for name, fill in fills.items()})
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` as an array."""
-        return rows.withColumn(FEATURES, self._slots())
+        filled = {name: _number_sql(rows.schema[name], fill) for name, fill in fills.items()}
+        return rows.withColumns({name: F.expr(sql) for name, sql in filled.items()})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(FEATURES, array_to_vector(self._slots()))
-
-    def _slots(self) -> Column:
         state = self.state
         numbers = []
         for name in state["numbers"]:
-            value = _number(name, state["fills"].get(name))
-            if name in state["scales"]:
-                value = Scale(*state["scales"][name]).apply(value)
-            # A column that was empty at fitting has no scale, so filled gaps need a last resort.
-            numbers.append(F.coalesce(value, F.lit(0.0 if state["fills"] else float("nan"))))
-        blocks = indicator_blocks(state["categories"])
-        return F.concat(*blocks, F.array(*numbers).cast("array<double>"))
-
-
-def _number(name: str, fill: float | None) -> Column:
-    return finite(name) if fill is None else F.coalesce(finite(name), F.lit(fill))
+            fill, scale = state["fills"].get(name), state["scales"].get(name)
+            value = _number_sql(dataset.schema[name], fill)
+            if scale:
+                value = Scale(*scale).sql(value)
+            if fill is None:
+                value = f"coalesce({value}, {double_sql(math.nan)})"
+            elif scale and Scale(*scale) == Scale():
+                # The column was empty at fitting, so it has neither a scale nor anything to tell.
+                value = double_sql(fill)
+            numbers.append(F.expr(value))
+        return dataset.withColumn(FEATURES, indicator_vector(state["categories"], *numbers))
+
+
+def _number_sql(field: StructField, fill: float | None) -> str:
+    value = finite_sql(field.name, field.dataType)
+    return value if fill is None else f"coalesce({value}, {double_sql(fill)})"
 
 
 def _fill_value(stats: NumberStats) -> float:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarescreen.functions.columns import quoted
-from rarescreen.runtime import materialize, small_table
+from rarescreen.runtime import materialize
 
 RANGE = "_range"
 PLACE = "_place"
@@ -62,11 +62,17 @@ def running_totals(ranged: DataFrame, groups: Sequence[str], amounts: Sequence[s
         carried[total] = F.coalesce(f"_carry.{amount}.total", total)
         carried[following] = F.coalesce(following, f"_carry.{amount}.next")
 
+    ranges = _range_count(ranged)
+    if ranges == 1:
+        # Spark found the rows few enough for one range, so there is nothing to shuffle or carry.
+        return ranged.coalesce(ranges).withColumns(local)
+
     # Only the first and the last group of a range can reach into another one, so the broadcast
     # holds at most two rows per shuffle partition.
     carries = F.broadcast(_carries(ranged, groups, amounts))
     return (
-        ranged.withColumns(local | {"_piece": F.struct(RANGE, *groups)})
+        ranged.repartitionById(ranges, RANGE)
+        .withColumns(local | {"_piece": F.struct(RANGE, *groups)})
         .join(carries, "_piece", "left")
         .withColumns(carried)
         .drop("_piece", "_carry")
@@ -85,15 +91,16 @@ def with_rank(
         counted = running_totals(ranged.withColumn("_rows", F.lit(1)), groups, ["_rows"])
         return counted.select(*map(quoted, rows.columns), F.col("_rows_so_far").alias(name))
 
-    # One row per shuffle partition.
-    sizes = dict(sorted(ranged.groupBy(RANGE).count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=1))
-    offsets = small_table(rows.sparkSession, starts, f"{RANGE} int, _start bigint")
-    return (
-        ranged.join(F.broadcast(offsets), RANGE)
-        .withColumn(name, F.col("_start") + F.col(PLACE))
-        .drop(RANGE, PLACE, "_start")
-    )
+    # One number per shuffle partition.
+    last = _range_count(ranged) - 1
+    sizes = dict(ranged.groupBy(RANGE).count().collect()) if last else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last)), initial=1)
+    rank = f"array({', '.join(map(str, starts))})[{RANGE}] + {PLACE}"
+    return ranged.withColumn(name, F.expr(rank)).drop(RANGE, PLACE)
+
+
+def _range_count(ranged: DataFrame) -> int:
+    return max(ranged.select(RANGE).rdd.getNumPartitions(), 1)
 
 
 def _carries(ranged: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from rarescreen.functions.columns import finite, quoted
+from rarescreen.functions.columns import double_sql, finite_sql, quoted
 from rarescreen.operators.summaries import NumberStats, number_stats
 
 SCALED_PREFIX = "scaled__"
@@ -21,10 +20,11 @@ class Scale(NamedTuple):
     spread: float | None = None
     constant: float | None = None
 
-    def apply(self, value: Column) -> Column:
+    def sql(self, value: str) -> str:
+        """The scaled form of a value that is given as SQL; null stays null."""
         if self.spread:
-            return (value - self.offset) / self.spread
-        return F.when(value.isNotNull(), F.lit(self.constant).cast("double"))
+            return f"({value} - {double_sql(self.offset)}) / {double_sql(self.spread)}"
+        return f"nvl2({value}, {double_sql(self.constant)}, null)"
 
 
 def min_max_scale(stats: NumberStats, constant: float = 0.5) -> Scale:
@@ -67,5 +67,8 @@ def scale_columns(
     rows: DataFrame, scales: Mapping[str, Scale], prefix: str = SCALED_PREFIX
 ) -> DataFrame:
     """The scaled columns under prefixed names, then all others unchanged; gaps become null."""
-    scaled = [scale.apply(finite(name)).alias(prefix + name) for name, scale in scales.items()]
-    return rows.select(*scaled, *(quoted(name) for name in rows.columns if name not in scales))
+    scaled = [
+        f"{scale.sql(finite_sql(name, rows.schema[name].dataType))} as {quoted(prefix + name)}"
+        for name, scale in scales.items()
+    ]
+    return rows.selectExpr(*scaled, *(quoted(name) for name in rows.columns if name not in scales))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescreen.errors import ResamplingError
 from rarescreen.layout import FEATURES, ID, LABEL, SCORE, SEED
-from rarescreen.models.continuation import continue_boosting
+from rarescreen.models.ensembles import BoostedTreesModel
+from rarescreen.models.fitting import continue_boosting, fit
 from rarescreen.models.learners import BoostedTrees
 from rarescreen.models.scoring import with_score
 from rarescreen.models.training_set import TrainingSet
@@ -24,6 +24,7 @@ from rarescreen.plans.assessment import report_quality
 from rarescreen.reporting import log
 from rarescreen.runtime import materialize
 from rarescreen.sources.model_store import load_model, save_model
+from rarescreen.sources.tables import read_spread
 
 _ROW_NO = "_row_no"
 
@@ -32,7 +33,7 @@ _ROW_NO = "_row_no"
 class BoostingRun:
     """The model as saved, every usable vector as it scores it, and the metrics by ``sampled``."""
 
-    model: GBTClassificationModel
+    model: BoostedTreesModel
     scored: DataFrame
     metrics: DataFrame
 
@@ -56,8 +57,8 @@ def train_from_vectors(
     rows without an id are drawn on their own. Rows outside the sample never influence the model,
     which makes their figures the honest ones.
     """
-    earlier = load_model(spark, model_path, GBTClassificationModel) if resume else None
-    rows, key = spark.read.parquet(input_path), ID
+    earlier = load_model(spark, model_path, BoostedTreesModel) if resume else None
+    rows, key = read_spread(spark, input_path), ID
     if not unique_ids or ID not in rows.columns:
         content = F.xxhash64(*(name for name in (ID, FEATURES) if name in rows.columns))
         rows, key = with_rank(rows, [content, LABEL], name=_ROW_NO), _ROW_NO
@@ -70,11 +71,11 @@ def train_from_vectors(
         log.warning("training without oversampling: %s", reason)
     training = TrainingSet.of(sample)
     if earlier is None:
-        save_model(learner.fit(training), model_path)
+        save_model(fit(learner, training), model_path)
     else:
         save_model(continue_boosting(earlier, training, learner.n_estimators), model_path)
 
-    model = load_model(spark, model_path, GBTClassificationModel)
+    model = load_model(spark, model_path, BoostedTreesModel)
     scored = with_score(vectors.drop(_ROW_NO), model)
     scored = scored.withColumn("predicted", default_verdict(F.col(SCORE)))
     return BoostingRun(model, scored, report_quality(scored, ["sampled"]))

@@ -12,7 +12,7 @@ from rarescreen.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from rarescreen.operators.roles import roles_by_type
 from rarescreen.reporting import log
 from rarescreen.sources.model_store import load_model, save_model
-from rarescreen.sources.tables import write_parquet
+from rarescreen.sources.tables import read_spread, write_parquet
 
 
 def build_features(
@@ -27,7 +27,7 @@ def build_features(
 ) -> DataFrame:
     """Fit encoders on all rows, save them, write the vectors and return those as stored."""
     estimator = FeatureEncoder(scaler, label, exclude, fill_gaps)
-    rows = spark.read.parquet(input_path)
+    rows = read_spread(spark, input_path)
     roles = roles_by_type(rows, label, exclude)
     log.info("categories: %s\nnumbers: %s", roles.text, roles.numbers)
     log.info("excluded: %s\nskipped for their type: %s", roles.excluded, roles.skipped)
@@ -46,4 +46,4 @@ def encode_with_saved(rows: DataFrame, encoder_path: str, label: str = LABEL) ->
 def vector_table(rows: DataFrame, encoder: FeatureEncoderModel, label: str = LABEL) -> DataFrame:
     """The vector of each row, after its id and label where the rows have them."""
     kept = [quoted(name) for name in (ID, label) if name in rows.columns]
-    return encoder.encode(rows).select(*kept, FEATURES)
+    return encoder.transform(rows).select(*kept, FEATURES)

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rarescreen.layout import ID, LABEL, SCORE, SEED
+from rarescreen.models.fitting import fit
 from rarescreen.models.importance import rank_by_importance
 from rarescreen.models.learners import Learner
 from rarescreen.models.scoring import screening_model
@@ -50,8 +50,7 @@ def train_model(
         if not all(sizes.values()):
             raise ValueError("class weights need rows of both classes")
         fraud_weight = sizes[0] / sizes[1]
-    weight = F.when(F.col(LABEL) == 1, fraud_weight).otherwise(1.0)
-    classifier = learner.fit(TrainingSet.of(encoder.encode(rows), weight))
+    classifier = fit(learner, TrainingSet.of(encoder.transform(rows), fraud_weight))
     return Trained(screening_model(encoder, classifier), encoder.slot_names, fraud_weight)
 
 

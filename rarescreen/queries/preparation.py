@@ -41,7 +41,7 @@ def vector_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sentinel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications whose device e-mail count is not the negative marker for unknown."""
-    return drop_marked_rows(tables.applications(spark, data_dir))
+    return drop_marked_rows(tables.application_scan(spark, data_dir))
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five applications with the lowest ids."""
-    return summaries.preview(tables.applications(spark, data_dir))
+    return summaries.preview(tables.application_scan(spark, data_dir))
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare fraud is: the count and share of each label value."""
-    return summaries.class_shares(tables.applications(spark, data_dir))
+    return summaries.class_shares(tables.application_scan(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

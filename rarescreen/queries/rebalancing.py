@@ -53,7 +53,7 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_nc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic applications, with mixed columns, that balance the complete ones."""
     continuous, nominal = list(CONTINUOUS_FEATURES), [*TEXT_FEATURES, *CODED_FEATURES]
-    rows = complete_rows(tables.applications(spark, data_dir), FORM_FEATURES)
+    rows = complete_rows(tables.application_scan(spark, data_dir), FORM_FEATURES)
     synthetic = oversampling.smote_nc(rows, continuous, nominal).where("synthetic")
     return synthetic.select(LABEL, "parent_id", "neighbour_id", "gap", *FORM_FEATURES)
 

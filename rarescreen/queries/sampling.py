@@ -17,7 +17,7 @@ from rarescreen.sources.tables import read_table
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10% sample of the applications that keeps the classes in proportion."""
-    return sampling.sample_by_class(tables.applications(spark, data_dir), 0.1)
+    return sampling.sample_by_class(tables.application_scan(spark, data_dir), 0.1)
 
 
 def uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,34 +27,34 @@ def uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applications, exactly a quarter of them set aside at random for testing."""
-    rows = labelled(tables.applications(spark, data_dir))
+    rows = labelled(tables.application_scan(spark, data_dir))
     return sampling.split_at_random(rows).select(ID, LABEL, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split into training and test rows with the same share of fraud in both."""
-    return sampling.split_by_class(tables.applications(spark, data_dir)).select(ID, LABEL, "split")
+    return sampling.split_by_class(tables.application_scan(spark, data_dir)).select(ID, LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five shuffled folds that each keep the share of fraud."""
-    return sampling.deal_folds(tables.applications(spark, data_dir)).select(ID, LABEL, "fold_no")
+    return sampling.deal_folds(tables.application_scan(spark, data_dir)).select(ID, LABEL, "fold_no")
 
 
 def random_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which applications stay when the common class is cut at random to the size of the rare."""
-    return mark_undersample(tables.applications(spark, data_dir)).select(ID, LABEL, "kept")
+    return mark_undersample(tables.application_scan(spark, data_dir)).select(ID, LABEL, "kept")
 
 
 def random_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applications, and the random copies that make both classes equal."""
-    rows = oversample_at_random(tables.applications(spark, data_dir))
+    rows = oversample_at_random(tables.application_scan(spark, data_dir))
     return rows.selectExpr(ID, LABEL, "copy_no > 0 as added")
 
 
 def stored_test_rows_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the test rows as a named table, replace it as a rerun would, and draw 100 of them."""
-    rows = sampling.split_by_class(tables.applications(spark, data_dir))
+    rows = sampling.split_by_class(tables.application_scan(spark, data_dir))
     test = rows.where("split = 'test'").drop("split")
     name, location = tables.new_table_name(), scratch_folder(spark, "test-rows")
     store_test_rows(test, name, location)

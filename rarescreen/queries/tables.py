@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rarescreen.operators.reshape import usable_vectors
 from rarescreen.runtime import scratch_folder
 from rarescreen.sources.line_archive import restore_files
-from rarescreen.sources.tables import read_table
+from rarescreen.sources.tables import read_spread, read_table, table_path
 
 # The length of the vectors in feature_vectors.
 STORED_WIDTH = 20
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled history."""
+    """The labelled history, spread over the cluster for work on all of its cells."""
+    return read_spread(spark, table_path(data_dir, "applications"))
+
+
+def application_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled history as it is stored, for queries that only filter or count its rows."""
     return read_table(spark, data_dir, "applications")
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescreen.layout import ID, LABEL, SCORE
-from rarescreen.models.adaboost import AdaBoost
-from rarescreen.models.learners import BoostedTrees, Forest, decision_tree
+from rarescreen.models.learners import AdaBoost, BoostedTrees, Forest, decision_tree
 from rarescreen.models.scoring import load_screening_model, with_score
 from rarescreen.plans.boosting import train_from_vectors
 from rarescreen.plans.comparison import compare_families, compare_samplers, tune_family
@@ -84,8 +83,8 @@ def continue_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "sampled",
         "score_before",
         F.col(SCORE).alias("score_after"),
-        F.lit(first.model.getNumTrees).alias("rounds_before"),
-        F.lit(second.model.getNumTrees).alias("rounds_after"),
+        F.lit(first.model.rounds).alias("rounds_before"),
+        F.lit(second.model.rounds).alias("rounds_after"),
     )
 
 

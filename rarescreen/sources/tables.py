@@ -6,7 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarescreen.runtime import map_concurrently
+from rarescreen.layout import ID
+from rarescreen.runtime import map_concurrently, task_slots
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +20,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table for jobs that do much work per row.
+
+    A row group cannot be split, so a few files of middling size would leave most of the cluster
+    idle. Their rows are dealt out to all task slots; tiny and large tables are read as they lie.
+    """
+    rows, slots = spark.read.parquet(path), task_slots(spark)
+    splits = rows.select().rdd.getNumPartitions()
+    if slots / 2 <= splits <= slots and len(rows.inputFiles()) <= splits / 4:
+        return rows.repartition(slots, ID) if ID in rows.columns else rows.repartition(slots)
+    return rows
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of any earlier output, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)
