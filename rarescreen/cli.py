@@ -41,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
-    spark = build_session(f"rarescreen {options.pop('command')}")
+    settings = dict(options.pop("conf", []))
+    spark = build_session(f"rarescreen {options.pop('command')}", settings)
     source = [read(spark, input_path)] if read else [spark, input_path]
     result = job(*source, **options)
     if isinstance(result, StreamingQuery):
@@ -64,6 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job, read=read)
         for path in ("input", *paths):
             sub.add_argument(f"--{path}", dest=f"{path}_path", required=True)
+        sub.add_argument(
+            "--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
         return sub.add_argument
 
     _add_preparation(command)
@@ -72,6 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _add_preparation(command: Callable) -> None:
     option = command("convert", convert_csv, "output")
     option("--sample", dest="sample_path", help="where to write a stratified sample")

@@ -36,6 +36,11 @@ def double_sql(value: float | None) -> str:
     return "double(null)" if value is None else f"double('{float(value)!r}')"
 
 
+def text_sql(value: str) -> str:
+    """SQL for exactly this text, whatever quotes and escapes it holds."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def present(field: StructField) -> Column:
     """The column in its own type, with null in place of NaN and one zero in place of two."""
     if isinstance(field.dataType, (DoubleType, FloatType)):

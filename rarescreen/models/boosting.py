@@ -2,9 +2,9 @@
 
 Spark ML's booster cannot continue a saved model, has no AdaBoost, knows no child weights or Newton
 steps, and needs a job per level of every tree of every model. Here one job serves a level of all
-models at once. Trees also follow each other at a distance of one level, so 100 trees of depth 10
-take 109 passes over the rows instead of 1,000. A tree's upper splits are then chosen before the few
-trees just ahead of it are finished; its last splits and its leaf values always see all of them.
+models at once. A model's trees also overlap, the next being begun while the last still grows, so
+100 trees of depth 10 take 109 passes instead of 1,000. A tree's upper splits are then chosen before
+the few trees just ahead of it are finished; its last splits and its leaf values see all of them.
 """
 
 from __future__ import annotations
@@ -81,13 +81,15 @@ class _Fit:
         self.is_done = self.learner.n_estimators == 0
         self._finished: list[Tree] = []
         self._growing: list[GrowingTree] = []
-        self._settled = 0
+        self._settled = self._passes = 0
 
     def next_request(self) -> Request:
         """Start another tree if one is due, and ask for the splits of all that are growing."""
         learner, started = self.learner, len(self._finished) + len(self._growing)
-        if started < learner.n_estimators and (learner.staggered or not self._growing):
+        at_once = min(max(int(learner.overlap * learner.n_estimators), 1), learner.max_depth)
+        if started < learner.n_estimators and self._passes >= started * learner.max_depth / at_once:
             self._growing.append(self._seedling(len(self.inherited) + started))
+        self._passes += 1
         return Request(
             growing=self._growing,
             unsettled=self._finished[self._settled :],

@@ -22,8 +22,10 @@ class BoostedTrees:
     """Gradient-boosted trees with log loss and Newton steps (Chen and Guestrin 2016).
 
     ``min_child_weight`` is the least curvature, summed over its rows, that a leaf may have, and
-    ``penalty`` shrinks leaf values towards zero. Rows and columns are drawn per tree. Unless
-    ``staggered``, a tree is finished before the next is begun, at ``max_depth`` times the passes.
+    ``penalty`` shrinks leaf values towards zero. Rows and columns are drawn per tree.
+
+    ``overlap`` is the largest share of the trees that may be growing at the same time, which saves
+    passes over the rows. With 0, every tree is finished before the next is begun.
     """
 
     n_estimators: int = 100
@@ -33,7 +35,7 @@ class BoostedTrees:
     row_share: float = 1.0
     column_share: float = 1.0
     penalty: float = 1.0
-    staggered: bool = True
+    overlap: float = 0.1
     seed: int = SEED
 
     model_class = BoostedTreesModel
@@ -73,9 +75,8 @@ class AdaBoost:
 
     model_class = AdaBoostModel
     max_depth = 1
-    min_child_weight = penalty = 0.0
+    min_child_weight = penalty = overlap = 0.0
     row_share = column_share = 1.0
-    staggered = False
     seed = SEED
 
     def base_margin(self, training: TrainingSet) -> float:

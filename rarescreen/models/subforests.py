@@ -20,7 +20,9 @@ from rarescreen.layout import FEATURES
 from rarescreen.runtime import scratch_folder
 
 
-def subforest_scores(spark: SparkSession, forest: Model, shapes: Sequence[tuple[int, int]]) -> Column:
+def subforest_scores(
+    spark: SparkSession, forest: Model, shapes: Sequence[tuple[int, int]]
+) -> Column:
     """An array with the fraud probability under each (trees, depth) in ``shapes``."""
     nodes = _read_nodes(spark, forest)
     width = forest.numFeatures
@@ -54,6 +56,8 @@ def _read_nodes(spark: SparkSession, forest: Model) -> dict[str, np.ndarray]:
     forest.save(path)
     stats = "nodeData.impurityStats"
     share = f"1 - {stats}[0] / aggregate({stats}, 0D, (total, part) -> total + part)"
+    if isinstance(forest, RandomForestRegressionModel):
+        share = "nodeData.prediction"
     table = spark.read.parquet(f"{path}/data").selectExpr(
         "treeID as tree",
         "nodeData.id",
@@ -62,7 +66,7 @@ def _read_nodes(spark: SparkSession, forest: Model) -> dict[str, np.ndarray]:
         "greatest(nodeData.split.featureIndex, 0) as slot",
         "get(nodeData.split.leftCategoriesOrThreshold, 0) as cut",
         "nodeData.prediction",
-        f"{'nodeData.prediction' if isinstance(forest, RandomForestRegressionModel) else share} as share",
+        f"{share} as share",
     )
     nodes = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
     return {name: nodes[name].to_numpy() for name in nodes.column_names}

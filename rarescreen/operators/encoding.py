@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from rarescreen.functions.columns import double_sql, finite_sql, named, quoted
+from rarescreen.functions.columns import double_sql, finite_sql, named, quoted, text_sql
 from rarescreen.functions.vectors import category_position, one_hot
 from rarescreen.layout import FEATURES, LABEL, NOT_FEATURES
 from rarescreen.operators.ordering import with_rank
@@ -23,7 +23,7 @@ from rarescreen.sources.model_store import PlainModel
 # Every category costs a slot in every row, so a column of free text is refused, not encoded.
 MOST_CATEGORIES = 10_000
 # Up to this many categories in all are compared one by one; that code would grow with more.
-_FEW_CATEGORIES = 64
+FEW_CATEGORIES = 64
 
 
 def indicator_name(column: str, value: str) -> str:
@@ -98,21 +98,19 @@ def packed_dummies(rows: DataFrame, categories: Mapping[str, Sequence[str]]) ->
     return rows.withColumns(packed).drop(*categories)
 
 
-def indicator_vector(categories: Mapping[str, Sequence[str]], *numbers: Column) -> Column:
-    """One 0/1 slot per category, then the numbers; null and unseen values give zeros."""
-    if sum(map(len, categories.values())) <= _FEW_CATEGORIES:
-        indicators = [
-            F.call_function("double", F.equal_null(quoted(column), F.lit(value)))
-            for column, values in categories.items()
-            for value in values
+def indicator_vector(categories: Mapping[str, Sequence[str]], tail: Sequence[str] = ()) -> Column:
+    """One 0/1 slot per category, then the SQL in ``tail``; null and unseen values give zeros."""
+    texts = {f"string({quoted(name)})": values for name, values in categories.items() if values}
+    blocks, slots = [], []
+    if sum(map(len, texts.values())) <= FEW_CATEGORIES:
+        slots = [f"double({text} <=> {text_sql(v)})" for text in texts for v in texts[text]]
+    else:
+        blocks = [
+            one_hot(category_position(F.expr(text), values), len(values))
+            for text, values in texts.items()
         ]
-        return F.array(*indicators, *numbers).cast("array<double>")
-    blocks = [
-        one_hot(category_position(named(column), values), len(values))
-        for column, values in categories.items()
-        if values
-    ]
-    return F.concat(*blocks, F.array(*numbers).cast("array<double>"))
+    listed = F.expr(f"cast(array({', '.join([*slots, *tail])}) as array<double>)")
+    return F.concat(*blocks, listed) if blocks else listed
 
 
 class FeatureEncoder(Estimator):
@@ -198,8 +196,8 @@ class FeatureEncoderModel(PlainModel):
             elif scale and Scale(*scale) == Scale():
                 # The column was empty at fitting, so it has neither a scale nor anything to tell.
                 value = double_sql(fill)
-            numbers.append(F.expr(value))
-        return dataset.withColumn(FEATURES, indicator_vector(state["categories"], *numbers))
+            numbers.append(value)
+        return dataset.withColumn(FEATURES, indicator_vector(state["categories"], numbers))
 
 
 def _number_sql(field: StructField, fill: float | None) -> str:

@@ -179,7 +179,10 @@ class NeighbourIndex:
         )
 
     def _block_layout(self, queries: DataFrame) -> tuple[DataFrame, int]:
-        """One row per cell that is asked, and the number of (shard, query batch) blocks."""
+        """One row per cell that is asked, and the number of (shard, query batch) blocks.
+
+        The bounded sample bounds the number of cells, so this table can always be broadcast.
+        """
         spark = queries.sparkSession
         asked = dict(queries.groupBy("_cell").count().collect())
         even_load = math.ceil(sum(asked.values()) / task_slots(spark))

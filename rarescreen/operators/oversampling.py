@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from rarescreen.errors import ResamplingError
 from rarescreen.functions.columns import named, quoted
 from rarescreen.functions.draws import draw_below, draw_fraction
-from rarescreen.functions.vectors import category_position, interpolate, one_hot
+from rarescreen.functions.vectors import interpolate
 from rarescreen.layout import FEATURES, ID, LABEL, SEED
-from rarescreen.operators.encoding import collect_categories
+from rarescreen.operators.encoding import collect_categories, indicator_vector
 from rarescreen.operators.neighbours import NEIGHBOURS, NeighbourIndex
 from rarescreen.operators.ordering import with_rank
 from rarescreen.operators.reshape import labelled, union_all
@@ -239,13 +239,12 @@ def _mixed_space(fraud: DataFrame, continuous: Sequence[str], nominal: Sequence[
         stats.std_dev * math.sqrt((stats.count - 1) / stats.count)
         for stats in number_stats(fraud, continuous).values()
     ]
-    # Two slots differ when a category does. Position 0, for null, gets a slot as well.
+    # Two slots differ when a category does. Null gets a slot as well.
     height = statistics.median(deviations) / math.sqrt(2)
-    blocks = [
-        one_hot(category_position(named(name).cast("string"), values) + 1, len(values) + 1, height)
-        for name, values in collect_categories(fraud, nominal).items()
-    ]
-    return F.concat(F.array(*map(named, continuous)), *blocks)
+    nulls = [f"double(isnull({quoted(name)}))" for name in nominal]
+    indicators = indicator_vector(collect_categories(fraud, nominal), nulls)
+    numbers = F.expr(f"array({', '.join(map(quoted, continuous))})")
+    return F.concat(numbers, F.transform(indicators, lambda indicator: indicator * height))
 
 
 def _most_frequent(values: str) -> Column:

@@ -196,7 +196,7 @@ def apply_thresholds(scores: DataFrame, thresholds: DataFrame, by: Sequence[str]
 
 
 def _this_point() -> list[Column]:
-    return [F.col("threshold"), F.col("fraud_so_far").alias("tp"), F.col("other_so_far").alias("fp")]
+    return [F.col("threshold"), F.expr("fraud_so_far as tp"), F.expr("other_so_far as fp")]
 
 
 def _origin() -> list[Column]:

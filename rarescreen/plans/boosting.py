@@ -60,9 +60,9 @@ def train_from_vectors(
     earlier = load_model(spark, model_path, BoostedTreesModel) if resume else None
     rows, key = read_spread(spark, input_path), ID
     if not unique_ids or ID not in rows.columns:
-        content = F.xxhash64(*(name for name in (ID, FEATURES) if name in rows.columns))
-        rows, key = with_rank(rows, [content, LABEL], name=_ROW_NO), _ROW_NO
-    vectors = usable_vectors(rows, width).withColumn("sampled", bernoulli_draw(fraction, seed, [key]))
+        rows, key = _numbered(rows), _ROW_NO
+    is_drawn = bernoulli_draw(fraction, seed, [key])
+    vectors = usable_vectors(rows, width).withColumn("sampled", is_drawn)
 
     sample = materialize(vectors.where("sampled").select(key, LABEL, FEATURES))
     try:
@@ -79,3 +79,11 @@ def train_from_vectors(
     scored = with_score(vectors.drop(_ROW_NO), model)
     scored = scored.withColumn("predicted", default_verdict(F.col(SCORE)))
     return BoostingRun(model, scored, report_quality(scored, ["sampled"]))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the rows by their content, so that the numbers don't depend on how they are stored."""
+    content = F.xxhash64(*(name for name in (ID, FEATURES) if name in rows.columns))
+    # Copies are interchangeable. Telling them apart lets a huge group of them span several tasks.
+    told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
+    return with_rank(told_apart, [content, LABEL, "_copy"], name=_ROW_NO).drop("_copy")

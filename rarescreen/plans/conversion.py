@@ -42,5 +42,6 @@ def convert_csv(
     log.info("wrote %d rows to %s\n%s", copy.count(), output_path, copy.schema.treeString())
     if sample_path:
         sample = sample_by_class(copy, fraction, label, seed, key=copy.columns)
-        log.info("wrote %d sampled rows to %s", write_parquet(sample, sample_path).count(), sample_path)
+        sampled = write_parquet(sample, sample_path).count()
+        log.info("wrote %d sampled rows to %s", sampled, sample_path)
     return copy

@@ -88,7 +88,8 @@ class Workflow:
         write_parquet(run.scored.drop(FEATURES), self._path("scores"))
 
     def _record(self, finished: int) -> None:
-        write_parquet(small_table(self._spark, [[finished]], "finished int"), self._path("progress"))
+        record = small_table(self._spark, [[finished]], "finished int")
+        write_parquet(record, self._path("progress"))
 
     def _path(self, name: str) -> str:
         return f"{self._work_path}/{name}"

@@ -5,7 +5,8 @@ def _metrics(table: str, by: str) -> str:
     return f"""
     judged AS (SELECT * FROM {table} WHERE fraud_bool IN (0, 1) AND isfinite(score)),
     ranked AS (
-        SELECT *, rank() OVER ascending + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS place,
+        SELECT *,
+            rank() OVER ascending + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS place,
                avg(fraud_bool) OVER (PARTITION BY {by} ORDER BY score DESC) AS precision_here
         FROM judged WINDOW ascending AS (PARTITION BY {by} ORDER BY score)
     ),

@@ -15,8 +15,8 @@ from rarescreen.sources.tables import read_table
 
 def csv_to_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the CSV deliveries to typed Parquet and a 10% sample; returns the stored copy."""
-    output = scratch_folder(spark, "conversion")
-    return convert_csv(spark, tables.csv_folder(spark, data_dir), f"{output}/copy", f"{output}/sample")
+    files, output = tables.csv_folder(spark, data_dir), scratch_folder(spark, "conversion")
+    return convert_csv(spark, files, f"{output}/copy", f"{output}/sample")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ boxes AS (
     FROM class_values GROUP BY feature, fraud_bool
 ),
 judged AS (
-    SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low, value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
+    SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low,
+        value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
     FROM class_values JOIN boxes USING (feature, fraud_bool)
 )
 SELECT feature, fraud_bool, value_count, q1, median, q3,

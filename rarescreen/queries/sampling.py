@@ -33,12 +33,14 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split into training and test rows with the same share of fraud in both."""
-    return sampling.split_by_class(tables.application_scan(spark, data_dir)).select(ID, LABEL, "split")
+    rows = tables.application_scan(spark, data_dir)
+    return sampling.split_by_class(rows).select(ID, LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five shuffled folds that each keep the share of fraud."""
-    return sampling.deal_folds(tables.application_scan(spark, data_dir)).select(ID, LABEL, "fold_no")
+    rows = tables.application_scan(spark, data_dir)
+    return sampling.deal_folds(rows).select(ID, LABEL, "fold_no")
 
 
 def random_undersample(spark: SparkSession, data_dir: str) -> DataFrame:

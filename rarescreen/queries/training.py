@@ -90,8 +90,8 @@ def continue_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_to_model_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the CSV deliveries through Parquet and vectors to a model; returns its scores."""
-    workflow = Workflow(spark, tables.csv_folder(spark, data_dir), scratch_folder(spark, "workflow"))
-    return workflow.run().select(ID, LABEL, "sampled", SCORE)
+    files, output = tables.csv_folder(spark, data_dir), scratch_folder(spark, "workflow")
+    return Workflow(spark, files, output).run().select(ID, LABEL, "sampled", SCORE)
 
 
 def sampler_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,8 @@ def tree_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the model for deployment; returns its verdicts on the test rows."""
     rows, output = tables.applications(spark, data_dir), scratch_folder(spark, "final")
-    return build_final_model(rows, f"{output}/model", tables.new_table_name(), f"{output}/test_rows")
+    test_table = tables.new_table_name()
+    return build_final_model(rows, f"{output}/model", test_table, f"{output}/test_rows")
 
 
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,17 +19,30 @@ from pyspark.sql.types import StructType
 BROADCAST_BYTES = 64 << 20
 CONCURRENT_JOBS = 8
 
+# What the jobs run best with. Their results depend on none of it.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, which a projection of many columns can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every column expression would otherwise make several calls to record where it was written.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The ids that a stream has seen outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def build_session(name: str = "rarescreen", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session in UTC whose checkpoints are cleaned up once no DataFrame uses them."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    """A session with ``SESSION_SETTINGS``, unless ``settings`` say otherwise."""
+    chosen = SESSION_SETTINGS | (settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +57,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rarescreen-")
-    if in_use is None:
+    if in_use is None or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -27,7 +27,9 @@ def ingest_csv(
 
     With ``named_by_folder``, a file lies in pieces below a folder ``file_name=<name>``.
     """
-    reader = spark.readStream.options(header=True, maxFilesPerTrigger=files_per_batch, **CSV_DIALECT)
+    reader = spark.readStream.options(
+        header=True, maxFilesPerTrigger=files_per_batch, **CSV_DIALECT
+    )
     if named_by_folder:
         rows = reader.csv(input_path, schema=f"{schema}, file_name string, piece int").drop("piece")
     else:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,7 +16,8 @@ FILES_PER_BATCH = 1000
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of arriving applications, as a stream."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def read_score_log(
@@ -27,9 +32,16 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each application once, however late or often it arrives.
 
     There is no watermark, as one would drop a late first delivery. The price is state that grows by
-    one id per application, and only the id is kept.
+    one id per application, and only the id is kept. Spark's streaming deduplication does nothing
+    before its shuffle, so the tasks first drop the repeats that they see themselves; a flood of one
+    application would otherwise end up in one task.
     """
-    return feed.dropDuplicates([ID])
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[ID]), value_set=batch[ID]))
+
+    return feed.mapInArrow(without_repeats, feed.schema).dropDuplicates([ID])
 
 
 def append_to_table(

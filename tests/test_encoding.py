@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rarescreen.errors import ModelStoreError
+from rarescreen.models.scoring import AsVector
 from rarescreen.operators import encoding
 from rarescreen.operators.encoding import FeatureEncoder
 from rarescreen.operators.selection import drop_constant_features
@@ -29,25 +30,30 @@ def vectors_of(frame):
     return np.array([list(row.features) for row in frame.orderBy("transaction_id").collect()])
 
 
-def test_new_rows_keep_the_layout_and_scale_of_training(spark, rows):
+@pytest.fixture(params=[encoding.FEW_CATEGORIES, 0], ids=["few categories", "many categories"])
+def either_form(request, monkeypatch):
+    monkeypatch.setattr(encoding, "FEW_CATEGORIES", request.param)
+
+
+def test_new_rows_keep_the_layout_and_scale_of_training(spark, rows, either_form):
     encoder = FeatureEncoder().fit(rows)
     assert encoder.slot_names == ["kind_b", "kind_B", "size", "flat", "empty"]
     new = small_table(spark, [(5, "c", None, 9.0, 8, 1.0)], SCHEMA).drop("fraud_bool")
-    for encoded in (encoder.encode(new), encoder.transform(new)):
+    for encoded in (encoder.transform(new), AsVector.of().transform(encoder.transform(new))):
         np.testing.assert_array_equal(vectors_of(encoded), [[0, 0, 2, 0.5, np.nan]])
 
 
-def test_gaps_are_filled_with_the_mean_and_scaling_can_be_limited(rows):
+def test_gaps_are_filled_with_the_mean_and_scaling_can_be_limited(rows, either_form):
     encoder = FeatureEncoder("Standard", fill_gaps=True, scale_only=["size", "empty"]).fit(rows)
     np.testing.assert_array_equal(
-        vectors_of(encoder.encode(rows)),
+        vectors_of(encoder.transform(rows)),
         [[1, 0, -1, 7, 0], [1, 0, 1, 7, 0], [0, 1, 0, 7, 0], [0, 0, 0, 7, 0]],
     )
 
 
 def test_a_restricted_encoder_builds_only_the_named_slots(rows):
     encoder = FeatureEncoder(scaler=None).fit(rows).restricted_to({"kind_B"})
-    np.testing.assert_array_equal(vectors_of(encoder.encode(rows)), [[0], [0], [1], [0]])
+    np.testing.assert_array_equal(vectors_of(encoder.transform(rows)), [[0], [0], [1], [0]])
 
 
 def test_unusable_requests_are_refused(rows, monkeypatch):

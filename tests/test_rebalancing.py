@@ -9,7 +9,6 @@ from rarescreen.errors import ResamplingError
 from rarescreen.layout import CODED_FEATURES, CONTINUOUS_FEATURES, TEXT_FEATURES
 from rarescreen.operators import oversampling, undersampling
 from rarescreen.operators.rebalancing import sampler_named, smote_tomek
-from rarescreen.operators.summaries import class_sizes
 from rarescreen.queries import rebalancing, tables
 from rarescreen.runtime import small_table
 from tests.support import (

@@ -27,7 +27,8 @@ def information_with_noise(values, labels, draws):
             around = np.abs(np.lib.stride_tricks.sliding_window_view(padded, 7) - own[:, None])
             radius = np.sort(around, axis=1)[:, 3]
             radius += 2 * np.spacing(np.abs(own) + radius)
-            held = everyone.searchsorted(own + radius, "right") - everyone.searchsorted(own - radius)
+            first = everyone.searchsorted(own - radius)
+            held = everyone.searchsorted(own + radius, "right") - first
             total += (digamma[len(own)] + digamma[held - 1]).sum()
         estimates.append(digamma[len(values)] + digamma[3] - total / len(values))
     return max(np.mean(estimates), 0)
@@ -103,7 +104,7 @@ def test_tree_importances_find_the_features_that_carry_signal(spark, medium_tabl
     assert signal.sum() > noise.sum()
 
 
-def test_the_selection_job_gives_every_feature_all_verdicts(spark, awkward_tables, tmp_path, caplog):
+def test_selection_gives_every_feature_all_verdicts(spark, awkward_tables, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "rarescreen"):
         verdicts = to_pandas(selection.feature_selection_job(spark, awkward_tables))
     assert all(f"features by {s}" in caplog.text for s in ("chi2", "mutual_info", "importance"))
