@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rarescreen.models.tuning import GRIDS
 from rarescreen.operators.rebalancing import SAMPLERS
+from rarescreen.plans import datasets
 from rarescreen.plans.assessment import evaluate_log
 from rarescreen.plans.boosting import train_from_vectors
 from rarescreen.plans.comparison import compare_families, compare_samplers, tune_family
@@ -23,6 +24,7 @@ from rarescreen.plans.deployment import build_final_model, score_applications
 from rarescreen.plans.exploration import explore
 from rarescreen.plans.feature_selection import select_features
 from rarescreen.plans.features import build_features
+from rarescreen.plans.holdout import BASELINES, build_baseline
 from rarescreen.plans.study import run_study
 from rarescreen.plans.workflow import STAGES, run_workflow
 from rarescreen.reporting import log
@@ -71,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     _add_preparation(command)
+    _add_datasets(command)
     _add_modelling(command)
     _add_streams(command)
     return parser
@@ -103,6 +106,23 @@ def _add_preparation(command: Callable) -> None:
     option("--best", type=int, help="how many features each ranking selects")
 
 
+def _add_datasets(command: Callable) -> None:
+    command("widen", datasets.write_wide_table, "output", read=read_spread)
+    option = command("impute", datasets.write_imputed, "output", "imputer", read=read_spread)
+    option("--reuse", action="store_true", help="load the imputer instead of fitting it")
+    option = command("split", datasets.write_split, "output", read=read_spread)
+    option("--test-share", type=float)
+
+    option = command("rebalance", datasets.write_rebalanced, "output", read=read_spread)
+    option("--sampler", required=True, choices=SAMPLERS)
+    option("--ratio", type=float, help="fraud rows per other row afterwards")
+    thin = command("thin", datasets.write_thinned, "output", read=read_spread)
+    thin("--ratio", type=float, help="fraud rows per other row afterwards")
+    unlink = command("drop-links", datasets.write_without_links, "output", read=read_spread)
+    for option in (thin, unlink):
+        option("--slack", type=float, help="by what share a neighbour may be too far; 0 is exact")
+
+
 def _add_modelling(command: Callable) -> None:
     option = command("train", train_from_vectors, "model")
     option("--ratio", type=float, help="fraud rows per other row after oversampling")
@@ -114,6 +134,11 @@ def _add_modelling(command: Callable) -> None:
     option("--stage", choices=STAGES, help="run only this stage")
     option("--resume", action="store_true", help="go on after the last finished stage")
 
+    option = command("baseline", build_baseline, "model", read=read_spread)
+    option("--family", choices=BASELINES)
+    option("--weighted", action="store_true", help="give both classes the same total weight")
+    option("--select", action="store_true", help="use only features of at least mean importance")
+
     option = command("compare-samplers", compare_samplers, "output", read=read_spread)
     option("--samplers", nargs="+", choices=SAMPLERS)
     option("--folds", type=int)

@@ -41,11 +41,11 @@ def text_sql(value: str) -> str:
     return f"string(X'{value.encode().hex()}')"
 
 
-def present(field: StructField) -> Column:
-    """The column in its own type, with null in place of NaN and one zero in place of two."""
+def present_sql(field: StructField) -> str:
+    """SQL for the column in its own type, with null in place of NaN and a single kind of zero."""
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.expr(f"nanvl({quoted(field.name)} + 0, null)")
-    return named(field.name)
+        return f"nanvl({quoted(field.name)} + 0, null)"
+    return quoted(field.name)
 
 
 def share_or_zero(part: Column, whole: Column) -> Column:

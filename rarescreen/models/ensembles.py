@@ -36,13 +36,17 @@ class Tree(NamedTuple):
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
+    @property
+    def leaf_count(self) -> int:
+        return (len(self.left) + 1) // 2
+
     def route(self, columns: np.ndarray) -> np.ndarray:
         """The leaf of every row of a matrix of slots by rows."""
         size = columns.shape[1]
         cells, starts, rows = columns.ravel(), self.slot * size, np.arange(size)
         at = self.left[0] + (columns[self.slot[0]] > self.cut[0])
         for _ in range(self.depth - 1):
-            at = self.left[at] + (cells[starts[at] + rows] > self.cut[at])
+            at = self.left.take(at) + (cells.take(starts.take(at) + rows) > self.cut.take(at))
         return at
 
     def split(self, nodes: np.ndarray, slots: np.ndarray, cuts: np.ndarray) -> Tree:

@@ -7,6 +7,7 @@ and the number of tasks, never on the rows, so no class or category can skew the
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
@@ -27,6 +28,7 @@ FAN_IN = 128
 
 NO_SPLIT = -1
 _LEAVES_PER_RECORD = 32
+_MOST_COMBINATIONS = 64
 _RECORD_SCHEMA = (
     "fit_no bigint, first_leaf bigint, piece bigint, size bigint, is_final boolean, content binary"
 )
@@ -61,7 +63,7 @@ class Request(NamedTuple):
 
     @property
     def leaf_counts(self) -> list[int]:
-        return [np.count_nonzero(growing.tree.is_leaf) for growing in self.growing]
+        return [growing.tree.leaf_count for growing in self.growing]
 
 
 class _Record(NamedTuple):
@@ -88,8 +90,7 @@ def find_splits(blocks: DataFrame, requests: Mapping[int, Request]) -> dict[int,
         return map(_to_arrow, _merge(records, requests))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        return map(_to_arrow, _merge(map(_from_row, rows), requests))
+        return map(_to_arrow, _merge(_from_arrow(batches), requests))
 
     records = blocks.mapInArrow(measure, _RECORD_SCHEMA)
     if sum(map(_unmerged_bytes, requests.values())) > COLLECTED_BYTES:
@@ -103,7 +104,7 @@ def find_splits(blocks: DataFrame, requests: Mapping[int, Request]) -> dict[int,
             )
 
     splits = defaultdict(list)
-    for record in sorted(_merge(map(_from_row, records.collect()), requests)):
+    for record in sorted(_merge(_from_arrow(records.toArrow().to_batches()), requests)):
         splits[record.fit_no].append(record.content)
     return {fit_no: np.concatenate(parts).reshape(-1, 5) for fit_no, parts in splits.items()}
 
@@ -118,38 +119,61 @@ def _measure(block: Block, request: Request) -> Iterator[_Record]:
     rows = block.rows
     margins = add_leaf_values(rows["margin"], request.unsettled, block.codes)
     derivatives = np.array(request.derivatives(rows["label"], margins)) * rows["weight"]
-    leaves, drawn, leaf_count = [], [], 0
-    for tree, _, row_draw in request.growing:
-        leaf_nos = leaf_count + tree.is_leaf.cumsum() - 1
-        leaves.append(leaf_nos[tree.route(block.codes)])
-        drawn.append(rows["key"] * row_draw < request.row_share * 2**32)
-        leaf_count = leaf_nos[-1] + 1
-    amounts = derivatives[:, None] * np.array(drawn)
-    sums = _sums_above_cuts(block.codes, request.cut_counts, np.array(leaves), leaf_count, amounts)
-    for first in range(0, leaf_count, _LEAVES_PER_RECORD):
-        content = sums[:, :, first : first + _LEAVES_PER_RECORD].ravel()
+
+    groups, shapes, borders = [], [], [0]
+    for bundle in _bundles(request.growing):
+        # Every tree has a spare last leaf for the rows that it has not drawn.
+        shapes.append([growing.tree.leaf_count + 1 for growing in bundle])
+        combined = 0
+        for (tree, _, row_draw), size in zip(bundle, shapes[-1]):
+            leaves = (tree.is_leaf.cumsum() - 1)[tree.route(block.codes)]
+            is_drawn = rows["key"] * row_draw < request.row_share * 2**32
+            combined = combined * size + np.where(is_drawn, leaves, size - 1)
+        groups.append(borders[-1] + combined)
+        borders.append(borders[-1] + math.prod(shapes[-1]))
+    sums = _bin_sums(block.codes, request.cut_counts, derivatives, np.array(groups), borders[-1])
+
+    per_tree = []
+    for part, shape in zip(np.split(sums, borders[1:-1], axis=1), shapes):
+        part, axes = part.reshape(2, *shape, -1), range(1, len(shape) + 1)
+        per_tree += [part.sum(axis=tuple(set(axes) - {axis}))[:, :-1] for axis in axes]
+    sums = np.concatenate(per_tree, axis=1)
+    for first in range(0, sums.shape[1], _LEAVES_PER_RECORD):
+        content = sums[:, first : first + _LEAVES_PER_RECORD].ravel()
         yield _Record(block.fit_no, first, block.piece, len(rows), False, content)
 
 
-def _sums_above_cuts(
-    codes: np.ndarray, cut_counts: np.ndarray, leaves: np.ndarray, count: int, amounts: np.ndarray
+def _bundles(trees: Iterable[GrowingTree]) -> Iterator[list[GrowingTree]]:
+    """Runs of trees so small that one sum per combination of their leaves serves them all."""
+    bundle, combinations = [], 1
+    for growing in trees:
+        if bundle and combinations * (growing.tree.leaf_count + 1) > _MOST_COMBINATIONS:
+            yield bundle
+            bundle, combinations = [], 1
+        bundle.append(growing)
+        combinations *= growing.tree.leaf_count + 1
+    yield bundle
+
+
+def _bin_sums(
+    codes: np.ndarray, cut_counts: np.ndarray, amounts: np.ndarray, groups: np.ndarray, size: int
 ) -> np.ndarray:
-    """Derivatives by cuts by leaves: first the sum over all rows, then over those above each cut.
+    """Per amount and group: the sum over all rows, then over those in the bin above each cut.
 
-    ``leaves`` is trees by rows, and ``amounts`` holds such a matrix for each derivative.
+    Each line of ``groups`` puts every row into one of the ``size`` groups.
     """
-    sums = np.empty((len(amounts), 1 + cut_counts.sum(), count))
-    sums[:, 0] = [np.bincount(leaves.ravel(), amount.ravel(), count) for amount in amounts]
-    for column, cuts, last in zip(codes, cut_counts.tolist(), cut_counts.cumsum().tolist()):
-        if not cuts:
-            continue
-        # Rows in the lowest bin lie above no cut, and for an indicator those are nearly all.
-        rows = np.flatnonzero(column > 0) if 3 * np.count_nonzero(column) < len(column) else ...
-        cells = (leaves[:, rows] + column[rows].astype(np.intp) * count).ravel()
-        for amount, target in zip(amounts, sums):
-            bins = np.bincount(cells, amount[:, rows].ravel(), (cuts + 1) * count)
-            target[last : last - cuts : -1] = bins.reshape(-1, count)[:0:-1].cumsum(axis=0)
-    return sums
+    tiled = np.tile(amounts, len(groups))
+    sums = [np.array([np.bincount(groups.ravel(), amount, size) for amount in tiled])]
+    for column, cuts in zip(codes, cut_counts.tolist()):
+        if 3 * np.count_nonzero(column) > len(column):
+            cells, weights = groups + column * np.intp(size), tiled
+        else:
+            # The lowest bin needs no sum, and for an indicator it holds nearly all rows.
+            rows = (column > 0).nonzero()[0]
+            cells = groups.take(rows, axis=1) + column.take(rows) * np.intp(size)
+            weights = np.hstack([amounts.take(rows, axis=1)] * len(groups))
+        sums.append([np.bincount(cells.ravel(), w, (cuts + 1) * size)[size:] for w in weights])
+    return np.hstack(sums).reshape(len(amounts), -1, size).transpose(0, 2, 1).copy()
 
 
 def _merge(records: Iterable[_Record], requests: Mapping[int, Request]) -> Iterator[_Record]:
@@ -173,26 +197,27 @@ def _merge(records: Iterable[_Record], requests: Mapping[int, Request]) -> Itera
 
 def _best_splits(record: _Record, request: Request) -> np.ndarray:
     """The cut of greatest second-order gain (Chen and Guestrin 2016); ties go to the first."""
-    right = record.content.reshape(2, 1 + request.cut_counts.sum(), -1).copy()
-    total = right[:, :1].copy()
-    # The first candidate is to leave the leaf whole.
-    right[:, 0] = 0
+    sums = record.content.reshape(2, -1, 1 + request.cut_counts.sum())
+    total, running = sums[..., :1], sums.cumsum(axis=2)
+    slot_ends = running[..., request.cut_counts.cumsum()].repeat(request.cut_counts, axis=2)
+    # The first candidate sends nothing to the right, which leaves the leaf whole.
+    right = np.concatenate([0 * total, slot_ends - running[..., :-1]], axis=2)
     left = total - right
-    leaves = np.arange(right.shape[2])
+    leaves = np.arange(right.shape[1])
 
     tree_nos = np.arange(len(request.growing)).repeat(request.leaf_counts)
     slots = np.array([growing.allowed_slots for growing in request.growing])
-    allowed = slots[tree_nos[record.first_leaf + leaves]].T.repeat(request.cut_counts, axis=0)
+    allowed = slots[tree_nos[record.first_leaf + leaves]].repeat(request.cut_counts, axis=1)
     lightest = np.maximum(request.min_child_weight * (1 - _NOISE), total[1] * _NOISE)
-    allowed &= np.minimum(left[1, 1:], right[1, 1:]) > lightest
+    allowed &= np.minimum(left[1], right[1])[:, 1:] > lightest
 
     worth = sum(
         np.square(slope) / np.maximum(curvature + request.penalty, 1e-100)
         for slope, curvature in (left, right)
     )
-    worth[1:] *= allowed
-    best = (worth >= worth.max(axis=0) * (1 - _NOISE)).argmax(axis=0)
-    return np.column_stack([best + NO_SPLIT, *left[:, best, leaves], *right[:, best, leaves]])
+    worth[:, 1:] *= allowed
+    best = (worth >= worth.max(axis=1, keepdims=True) * (1 - _NOISE)).argmax(axis=1)
+    return np.column_stack([best + NO_SPLIT, *left[:, leaves, best], *right[:, leaves, best]])
 
 
 def _to_arrow(record: _Record) -> pa.RecordBatch:
@@ -200,5 +225,7 @@ def _to_arrow(record: _Record) -> pa.RecordBatch:
     return pa.record_batch([[field] for field in fields], list(record._fields))
 
 
-def _from_row(row: tuple) -> _Record:
-    return _Record(*row[:-1], np.frombuffer(row[-1]))
+def _from_arrow(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
+    for batch in batches:
+        for *fields, content in zip(*batch.to_pydict().values()):
+            yield _Record(*fields, np.frombuffer(content))

@@ -38,16 +38,18 @@ class TrainingSet:
         vectors: DataFrame,
         fraud_weight: float = 1.0,
         label: str = LABEL,
+        width: int | None = None,
         alongside: int = 1,
     ) -> TrainingSet:
         """Lay out labelled vectors of one length; fraud rows weigh ``fraud_weight``, others 1.
 
         Rows are placed and ordered by their ``key``, a hash of their content. That evens out the
         tasks, and it makes a model depend on the rows and the seed rather than on how the rows were
-        stored. ``alongside`` is the number of sets that will share the cluster in training.
+        stored. A known ``width`` spares building the vectors just to measure them. ``alongside`` is
+        the number of sets that will share the cluster in training.
         """
         is_fraud = f"{quoted(label)} = 1"
-        summary = ("count(*)", f"count_if({is_fraud})", f"max(size({FEATURES}))")
+        summary = ("count(*)", f"count_if({is_fraud})", str(width or f"max(size({FEATURES}))"))
         size, fraud, width = vectors.selectExpr(*summary).first()
         if not size:
             raise ValueError("there are no labelled rows to train on")

@@ -167,6 +167,10 @@ class FeatureEncoderModel(PlainModel):
         pairs = ((c, value) for c, values in state["categories"].items() for value in values)
         return [indicator_name(*pair) for pair in pairs] + state["numbers"]
 
+    @property
+    def width(self) -> int:
+        return len(self.slot_names)
+
     def restricted_to(self, slot_names: Collection[str]) -> FeatureEncoderModel:
         """An encoder that builds only the named slots."""
         state = self.state

@@ -58,14 +58,16 @@ class NeighbourIndex:
         k: int,
         carry: Sequence[str] = (),
         id_col: str = ID,
-        cell_values: int = CELL_VALUES,
+        cell_values: int | None = None,
     ):
         self._k, self._id = k, id_col
-        self._carry = [id_col, *carry]
-        base = base.select(*map(quoted, dict.fromkeys([*self._carry, FEATURES])))
+        # One struct instead of many columns: when columns that feed the vector are renamed, the
+        # time that Spark takes to derive their constraints doubles with each of them.
+        carried = F.struct(id_col, *map(quoted, carry)).alias("_carried")
+        base = base.select(id_col, FEATURES, carried)
         rows, width = base.agg(F.count("*"), F.max(F.size(FEATURES))).first()
         self._width = width or 1
-        self._cell_rows = max(cell_values // self._width, 1)
+        self._cell_rows = max((cell_values or CELL_VALUES) // self._width, 1)
         self._tree = None
         self._cell_sizes = {0: rows}
         self._base = base.withColumn("_cell", F.lit(0))
@@ -94,7 +96,9 @@ class NeighbourIndex:
             .groupBy(self._id)
             .agg(F.flatten(F.collect_list(NEIGHBOURS)).alias("_elsewhere"))
         )
-        merged = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_elsewhere")), 1, self._k)
+        # A row in the first shard of an overfull home cell has been found twice.
+        nearest = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_elsewhere")), 1, 2 * self._k)
+        merged = F.slice(F.array_distinct(nearest), 1, self._k)
         return (
             at_home.join(elsewhere, self._id, "left")
             .withColumn(NEIGHBOURS, F.coalesce(merged, NEIGHBOURS))
@@ -142,27 +146,28 @@ class NeighbourIndex:
         cells: BoxTree | None = None,
         keep: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Search, for each query, the one cell that its ``_cell`` names."""
-        layout, blocks = self._block_layout(queries)
+        """Search, for each query, the cell that its ``_cell`` names; gives a row per shard.
+
+        Given ``cells``, this is the meeting at home. It covers only the cell's first shard, which
+        is enough for a radius, and names the cells that are still to be searched.
+        """
+        layout, blocks = self._block_layout(queries, all_shards=cells is None)
         shard = draw_below(F.col("_shards"), SEED, "shard", self._id)
         batch = draw_below(F.col("_batches"), SEED, "batch", self._id)
 
         def in_blocks(side: DataFrame, own: dict[str, Column], other: str, count: str):
-            # Both sides often stem from one table; toDF gives their columns separate identities.
             return (
-                side.toDF(*side.columns)
-                .join(F.broadcast(layout), "_cell")
-                .withColumns(own)
+                side.withColumns(own)
                 .withColumn(other, F.explode(F.expr(f"sequence(0, {count} - 1)")))
+                .where("_shard < _searched")
                 .withColumn("_block", F.expr("int(_first + _shard * _batches + _batch)"))
-                .drop("_first", "_shards", "_batches", "_shard", "_batch")
+                .drop("_first", "_searched", "_batches", "_shard", "_batch")
                 .repartitionById(min(max(blocks, 1), _MOST_TASKS), "_block")
                 .groupBy("_block")
             )
 
         keep = keep or [name for name in queries.columns if name != "_cell"]
-        neighbour = [StructField("distance", DoubleType())]
-        neighbour += [self._base.schema[name] for name in self._carry]
+        neighbour = [StructField("distance", DoubleType()), *self._base.schema["_carried"].dataType]
         schema = (
             StructType([queries.schema[name] for name in keep])
             .add(NEIGHBOURS, ArrayType(StructType(neighbour)))
@@ -170,15 +175,17 @@ class NeighbourIndex:
             .toNullable()
         )
         search = partial(
-            _search_block, self._k, self._width, self._carry, slack, cells, to_arrow_schema(schema)
+            _search_block, self._k, self._width, self._id, slack, cells, to_arrow_schema(schema)
         )
+        asking, held = (side.join(F.broadcast(layout), "_cell") for side in (queries, self._base))
+        # Both sides stem from the same tables; toDF gives their columns separate identities.
         return (
-            in_blocks(queries, {"_batch": batch}, "_shard", "_shards")
-            .cogroup(in_blocks(self._base, {"_shard": shard}, "_batch", "_batches"))
-            .applyInArrow(lambda asked, held: search(asked, held), schema)
+            in_blocks(asking, {"_batch": batch}, "_shard", "_searched")
+            .cogroup(in_blocks(held.toDF(*held.columns), {"_shard": shard}, "_batch", "_batches"))
+            .applyInArrow(lambda left, right: search(left, right), schema)
         )
 
-    def _block_layout(self, queries: DataFrame) -> tuple[DataFrame, int]:
+    def _block_layout(self, queries: DataFrame, all_shards: bool) -> tuple[DataFrame, int]:
         """One row per cell that is asked, and the number of (shard, query batch) blocks.
 
         The bounded sample bounds the number of cells, so this table can always be broadcast.
@@ -191,9 +198,10 @@ class NeighbourIndex:
         for cell, count in sorted(asked.items()):
             shards = max(math.ceil(self._cell_sizes[cell] / (2 * self._cell_rows)), 1)
             batches = math.ceil(count / batch_rows)
-            layout.append((cell, blocks, shards, batches))
-            blocks += shards * batches
-        schema = "_cell int, _first int, _shards int, _batches int"
+            searched = shards if all_shards else 1
+            layout.append((cell, blocks, shards, searched, batches))
+            blocks += searched * batches
+        schema = "_cell int, _first int, _shards int, _searched int, _batches int"
         return small_table(spark, layout, schema), blocks
 
 
@@ -206,7 +214,7 @@ def neighbour_rows(found: DataFrame, id_col: str = ID) -> DataFrame:
 def _search_block(
     k: int,
     width: int,
-    carry: list[str],
+    id_col: str,
     slack: float,
     cells: BoxTree | None,
     schema: pa.Schema,
@@ -214,7 +222,6 @@ def _search_block(
     base: pa.Table,
 ) -> pa.Table:
     """Search one shard for one batch of queries and, given ``cells``, name those still in reach."""
-    id_col = carry[0]
     base = base.sort_by(id_col)
     radius = np.full(queries.num_rows, np.inf)
     if "_radius" in queries.column_names:
@@ -224,25 +231,25 @@ def _search_block(
         found = NearestSearch(points, queries[id_col].to_numpy(), radius, k).run(
             to_matrix(base[FEATURES], width), base[id_col].to_numpy(), slack
         )
-        further = _further_cells(cells, points, queries["_cell"].to_numpy(), found.radius, slack)
+        done = np.where(queries["_shards"].to_numpy() == 1, queries["_cell"].to_numpy(), -1)
+        further = _further_cells(cells, points, done, found.radius, slack)
 
     filled = found.positions >= 0
-    hits = base.select(carry).take(found.positions[filled])
-    hits = hits.add_column(0, "distance", pa.array(found.distances[filled]))
+    hits = base["_carried"].combine_chunks().take(found.positions[filled])
     structs = pa.StructArray.from_arrays(
-        [column.combine_chunks() for column in hits.columns], hits.column_names
+        [pa.array(found.distances[filled]), *hits.flatten()], ["distance", *hits.type.names]
     )
     result = queries.append_column(NEIGHBOURS, to_lists(structs, filled.sum(axis=1)))
     return result.append_column("_further_cells", further).select(schema.names).cast(schema)
 
 
 def _further_cells(
-    cells: BoxTree | None, points: np.ndarray, home: np.ndarray, radius: np.ndarray, slack: float
+    cells: BoxTree | None, points: np.ndarray, done: np.ndarray, radius: np.ndarray, slack: float
 ) -> pa.ListArray:
-    """For each point, the cells other than its own that may hold something within its radius."""
+    """For each point, the cells other than ``done`` that may hold something within its radius."""
     owners, targets = [np.empty(0, int)], [np.empty(0, np.int32)]
     for cell, rows in cells.reach(points, radius, slack) if cells else ():
-        owners.append(rows[home[rows] != cell])
+        owners.append(rows[done[rows] != cell])
         targets.append(np.full(len(owners[-1]), cell, np.int32))
     owner = np.concatenate(owners)
     by_owner = np.concatenate(targets)[np.argsort(owner, kind="stable")]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarescreen.functions.columns import finite, named, quoted
+from rarescreen.functions.columns import finite, named, quoted, text_sql
 from rarescreen.functions.vectors import as_array, is_complete
 from rarescreen.layout import FEATURES, LABEL, MARKER_COLUMN
 from rarescreen.runtime import small_table
@@ -59,39 +59,47 @@ def unpack_vectors(rows: DataFrame, width: int) -> DataFrame:
 
 
 def melt(
-    rows: DataFrame, values: Mapping[str, Column], value_type: str, keep: Sequence[str] = ()
+    rows: DataFrame, values: Iterable[str], value_type: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of ``feature`` and ``value`` per cell, so one aggregation serves all columns."""
-    kept = [quoted(name) for name in keep]
-    if not values:
-        empty = rows.select(*kept).where(F.lit(False))
-        return empty.withColumns({"feature": F.lit(""), "value": F.lit(None).cast(value_type)})
-    wide = rows.select(*kept, *(value.alias(name) for name, value in values.items()))
-    return wide.unpivot(kept, None, "feature", "value")
+    """A row of ``feature_no`` and ``value`` per SQL expression, so one aggregation serves them all.
+
+    Numbers are much cheaper to group and join by than names; ``name_features`` brings those back.
+    """
+    cells = f"cast(array({', '.join(values)}) as array<{value_type}>)"
+    return rows.selectExpr(*map(quoted, keep), f"posexplode({cells}) as (feature_no, value)")
 
 
 def melt_numbers(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """``melt`` for numeric columns; values that are not finite become null."""
-    cells = melt(rows, {c: F.expr(f"double({quoted(c)})") for c in columns}, "double", keep)
+    cells = melt(rows, (f"double({quoted(name)})" for name in columns), "double", keep)
     return cells.withColumn("value", finite("value"))
 
 
 def melt_text(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """``melt`` for columns read as text."""
-    return melt(rows, {c: F.expr(f"string({quoted(c)})") for c in columns}, "string", keep)
+    return melt(rows, (f"string({quoted(name)})" for name in columns), "string", keep)
 
 
 def class_values(rows: DataFrame, columns: Iterable[str], label: str = LABEL) -> DataFrame:
-    """The finite values of labelled rows, as label, ``feature`` and ``value``."""
+    """The finite values of labelled rows, as label, ``feature_no`` and ``value``."""
     return melt_numbers(labelled(rows, label), columns, [label]).where("value is not null")
 
 
+def name_features(results: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put the name of the melted column, as ``feature``, in the place of ``feature_no``."""
+    names = f"cast(array({', '.join(map(text_sql, columns))}) as array<string>)"
+    feature = f"get({names}, feature_no) as feature"
+    fields = [feature if name == "feature_no" else quoted(name) for name in results.columns]
+    return results.selectExpr(*fields)
+
+
 def for_every_feature(
-    results: DataFrame, features: Iterable[str], zero: Sequence[str] = ()
+    results: DataFrame, columns: Sequence[str], zero: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a row for each feature that ``results`` lacks: 0 in the ``zero`` columns, else null."""
-    names = small_table(results.sparkSession, ([name] for name in features), "feature string")
-    return names.join(results, "feature", "left").withColumns({c: F.zeroifnull(c) for c in zero})
+    """``name_features``, with a row for each one missing: 0 in the ``zero`` columns, else null."""
+    numbers = small_table(results.sparkSession, zip(range(len(columns))), "feature_no int")
+    complete = numbers.join(results, "feature_no", "left")
+    return name_features(complete.withColumns({c: F.zeroifnull(c) for c in zero}), columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

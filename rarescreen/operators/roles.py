@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
 
-from rarescreen.functions.columns import finite, present, quoted
+from rarescreen.functions.columns import finite_sql, present_sql, quoted
 from rarescreen.layout import LABEL, NOT_FEATURES
-from rarescreen.operators.reshape import melt, union_all
+from rarescreen.operators.reshape import melt, name_features, union_all
 from rarescreen.runtime import small_table
 
 # A column with at least this many different values is continuous.
@@ -59,16 +60,16 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     Columns of one type are counted together, so values are compared in their own type and every
     column is still read only once.
     """
-    by_type = defaultdict(dict)
+    by_type = defaultdict(list)
     for field in rows.schema:
-        by_type[field.dataType.simpleString()][field.name] = present(field)
-    tallies = union_all(
-        melt(rows, values, value_type)
-        .groupBy("feature", "value")
-        .count()
-        .select("feature", F.col("value").isNotNull().alias("is_present"), "count")
-        for value_type, values in by_type.items()
-    )
+        by_type[field.dataType.simpleString()].append(field)
+
+    def tally(value_type: str, fields: list[StructField]) -> DataFrame:
+        counts = melt(rows, map(present_sql, fields), value_type).groupBy("feature_no", "value")
+        flagged = counts.count().selectExpr("feature_no", "isnotnull(value) as is_present", "count")
+        return name_features(flagged, [field.name for field in fields])
+
+    tallies = union_all(starmap(tally, by_type.items()))
     return tallies.groupBy("feature").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.col("is_present"), F.col("count")).otherwise(0)).alias("present_count"),
@@ -84,7 +85,7 @@ def cardinality_roles(rows: DataFrame) -> dict[str, str]:
     """
     if not rows.columns:
         return {}
-    glance = rows.select(*map(present, rows.schema)).take(_GLANCE_ROWS)
+    glance = rows.selectExpr(*map(present_sql, rows.schema)).take(_GLANCE_ROWS)
     counts = {
         name: len({row[place] for row in glance} - {None})
         for place, name in enumerate(rows.columns)
@@ -98,7 +99,7 @@ def cardinality_roles(rows: DataFrame) -> dict[str, str]:
 
 def number_roles(rows: DataFrame, numbers: Sequence[str]) -> dict[str, str]:
     """``cardinality_roles`` of numeric columns, counting only finite values."""
-    return cardinality_roles(rows.select(*(finite(name).alias(name) for name in numbers)))
+    return cardinality_roles(rows.selectExpr([f"{finite_sql(c)} as {quoted(c)}" for c in numbers]))
 
 
 def continuous_features(rows: DataFrame, label: str = LABEL) -> list[str]:

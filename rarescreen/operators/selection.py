@@ -16,7 +16,13 @@ from rarescreen.functions.special import chi2_p_value
 from rarescreen.layout import LABEL
 from rarescreen.operators.encoding import dummy_categories, indicator_name, with_dummies
 from rarescreen.operators.ordering import best_first, with_rank
-from rarescreen.operators.reshape import for_every_feature, labelled, melt_numbers, melt_text
+from rarescreen.operators.reshape import (
+    for_every_feature,
+    labelled,
+    melt_numbers,
+    melt_text,
+    name_features,
+)
 from rarescreen.operators.roles import roles_by_type
 from rarescreen.runtime import materialize
 
@@ -46,11 +52,12 @@ def feature_variances(rows: DataFrame, label: str = LABEL) -> DataFrame:
     variance = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.var_pop("value"))
     numbers = (
         melt_numbers(rows, roles.numbers)
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(variance.alias("variance"), is_constant.alias("is_constant"))
     )
     share = F.expr("size / size_total")
-    indicators = _value_tallies(melt_text(rows, roles.text), size=F.count("*")).select(
+    tallies = _value_tallies(melt_text(rows, roles.text), size=F.count("*"))
+    indicators = name_features(tallies, roles.text).select(
         _indicator(),
         (share * (1 - share)).alias("variance"),
         F.expr("size = size_total").alias("is_constant"),
@@ -90,7 +97,7 @@ def chi2_of_sums(
     sums = (
         melt_numbers(rows.where(fraud | other), numbers, ["_class"])
         .where("value is not null")
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(
             F.sum(fraud.cast("int") * F.col("value")).alias("fraud"),
             F.sum(other.cast("int") * F.col("value")).alias("other"),
@@ -109,6 +116,7 @@ def chi2_of_sums(
             other=F.count_if(other),
         )
         .where("size < size_total")
+        .transform(name_features, text)
         .select(_indicator(), "fraud", "other", "fraud_total", "other_total")
     )
     return (
@@ -125,7 +133,7 @@ def chi2_of_independence(rows: DataFrame, columns: Sequence[str], label: str = L
     tallies = _value_tallies(
         cells, fraud=F.count_if(named(label) == 1), other=F.count_if(named(label) == 0)
     )
-    tests = tallies.groupBy("feature").agg(
+    tests = tallies.groupBy("feature_no").agg(
         F.expr("sum(fraud + other)").alias("row_count"),
         F.sum(_departure()).alias("chi2"),
         F.expr("int(if(sum(fraud) > 0 and sum(other) > 0, count(*) - 1, 0))").alias("degrees"),
@@ -140,10 +148,10 @@ def chi2_of_independence(rows: DataFrame, columns: Sequence[str], label: str = L
 def _value_tallies(cells: DataFrame, **counts: Column) -> DataFrame:
     """The counts of every non-null value, each beside its ``_total`` over the whole column."""
     aggregates = [count.alias(name) for name, count in counts.items()]
-    tallies = materialize(cells.groupBy("feature", "value").agg(*aggregates))
+    tallies = materialize(cells.groupBy("feature_no", "value").agg(*aggregates))
     # One row per column of the table.
-    totals = tallies.groupBy("feature").agg(*(F.sum(c).alias(f"{c}_total") for c in counts))
-    return tallies.where("value is not null").join(F.broadcast(totals), "feature")
+    totals = tallies.groupBy("feature_no").agg(*(F.sum(c).alias(f"{c}_total") for c in counts))
+    return tallies.where("value is not null").join(F.broadcast(totals), "feature_no")
 
 
 def _indicator() -> Column:

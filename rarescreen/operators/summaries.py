@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from rarescreen.functions.columns import named, present, quoted
+from rarescreen.functions.columns import named, present_sql, quoted
 from rarescreen.layout import ID, LABEL
 from rarescreen.operators.ordering import with_rank
 from rarescreen.operators.quantiles import QUARTILES, BinnedValues
-from rarescreen.operators.reshape import for_every_feature, melt, melt_numbers, melt_text
+from rarescreen.operators.reshape import (
+    for_every_feature,
+    melt,
+    melt_numbers,
+    melt_text,
+    name_features,
+)
 from rarescreen.operators.roles import distinct_counts
 from rarescreen.runtime import materialize, small_table
 
@@ -38,8 +44,8 @@ class NumberStats(NamedTuple):
 def number_stats(rows: DataFrame, columns: Sequence[str]) -> dict[str, NumberStats]:
     """Count, extremes, mean and sample deviation of each column, from one pass."""
     aggregates = [f("value") for f in (F.count, F.min, F.max, F.avg, F.stddev_samp)]
-    summary = melt_numbers(rows, columns).groupBy("feature").agg(*aggregates)
-    found = {name: NumberStats(*stats) for name, *stats in summary.collect()}
+    summary = melt_numbers(rows, columns).groupBy("feature_no").agg(*aggregates)
+    found = {columns[no]: NumberStats(*stats) for no, *stats in summary.collect()}
     return {name: found.get(name, NumberStats()) for name in columns}
 
 
@@ -75,12 +81,11 @@ def column_overview(rows: DataFrame) -> DataFrame:
 
 def estimate_distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``present_count`` and a HyperLogLog ``distinct_estimate``."""
-    values = {field.name: present(field) for field in rows.schema}
-    hashes = {name: F.when(F.isnotnull(value), F.xxhash64(value)) for name, value in values.items()}
+    hashes = (f"nvl2({value}, xxhash64({value}), null)" for value in map(present_sql, rows.schema))
     sketch = F.hll_sketch_agg("value", _SKETCH_BITS)
     estimates = (
         melt(rows, hashes, "bigint")
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(
             F.count("value").alias("present_count"),
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
@@ -99,7 +104,7 @@ def class_shares(rows: DataFrame, label: str = LABEL) -> DataFrame:
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every ``feature`` and ``value``, as text, nulls included."""
-    return melt_text(rows, columns).groupBy("feature", "value").agg(F.count("*").alias("row_count"))
+    return name_features(_numbered_frequencies(rows, columns), columns)
 
 
 def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,9 +119,9 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: how many values, how many different ones, and the most frequent of them."""
     top = F.min(F.struct(-F.col("row_count"), "value"))
     summary = (
-        value_frequencies(rows, columns)
+        _numbered_frequencies(rows, columns)
         .where("value is not null")
-        .groupBy("feature")
+        .groupBy("feature_no")
         .agg(
             F.sum("row_count").alias("value_count"),
             F.count("*").alias("distinct_count"),
@@ -130,8 +135,8 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, extremes and exact quartiles of finite values."""
-    binned = BinnedValues(melt_numbers(rows, columns).where("value is not null"), ["feature"])
-    summary = binned.moments().join(binned.quantiles(QUARTILES), ["feature", "value_count"])
+    binned = BinnedValues(melt_numbers(rows, columns).where("value is not null"), ["feature_no"])
+    summary = binned.moments().join(binned.quantiles(QUARTILES), ["feature_no", "value_count"])
     return for_every_feature(summary, columns, ["value_count"]).select(
         F.col("feature").alias("column_name"),
         "value_count",
@@ -145,26 +150,29 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def gaps_by_class(rows: DataFrame, columns: Sequence[str], label: str = LABEL) -> DataFrame:
     """Per feature and label value: how often it is null or NaN, and how often negative."""
-    signs = {
-        name: F.expr(
-            f"nanvl(double({quoted(name)}), null)"
-            if isinstance(rows.schema[name].dataType, NumericType)
-            else f"nvl2({quoted(name)}, 0D, null)"
-        )
+    signs = (
+        f"nanvl(double({quoted(name)}), null)"
+        if isinstance(rows.schema[name].dataType, NumericType)
+        else f"nvl2({quoted(name)}, 0D, null)"
         for name in columns
-    }
+    )
     counts = (
         melt(rows, signs, "double", [label])
-        .groupBy("feature", label)
+        .groupBy("feature_no", label)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("value")).alias("missing_count"),
             F.count_if(F.col("value") < 0).alias("negative_count"),
         )
     )
-    return counts.withColumns(
+    return name_features(counts, columns).withColumns(
         {
             "missing_rate": F.col("missing_count") / F.col("row_count"),
             "negative_rate": F.col("negative_count") / F.col("row_count"),
         }
     )
+
+
+def _numbered_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = melt_text(rows, columns)
+    return cells.groupBy("feature_no", "value").agg(F.count("*").alias("row_count"))

@@ -11,14 +11,24 @@ from pyspark.sql import DataFrame
 from rarescreen.layout import ID, LABEL, SCORE, SEED
 from rarescreen.models.fitting import fit
 from rarescreen.models.importance import rank_by_importance
-from rarescreen.models.learners import Learner
+from rarescreen.models.learners import AdaBoost, BoostedTrees, Forest, Learner, decision_tree
 from rarescreen.models.scoring import screening_model
 from rarescreen.models.training_set import TrainingSet
 from rarescreen.operators.encoding import FeatureEncoder
 from rarescreen.operators.reshape import labelled
 from rarescreen.operators.sampling import split_by_class
 from rarescreen.operators.summaries import class_sizes
+from rarescreen.plans.assessment import report_quality
 from rarescreen.reporting import log
+from rarescreen.sources.model_store import save_model
+
+# Each family at the settings that it is tried with before any tuning.
+BASELINES = {
+    "decision_tree": decision_tree(max_depth=6, min_leaf_rows=20),
+    "random_forest": Forest(),
+    "adaboost": AdaBoost(),
+    "boosted_trees": BoostedTrees(),
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +60,8 @@ def train_model(
         if not all(sizes.values()):
             raise ValueError("class weights need rows of both classes")
         fraud_weight = sizes[0] / sizes[1]
-    classifier = fit(learner, TrainingSet.of(encoder.transform(rows), fraud_weight))
+    training = TrainingSet.of(encoder.transform(rows), fraud_weight, width=encoder.width)
+    classifier = fit(learner, training)
     return Trained(screening_model(encoder, classifier), encoder.slot_names, fraud_weight)
 
 
@@ -66,3 +77,16 @@ def train_and_test(
     rows = split_by_class(applications, test_share, seed)
     trained = train_model(rows.where("split = 'train'").drop("split"), learner, weighted, select)
     return trained, trained.model.transform(rows).select(ID, LABEL, "split", SCORE, "predicted")
+
+
+def build_baseline(
+    applications: DataFrame,
+    model_path: str,
+    family: str = "boosted_trees",
+    weighted: bool = False,
+    select: bool = False,
+) -> DataFrame:
+    """Train an untuned model on three quarters of the rows, save it and report on both parts."""
+    trained, scored = train_and_test(applications, BASELINES[family], weighted, select)
+    save_model(trained.model, model_path)
+    return report_quality(scored, ["split"])

@@ -10,12 +10,18 @@ _TYPES = dict(field.split() for field in APPLICATION_CSV_SCHEMA.split(", ")) | {
 }
 _INTEGERS = [name for name, kind in FORM_FEATURES.items() if kind == "int"]
 
+
+def _without_nan(name: str) -> str:
+    # DuckDB answers isnan from a Parquet file's extremes, which leave NaN out; text is safe.
+    return f"if({name}::VARCHAR LIKE '%nan', NULL, {name})"
+
+
 COLUMN_OVERVIEW = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {no} AS column_no, '{kind}' AS data_type,
            count(*) AS row_count, {len(_TYPES)} AS column_count, count(value) AS present_count,
            count(*) - count(value) AS missing_count, count(DISTINCT value) AS distinct_count
-    FROM (SELECT {f"nullif({name}, 'NaN')" if kind == "double" else name} AS value
+    FROM (SELECT {_without_nan(name) if kind == "double" else name} AS value
           FROM applications)"""
     for no, (name, kind) in enumerate(_TYPES.items(), start=1)
 )

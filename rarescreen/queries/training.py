@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarescreen.layout import ID, LABEL, SCORE
-from rarescreen.models.learners import AdaBoost, BoostedTrees, Forest, decision_tree
+from rarescreen.models.learners import BoostedTrees
 from rarescreen.models.scoring import load_screening_model, with_score
 from rarescreen.plans.boosting import train_from_vectors
 from rarescreen.plans.comparison import compare_families, compare_samplers, tune_family
 from rarescreen.plans.deployment import build_final_model
-from rarescreen.plans.holdout import train_and_test, train_model
+from rarescreen.plans.holdout import BASELINES, train_and_test, train_model
 from rarescreen.plans.study import run_study
 from rarescreen.plans.workflow import Workflow
 from rarescreen.queries import tables
@@ -22,27 +22,22 @@ from rarescreen.sources.tables import table_path
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of one readable tree, the baseline, trained on three quarters of the rows."""
-    tree = decision_tree(max_depth=6, min_leaf_rows=20)
-    _, scored = train_and_test(tables.applications(spark, data_dir), tree)
-    return scored
+    return _baseline(spark, data_dir, "decision_tree")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of a random forest trained on three quarters of the rows."""
-    _, scored = train_and_test(tables.applications(spark, data_dir), Forest())
-    return scored
+    return _baseline(spark, data_dir, "random_forest")
 
 
 def train_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of stumps boosted by reweighting, trained on three quarters of the rows."""
-    _, scored = train_and_test(tables.applications(spark, data_dir), AdaBoost())
-    return scored
+    return _baseline(spark, data_dir, "adaboost")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of gradient-boosted trees trained on the natural class balance."""
-    _, scored = train_and_test(tables.applications(spark, data_dir), BoostedTrees())
-    return scored
+    return _baseline(spark, data_dir, "boosted_trees")
 
 
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +141,11 @@ def save_screening_model(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _baseline(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    _, scored = train_and_test(tables.applications(spark, data_dir), BASELINES[family])
+    return scored
+
+
 def _tune(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     rows = tables.applications(spark, data_dir)
     return tune_family(rows, family, scratch_folder(spark, family)).ranking

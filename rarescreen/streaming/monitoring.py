@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rarescreen.operators.confusion import class_figures, confusion_counts, false_positive_rate
-from rarescreen.operators.reshape import melt_numbers
+from rarescreen.operators.reshape import melt_numbers, name_features
 from rarescreen.operators.roles import roles_by_type
 from rarescreen.streaming.plumbing import first_deliveries, keep_totals
 
@@ -21,8 +21,10 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 def daily_profile(applications: DataFrame) -> DataFrame:
     """Gaps, negative values, range and mean of every numeric feature per day of submission."""
     dated = applications.withColumn("submitted_day", _utc_day("submitted_at"))
+    numbers = roles_by_type(applications).numbers
+    # The state is keyed by name, so that it stays valid if the feed gains a column.
     return (
-        melt_numbers(dated, roles_by_type(applications).numbers, ["submitted_day"])
+        name_features(melt_numbers(dated, numbers, ["submitted_day"]), numbers)
         .groupBy("submitted_day", "feature")
         .agg(
             F.count("*").alias("row_count"),

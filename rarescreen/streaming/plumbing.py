@@ -57,7 +57,7 @@ def keep_totals(
 ) -> StreamingQuery:
     """Replace a small Parquet table by the totals so far; a replayed batch writes the same."""
     writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: batch.repartition(1).write.mode("overwrite").parquet(output_path)
+        lambda batch, _: batch.hint("rebalance").write.mode("overwrite").parquet(output_path)
     )
     return _start(writer, checkpoint_path, every)
 

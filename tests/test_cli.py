@@ -1,11 +1,12 @@
 import argparse
 import inspect
 
+import pandas as pd
 import pytest
 
 from rarescreen.cli import build_parser, main
-from rarescreen.queries import evaluation_sql, preparation_sql, streams_sql
-from tests.support import assert_same_rows, run_sql
+from rarescreen.queries import evaluation_sql, preparation_sql, rebalancing_sql, streams_sql
+from tests.support import assert_same_rows, read, run_sql, usable_vectors
 
 
 def commands():
@@ -45,3 +46,53 @@ def test_a_stream_command_returns_once_it_has_caught_up(spark, small_tables, tmp
     main(["stream-confusion", f"--input={small_tables}/model_scores*", *paths])
     expected = run_sql(streams_sql.DAILY_CONFUSION, small_tables)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), expected)
+
+
+@pytest.fixture
+def written(spark, small_tables, tmp_path):
+    """Run a command on one of the tables, and read what it wrote."""
+
+    def run(command, table, *options):
+        output = tmp_path / "output"
+        main([command, f"--input={small_tables}/{table}.parquet", f"--output={output}", *options])
+        return pd.read_parquet(output).sort_values("transaction_id", ignore_index=True)
+
+    return run
+
+
+def test_the_wide_table_holds_every_dummy_and_no_constant(spark, written, small_tables):
+    wide = written("widen", "applications")
+    given = read(small_tables, "applications").sort_values("transaction_id", ignore_index=True)
+    dummies = pd.get_dummies(given.loc[:, "payment_type":"device_os"], dtype="int32")
+    pd.testing.assert_frame_equal(wide.iloc[:, -dummies.shape[1] :], dummies)
+    assert "device_fraud_count" not in wide and wide.scaled__yearly_income.max() == 1
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_a_saved_imputer_fills_new_applications(written, small_tables, tmp_path):
+    imputer = f"--imputer={tmp_path}/imputer"
+    for table, options in (("applications", []), ("incoming_applications", ["--reuse"])):
+        filled = written("impute", table, imputer, *options).yearly_income
+        given = read(small_tables, table).sort_values("transaction_id", ignore_index=True)
+        assert filled.notna().all() and (filled == given.yearly_income.fillna(filled)).all()
+
+
+def test_splitting_and_rebalancing_write_their_rows(written, small_tables):
+    parts = written("split", "applications", "--test-share=0.5").split.value_counts()
+    assert parts["test"] - parts["train"] in (0, 1)
+    balanced = written("rebalance", "feature_vectors", "--sampler=undersample", "--ratio=0.5")
+    assert len(balanced) == 3 * balanced.fraud_bool.sum()
+
+    kept = run_sql(rebalancing_sql.NEAR_MISS_ROWS, small_tables)["transaction_id"].to_pylist()
+    assert list(written("thin", "feature_vectors").transaction_id) == sorted(kept)
+    links = run_sql(rebalancing_sql.TOMEK_LINKS, small_tables).to_pandas()
+    unlinked = set(usable_vectors(small_tables)[0]) - {*links.fraud_id, *links.other_id}
+    assert list(written("drop-links", "feature_vectors").transaction_id) == sorted(unlinked)
+
+
+def test_a_baseline_is_saved_and_scores_the_feed(written, small_tables, tmp_path):
+    source, model = f"--input={small_tables}/applications.parquet", f"--model={tmp_path}/model"
+    main(["baseline", source, model, "--family=decision_tree", "--weighted", "--select"])
+    scored = written("score", "incoming_applications", model)
+    assert len(scored) == len(read(small_tables, "incoming_applications"))
+    assert scored.score.between(0, 1).all() and scored.score.nunique() > 1

@@ -11,6 +11,7 @@ from rarescreen.errors import ModelStoreError, WrongModelKind
 from rarescreen.models.learners import AdaBoost, BoostedTrees, decision_tree
 from rarescreen.models.scoring import Verdict, load_screening_model
 from rarescreen.models.tuning import Grid
+from rarescreen.operators import neighbours
 from rarescreen.plans import workflow
 from rarescreen.plans.boosting import train_from_vectors
 from rarescreen.plans.conversion import convert_csv
@@ -117,8 +118,10 @@ def test_the_workflow_goes_on_after_its_last_finished_stage(
 
 
 def test_the_final_model_gives_the_stored_test_rows_their_verdicts(
-    spark, applications, tmp_path, reports
+    spark, applications, tmp_path, reports, monkeypatch
 ):
+    # Cells so small that thinning and oversampling search across them, as on a large table.
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 600)
     path = str(tmp_path / "model")
     roster = build_final_model(applications, path, "final_test_rows", learner=SMALL)
     for expected in ("NearMiss", "SMOTE-NC", "confusion matrices", "class reports"):
