@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Iterable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +80,9 @@ class EnsembleModel(PlainModel):
     """
 
     @classmethod
-    def from_trees(cls, trees: Iterable[Tree], base: float, width: int, settings: dict):
+    def from_trees(cls, trees: Iterable[Tree], base: float, width: int, settings: dict) -> Self:
         listed = [[np.asarray(part).tolist() for part in tree] for tree in trees]
-        return cls.of(trees=listed, base=base, width=width, settings=settings)
+        return cls(trees=listed, base=base, width=width, settings=settings)
 
     @property
     def trees(self) -> list[Tree]:
@@ -101,8 +102,9 @@ class EnsembleModel(PlainModel):
         margin = F.arrow_udf(margins, "double")(as_array(dataset.schema[FEATURES]))
         return dataset.withColumn("prediction", self._probability(margin))
 
+    @abstractmethod
     def _probability(self, margin: Column) -> Column:
-        raise NotImplementedError
+        """The margin on a scale from 0 to 1."""
 
 
 class BoostedTreesModel(EnsembleModel):

@@ -49,12 +49,12 @@ def with_score(vectors: DataFrame, classifier: Model, name: str = SCORE) -> Data
 
 def screening_model(encoder: FeatureEncoderModel, classifier: Model) -> PipelineModel:
     """One Spark ML model that takes raw applications, in a table or a stream, to verdicts."""
-    return PipelineModel([encoder, *_classifier_stages(classifier), Verdict.of(threshold=None)])
+    return PipelineModel([encoder, *_classifier_stages(classifier), Verdict(threshold=None)])
 
 
 def with_threshold(model: PipelineModel, threshold: float | None) -> PipelineModel:
     """The screening model, made to flag applications from ``threshold`` upwards."""
-    return PipelineModel([*model.stages[:-1], Verdict.of(threshold=threshold)])
+    return PipelineModel([*model.stages[:-1], Verdict(threshold=threshold)])
 
 
 def load_screening_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -66,7 +66,7 @@ def load_screening_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 def _classifier_stages(classifier: Model) -> list[Model]:
-    return [classifier] if isinstance(classifier, EnsembleModel) else [AsVector.of(), classifier]
+    return [classifier] if isinstance(classifier, EnsembleModel) else [AsVector(), classifier]
 
 
 def _fraud_probability(applied: DataFrame) -> Column:

@@ -43,10 +43,10 @@ class TrainingSet:
     ) -> TrainingSet:
         """Lay out labelled vectors of one length; fraud rows weigh ``fraud_weight``, others 1.
 
-        Rows are placed and ordered by their ``key``, a hash of their content. That evens out the
-        tasks, and it makes a model depend on the rows and the seed rather than on how the rows were
-        stored. A known ``width`` spares building the vectors just to measure them. ``alongside`` is
-        the number of sets that will share the cluster in training.
+        Rows are placed by their ``key``, a hash of their content. That evens out the tasks, and it
+        makes a model depend on the rows and the seed rather than on how the rows were stored. A
+        known ``width`` spares building the vectors just to measure them. ``alongside`` is the
+        number of sets that will share the cluster in training.
         """
         is_fraud = f"{quoted(label)} = 1"
         summary = ("count(*)", f"count_if({is_fraud})", str(width or f"max(size({FEATURES}))"))
@@ -64,8 +64,9 @@ class TrainingSet:
             f"if({is_fraud}, {float(fraud_weight)}D, 1D) as {WEIGHT}",
             FEATURES,
         )
-        rows = materialize(rows.repartition(tasks, KEY).sortWithinPartitions(KEY))
-        return cls(rows, {0: size - fraud, 1: fraud}, fraud_weight, width, tasks)
+        # Similar rows take the same branches, which makes forests faster when they are adjacent.
+        rows = rows.repartition(tasks, KEY).sortWithinPartitions("label", FEATURES, KEY)
+        return cls(materialize(rows), {0: size - fraud, 1: fraud}, fraud_weight, width, tasks)
 
     @property
     def size(self) -> int:

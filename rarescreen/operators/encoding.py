@@ -149,7 +149,7 @@ class FeatureEncoder(Estimator):
         )
         stats = learned["stats"]
         scaled = roles.numbers if self._scale_only is None else self._scale_only
-        return FeatureEncoderModel.of(
+        return FeatureEncoderModel(
             categories=learned["categories"],
             numbers=roles.numbers,
             scales={name: self._scaler(stats[name]) for name in scaled} if self._scaler else {},
@@ -173,13 +173,13 @@ class FeatureEncoderModel(PlainModel):
 
     def restricted_to(self, slot_names: Collection[str]) -> FeatureEncoderModel:
         """An encoder that builds only the named slots."""
-        state = self.state
+        state = dict(self.state)
         state["numbers"] = [name for name in state["numbers"] if name in slot_names]
         state["categories"] = {
             column: [value for value in values if indicator_name(column, value) in slot_names]
             for column, values in state["categories"].items()
         }
-        return self.of(**state)
+        return FeatureEncoderModel(**state)
 
     def fill_gaps(self, rows: DataFrame) -> DataFrame:
         """The rows with their numbers as doubles, gaps filled as they are in the vector."""

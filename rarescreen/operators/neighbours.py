@@ -40,6 +40,7 @@ APPROXIMATE = 0.5
 CELL_VALUES = 2_000_000
 _SAMPLE_VALUES = 32_000_000
 _SAMPLE_ROWS_PER_CELL = 64
+_FEWEST_SAMPLE_ROWS_PER_CELL = 8
 _FEWEST_QUERIES_PER_TASK = 2_000
 _MOST_TASKS = 200_000
 
@@ -117,7 +118,7 @@ class NeighbourIndex:
         share = min(_SAMPLE_ROWS_PER_CELL / self._cell_rows, _SAMPLE_VALUES / self._width / rows, 1)
         sample = contenders.where(draw_fraction(SEED, "cells", self._id) < share)
         sample = sample.select(self._id, FEATURES).toArrow().sort_by(self._id)
-        per_cell = min(_SAMPLE_ROWS_PER_CELL, self._cell_rows)
+        per_cell = max(round(share * self._cell_rows), _FEWEST_SAMPLE_ROWS_PER_CELL)
         self._tree, _ = BoxTree.grow(to_matrix(sample[FEATURES], self._width), per_cell)
         self._base = materialize(contenders.withColumn("_cell", self._cell_of(F.col(FEATURES))))
 

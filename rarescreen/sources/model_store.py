@@ -1,37 +1,60 @@
-"""Fitted encoders and models in Spark ML's own storage format."""
+"""Fitted encoders and models in Spark ML's storage layout."""
 
 from __future__ import annotations
 
 import json
-from typing import Any, Self, TypeVar
+from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import Model
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLReadable, MLWritable
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
 from rarescreen.errors import ModelStoreError, WrongModelKind
 from rarescreen.reporting import log
+from rarescreen.runtime import small_table
 
 Stored = TypeVar("Stored", bound=MLReadable)
 
 _READ_FAILURES = (Py4JJavaError, PySparkException, LookupError, TypeError, ValueError)
 
 
-class PlainModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A fitted stage whose whole state is a small JSON document, saved with its metadata."""
+class PlainModel(Model, MLReadable, MLWritable):
+    """A fitted stage whose whole ``state`` is a JSON document, saved as its metadata."""
 
-    document = Param(Params._dummy(), "document", "what was learned, as JSON")
+    def __init__(self, **state: Any):
+        super().__init__()
+        # Through JSON at once, so that a model is the same before saving and after loading.
+        self.state: dict[str, Any] = json.loads(json.dumps(state))
+
+    def write(self) -> MLWriter:
+        return _PlainWriter(self)
 
     @classmethod
-    def of(cls, **state: Any) -> Self:
-        return cls()._set(document=json.dumps(state))
+    def read(cls) -> MLReader:
+        return _PlainReader(cls)
+
+
+class _PlainWriter(MLWriter):
+    def __init__(self, model: PlainModel):
+        super().__init__()
+        self._model = model
+
+    def saveImpl(self, path: str) -> None:
+        kind = type(self._model)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "state": self._model.state}
+        line = small_table(self.sparkSession, [[json.dumps(metadata)]], "value string")
+        line.write.text(f"{path}/metadata")
 
-    @property
-    def state(self) -> dict[str, Any]:
-        return json.loads(self.getOrDefault(self.document))
+
+class _PlainReader(MLReader):
+    def __init__(self, kind: type[PlainModel]):
+        super().__init__()
+        self._kind = kind
+
+    def load(self, path: str) -> PlainModel:
+        return self._kind(**_read_metadata(self.sparkSession, path)["state"])
 
 
 def save_model(model: MLWritable, path: str) -> None:
@@ -43,10 +66,13 @@ def save_model(model: MLWritable, path: str) -> None:
 def load_model(spark: SparkSession, path: str, kind: type[Stored]) -> Stored:
     """Load a model of the given class, or say plainly why the path holds none."""
     try:
-        stored_class = json.loads(spark.read.text(f"{path}/metadata").first()[0])["class"]
-        stored_kind = stored_class.rpartition(".")[2]
+        stored_kind = _read_metadata(spark, path)["class"].rpartition(".")[2]
         if stored_kind != kind.__name__:
             raise WrongModelKind(f"{path} holds a {stored_kind}, not a {kind.__name__}")
         return kind.load(path)
     except _READ_FAILURES as failure:
         raise ModelStoreError(f"the model at {path} is missing or unreadable") from failure
+
+
+def _read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(spark.read.text(f"{path}/metadata").first()[0])

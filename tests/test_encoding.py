@@ -39,7 +39,7 @@ def test_new_rows_keep_the_layout_and_scale_of_training(spark, rows, either_form
     encoder = FeatureEncoder().fit(rows)
     assert encoder.slot_names == ["kind_b", "kind_B", "size", "flat", "empty"]
     new = small_table(spark, [(5, "c", None, 9.0, 8, 1.0)], SCHEMA).drop("fraud_bool")
-    for encoded in (encoder.transform(new), AsVector.of().transform(encoder.transform(new))):
+    for encoded in (encoder.transform(new), AsVector().transform(encoder.transform(new))):
         np.testing.assert_array_equal(vectors_of(encoded), [[0, 0, 2, 0.5, np.nan]])
 
 

@@ -81,7 +81,7 @@ def test_resuming_needs_a_boosted_model_and_replaces_it(spark, small_tables, tmp
     source, path = f"{small_tables}/feature_vectors.parquet", str(tmp_path / "model")
     with pytest.raises(ModelStoreError, match="missing or unreadable"):
         train_from_vectors(spark, source, path, resume=True)
-    save_model(Verdict.of(threshold=None), path)
+    save_model(Verdict(threshold=None), path)
     with pytest.raises(WrongModelKind, match="not a BoostedTreesModel"):
         train_from_vectors(spark, source, path, resume=True)
 

@@ -50,7 +50,10 @@ def test_the_search_across_cells_is_exact(spark, shape):
 
 def test_overfull_cells_are_searched_shard_by_shard(spark, monkeypatch):
     monkeypatch.setattr("rarescreen.operators.neighbours._SAMPLE_VALUES", 4 * 100)
+    monkeypatch.setattr("rarescreen.operators.neighbours._FEWEST_SAMPLE_ROWS_PER_CELL", 64)
     points, ids = SHAPES["cloud"](np.random.default_rng(2), 600), np.arange(600)
+    index = NeighbourIndex(vector_frame(spark, points, ids % 2), 3, cell_values=4 * 70)
+    assert max(index._cell_sizes.values()) > 2 * 70
     expected = brute_force_neighbours(points, ids, points, ids, 3)
     assert search(spark, points, ids, 3, cell_values=4 * 70) == expected
 
