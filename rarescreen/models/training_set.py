@@ -58,8 +58,9 @@ class TrainingSet:
             min(math.ceil(size / FEWEST_ROWS_PER_TASK), own_slots),
             math.ceil(size * width / _MOST_VALUES_PER_TASK),
         )
+        hashable = (quoted(name) for name, kind in vectors.dtypes if "map<" not in kind)
         rows = vectors.selectExpr(
-            f"xxhash64(*) as {KEY}",
+            f"xxhash64({', '.join(hashable)}) as {KEY}",
             f"double({quoted(label)}) as label",
             f"if({is_fraud}, {float(fraud_weight)}D, 1D) as {WEIGHT}",
             FEATURES,

@@ -40,14 +40,18 @@ def into_ranges(
         RANGE: F.spark_partition_id(),
         PLACE: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION),
     }
-    return materialize(ranged.sortWithinPartitions(*order).withColumns(numbers))
+    ranged = materialize(ranged.sortWithinPartitions(*order).withColumns(numbers))
+    return ranged.withMetadata(RANGE, {"ranges": max(ranged.select().rdd.getNumPartitions(), 1)})
 
 
-def running_totals(ranged: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def running_totals(
+    ranged: DataFrame, groups: Sequence[str], amounts: Sequence[str], again: bool = False
+) -> DataFrame:
     """For each amount ``a`` add, within its group, ``a_so_far``, ``a_total`` and ``a_next``.
 
     ``a_so_far`` includes the row itself, and ``a_next`` is null in a group's last row. ``ranged``
-    comes from ``into_ranges`` with an order that starts with ``groups``.
+    comes from ``into_ranges`` with an order that starts with ``groups``, or ``again`` from an
+    earlier call, whose shuffle then serves this one too.
     """
     inside = Window.partitionBy(RANGE, *groups).orderBy(PLACE)
     up_to_here = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -70,9 +74,9 @@ def running_totals(ranged: DataFrame, groups: Sequence[str], amounts: Sequence[s
     # Only the first and the last group of a range can reach into another one, so the broadcast
     # holds at most two rows per shuffle partition.
     carries = F.broadcast(_carries(ranged, groups, amounts))
+    by_range = ranged if again else ranged.repartitionById(ranges, RANGE)
     return (
-        ranged.repartitionById(ranges, RANGE)
-        .withColumns(local | {"_piece": F.struct(RANGE, *groups)})
+        by_range.withColumns(local | {"_piece": F.struct(RANGE, *groups)})
         .join(carries, "_piece", "left")
         .withColumns(carried)
         .drop("_piece", "_carry")
@@ -100,7 +104,7 @@ def with_rank(
 
 
 def _range_count(ranged: DataFrame) -> int:
-    return max(ranged.select(RANGE).rdd.getNumPartitions(), 1)
+    return ranged.schema[RANGE].metadata["ranges"]
 
 
 def _carries(ranged: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:

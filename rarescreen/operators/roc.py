@@ -87,6 +87,7 @@ class ScoreCurves:
             self._points.withColumn("corners", F.col("is_corner").cast("int")),
             self._by,
             ["corners", "pairs_won"],
+            again=True,
         ).where("is_corner and fraud_total > 0 and other_total > 0")
         point = F.struct(F.col("corners_so_far").alias("point_no"), *_this_point())
         origin = F.struct(F.lit(0).alias("point_no"), *_origin())

@@ -38,10 +38,10 @@ def convert_csv(
     if sample_path:
         require_label(rows, label)
 
-    copy = write_parquet(rows, output_path)
+    copy = write_parquet(rows, output_path, replace=True)
     log.info("wrote %d rows to %s\n%s", copy.count(), output_path, copy.schema.treeString())
     if sample_path:
         sample = sample_by_class(copy, fraction, label, seed, key=copy.columns)
-        sampled = write_parquet(sample, sample_path).count()
+        sampled = write_parquet(sample, sample_path, replace=True).count()
         log.info("wrote %d sampled rows to %s", sampled, sample_path)
     return copy

@@ -51,7 +51,7 @@ def write_split(
 ) -> None:
     """Write the labelled rows as ``split=train`` and ``split=test``, with equal shares of fraud."""
     rows = split_by_class(applications, test_share, seed)
-    rows.write.mode("overwrite").partitionBy("split").parquet(output_path)
+    rows.write.partitionBy("split").parquet(output_path)
 
 
 def write_rebalanced(

@@ -25,7 +25,7 @@ def build_features(
     scaler: str = "minmax",
     fill_gaps: bool = False,
 ) -> DataFrame:
-    """Fit encoders on all rows, save them, write the vectors and return those as stored."""
+    """Fit encoders on all rows, and store them and the vectors in place of earlier ones."""
     estimator = FeatureEncoder(scaler, label, exclude, fill_gaps)
     rows = read_spread(spark, input_path)
     roles = roles_by_type(rows, label, exclude)
@@ -34,7 +34,7 @@ def build_features(
 
     encoder = estimator.fit(rows)
     save_model(encoder, encoder_path)
-    return write_parquet(vector_table(rows, encoder, label), output_path)
+    return write_parquet(vector_table(rows, encoder, label), output_path, replace=True)
 
 
 def encode_with_saved(rows: DataFrame, encoder_path: str, label: str = LABEL) -> DataFrame:

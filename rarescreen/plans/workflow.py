@@ -85,11 +85,11 @@ class Workflow:
     def _train(self) -> None:
         paths = map(self._path, ("vectors", "model"))
         run = train_from_vectors(self._spark, *paths, unique_ids=False, learner=self._learner)
-        write_parquet(run.scored.drop(FEATURES), self._path("scores"))
+        write_parquet(run.scored.drop(FEATURES), self._path("scores"), replace=True)
 
     def _record(self, finished: int) -> None:
         record = small_table(self._spark, [[finished]], "finished int")
-        write_parquet(record, self._path("progress"))
+        write_parquet(record, self._path("progress"), replace=True)
 
     def _path(self, name: str) -> str:
         return f"{self._work_path}/{name}"

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarescreen.layout import ID
 from rarescreen.runtime import map_concurrently, task_slots
 
 
@@ -23,26 +22,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table for jobs that do much work per row.
 
-    A row group cannot be split, so a few files of middling size would leave most of the cluster
+    A row group cannot be split, so a table of a few large ones would leave most of the cluster
     idle. Their rows are dealt out to all task slots; tiny and large tables are read as they lie.
     """
     rows, slots = spark.read.parquet(path), task_slots(spark)
-    splits = rows.select().rdd.getNumPartitions()
-    if slots / 2 <= splits <= slots and len(rows.inputFiles()) <= splits / 4:
-        return rows.repartition(slots, ID) if ID in rows.columns else rows.repartition(slots)
+    if slots / 2 <= rows.select().rdd.getNumPartitions() <= slots:
+        splits_with_rows = rows.selectExpr("spark_partition_id()").distinct().count()
+        if splits_with_rows <= slots / 4:
+            return rows.repartition(slots, "_metadata.row_index")
     return rows
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of any earlier output, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` and return them as stored; the path must be new unless told to ``replace``."""
+    rows.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Write each table to the subfolder of its name, and return them as stored."""
+    """Write each table to a new subfolder of its name, and return them as stored."""
     stored = map_concurrently(
         spark, lambda name: write_parquet(tables[name], f"{folder}/{name}"), tables
     )

@@ -3,6 +3,7 @@ import inspect
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from rarescreen.cli import build_parser, main
 from rarescreen.queries import evaluation_sql, preparation_sql, rebalancing_sql, streams_sql
@@ -41,6 +42,13 @@ def test_a_score_log_is_evaluated(spark, small_tables, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/thresholds"), expected)
 
 
+def test_a_folder_that_is_in_use_is_left_alone(spark, small_tables, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["widen", f"--input={small_tables}/applications.parquet", f"--output={tmp_path}"])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_stream_command_returns_once_it_has_caught_up(spark, small_tables, tmp_path):
     paths = [f"--output={tmp_path}/table", f"--checkpoint={tmp_path}/checkpoint"]
     main(["stream-confusion", f"--input={small_tables}/model_scores*", *paths])
@@ -53,7 +61,7 @@ def written(spark, small_tables, tmp_path):
     """Run a command on one of the tables, and read what it wrote."""
 
     def run(command, table, *options):
-        output = tmp_path / "output"
+        output = tmp_path / f"{command}-{table}"
         main([command, f"--input={small_tables}/{table}.parquet", f"--output={output}", *options])
         return pd.read_parquet(output).sort_values("transaction_id", ignore_index=True)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarescreen.functions.columns import finite
 from rarescreen.functions.draws import draw_below, draw_fraction
-from rarescreen.functions.special import chi2_upper_tail, digamma
+from rarescreen.functions.special import chi2_p_value, digamma
 from rarescreen.functions.vectors import category_position, one_hot
 from rarescreen.operators.reshape import complete_rows, unpack_vectors, usable_vectors
 from rarescreen.runtime import small_table
@@ -71,8 +71,13 @@ def test_digamma_follows_the_harmonic_numbers(spark):
         (124.342113, 100, 0.05),
         (0.0, 4, 1.0),
         (9.0, 0, 1.0),
+        (1300.0, 1, math.erfc(math.sqrt(650))),
         (1400.0, 1, 0.0),
+        (math.inf, 3, 0.0),
+        (None, 1, None),
     ],
 )
-def test_chi2_tail_matches_the_printed_tables(statistic, degrees, tail):
-    assert chi2_upper_tail(statistic, degrees) == pytest.approx(tail, rel=1e-5, abs=0)
+def test_chi2_tail_matches_the_printed_tables(spark, statistic, degrees, tail):
+    tests = small_table(spark, [(statistic, degrees)], "chi2 double, degrees int")
+    (found,) = tests.select(chi2_p_value(F.col("chi2"), F.col("degrees"))).first()
+    assert found == (None if tail is None else pytest.approx(tail, rel=1e-5, abs=0))
