@@ -120,7 +120,7 @@ def _chunks(chunker: Chunker, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch(
             {
                 "doc": np.repeat(np.array(docs, np.int64), counts),
-                "version": np.repeat(np.array(versions, np.int32), counts),
+                "version": np.repeat(np.array(versions, np.int64), counts),
                 "span": np.concatenate(spans),
                 "digest_high": halves[0::2],
                 "digest_low": halves[1::2],

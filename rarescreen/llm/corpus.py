@@ -29,7 +29,7 @@ def key_columns(id_col: str, text_col: str) -> list[Column]:
     """``doc``, the id with nulls last, and ``version``, which tells texts under one id apart."""
     return [
         F.coalesce(named(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"),
-        F.hash(text_or_empty(text_col)).alias("version"),
+        F.xxhash64(text_or_empty(text_col)).alias("version"),
     ]
 
 

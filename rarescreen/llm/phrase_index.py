@@ -41,7 +41,7 @@ QUERY_BLOCK_BYTES = 4 << 20
 _DIRECTORY = b""
 _INDEX = (
     "segment bigint, term binary, gaps binary,"
-    " documents array<struct<doc: bigint, version: int, n_words: bigint>>"
+    " documents array<struct<doc: bigint, version: bigint, n_words: bigint>>"
 )
 
 
@@ -122,7 +122,7 @@ def _segments(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         docs, versions, texts = zip(*lot)
         terms, words, counts = split_words(texts)
         listed = pa.StructArray.from_arrays(
-            [pa.array(docs, pa.int64()), pa.array(versions, pa.int32()), pa.array(counts)],
+            [pa.array(docs, pa.int64()), pa.array(versions, pa.int64()), pa.array(counts)],
             ["doc", "version", "n_words"],
         )
         directory = pa.ListArray.from_arrays([0, len(lot)], listed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rarescreen.llm.corpus import KEY, boxed, stored, text_or_empty
 
-SPAN_ROWS = "doc bigint, version int, span bigint"
+SPAN_ROWS = "doc bigint, version bigint, span bigint"
 
 
 def pack_spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from rarescreen.llm.arrays import SPREAD, changes, expand
 from rarescreen.llm.radix import DIGIT_BYTES, digit_offsets, digits_of
 
 _PLACE = np.dtype(
-    [("key", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("start", "<i4"), ("repeated", "?")]
+    [("key", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i4"), ("repeated", "?")]
 )
 _MINIMIZER_BYTES = 24
 

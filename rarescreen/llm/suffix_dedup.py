@@ -118,8 +118,12 @@ def _plan_buckets(texts: DataFrame, sort: SuffixSort) -> tuple[int, np.ndarray]:
 
 
 def _pieces(batches: Batches, window: int) -> Iterator[Piece]:
-    """Long texts in overlapping pieces, so that the work on them fits a processor's cache."""
+    """A task's distinct rows in overlapping pieces, the work on which fits a processor's cache."""
+    seen = set()
     for doc, version, text in rows_of(batches):
+        if (doc, version) in seen:
+            continue
+        seen.add((doc, version))
         for offset in range(0, len(text) - window + 1, _PIECE_BYTES):
             yield doc, version, offset, text[offset : offset + _PIECE_BYTES + window - 1]
 
