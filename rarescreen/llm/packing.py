@@ -26,8 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rarescreen.functions.columns import named
 from rarescreen.llm.corpus import broadcast_with_code, in_lots, rows_of, text_or_empty
 from rarescreen.llm.tokens import TextEncoder
+from rarescreen.runtime import task_slots
 
 POOL_BYTES = 8 << 20
+_POOLS_PER_TASK = 16
 # Every example counts for this much more, which bounds the number of short ones in a pool.
 _EXAMPLE_BYTES = 1024
 _NUMBERS = ["id", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset"]
@@ -95,10 +97,11 @@ def pack_examples(
                 next_id = int(pieces["sequence_id"].to_numpy().max()) + 1
                 yield pieces
 
-    pool = F.pmod(F.xxhash64("id", "prompt", "text"), F.lit(pools)).alias("pool")
+    pool = F.pmod(F.xxhash64("id", "prompt", "text"), F.lit(pools)).cast("int").alias("pool")
+    tasks = min(pools, max(pools // _POOLS_PER_TASK, 8 * task_slots(examples.sparkSession)))
     return (
         rows.select(pool, "id", F.col("prompt").cast("binary"), F.col("text").cast("binary"))
-        .repartition("pool")
+        .repartitionById(tasks, "pool")
         .sortWithinPartitions("pool", "id", "prompt", "text")
         .mapInArrow(pack_pools, from_arrow_schema(_PIECES))
         .withColumnRenamed("id", id_col)

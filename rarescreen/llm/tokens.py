@@ -32,7 +32,7 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         parsed = json.loads(self._definition)
-        self._added = [token["content"] for token in parsed["added_tokens"]]
+        self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self._ranks = _merge_ranks(parsed)
 
     def encode(self, text: str) -> np.ndarray:
@@ -50,8 +50,9 @@ class TextEncoder:
 
     @cached_property
     def _by_ranks(self) -> tiktoken.Encoding:
+        # Given no special tokens, tiktoken finds an empty one at every byte, which is slow.
         return tiktoken.Encoding(
-            "ranks", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+            "ranks", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._added
         )
 
 
