@@ -197,7 +197,8 @@ def fit_toxicity(
         yield pa.record_batch({"feature": features, "weight": weights[features]})
 
     model = (
-        examples.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        examples.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(learn, "feature int, weight float")
         .groupBy("feature")
