@@ -7,21 +7,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from rarescreen.functions.draws import draw_fraction
-from rarescreen.layout import FEATURES, SEED
+from rarescreen.layout import FEATURES
 from rarescreen.models.ensembles import to_columns
-from rarescreen.models.training_set import KEY, TrainingSet
+from rarescreen.models.training_set import TrainingSet
 from rarescreen.operators.reshape import union_all
 
 BINS = 32
 BLOCK_SCHEMA = "fit_no bigint, piece bigint, codes binary, rows binary"
 ROW = np.dtype([("margin", "f8"), ("weight", "f4"), ("key", "u4"), ("label", "u1")])
 
-# The sample that places the bin borders is bounded in rows and, for wide vectors, in values.
-_SAMPLE_ROWS = 20_000
-_SAMPLE_VALUES = 8_000_000
+# A summary of some rows lists, per slot, values and how many rows each stands for.
+_SUMMARY = "set_no int, piece bigint, values array<array<double>>, copies array<array<double>>"
+_SUMMARY_RANKS = 512
+_SUMMARIES_PER_MERGE = 64
 
 
 class Cuts(NamedTuple):
@@ -69,32 +70,67 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def quantile_cuts(trainings: Sequence[TrainingSet]) -> list[Cuts]:
-    """For each training set, borders that give its slots bins of about equal size."""
-    draw = draw_fraction(SEED, "cuts", KEY)
-    samples = union_all(
-        training.rows.where(
-            draw < min(_SAMPLE_ROWS, _SAMPLE_VALUES / training.width) / training.size
-        ).select(F.lit(set_no).alias("set_no"), FEATURES)
-        for set_no, training in enumerate(trainings)
-    )
-    found = samples.groupBy("set_no").applyInArrow(
-        lambda sample: _sample_cuts(sample), "set_no int, cuts array<array<double>>"
-    )
-    return [
-        Cuts(np.array([len(slot) for slot in cuts]), np.concatenate(cuts))
-        for _, cuts in sorted(found.collect())
+    """For each training set, borders that give its slots bins of about equal size.
+
+    Every row is counted. Tasks summarise their rows and the summaries are merged in a fixed order.
+    They are exact for a slot with few values, so even the rarest flag gets its border.
+    """
+    piece = "bigint(spark_partition_id()) as piece"
+    sets = (t.rows.selectExpr(f"{no} as set_no", piece, FEATURES) for no, t in enumerate(trainings))
+    rows = union_all(own.mapInArrow(_summarise, _SUMMARY) for own in sets)
+    pieces = max(training.partitions for training in trainings)
+    while pieces > 1:
+        pieces = -(-pieces // _SUMMARIES_PER_MERGE)
+        rows = rows.withColumn("piece", F.col("piece") % pieces)
+        rows = rows.groupBy("set_no", "piece").applyInArrow(lambda some: _merged(some), _SUMMARY)
+    cuts = [
+        [_slot_cuts(*map(np.array, slot)) for slot in zip(summary["values"], summary["copies"])]
+        for summary in rows.toArrow().sort_by("set_no").to_pylist()
     ]
+    return [Cuts(np.array([len(slot) for slot in own]), np.concatenate(own)) for own in cuts]
 
 
-def _sample_cuts(sample: pa.Table) -> pa.Table:
-    cuts = [_slot_cuts(column) for column in to_columns(sample[FEATURES], len(sample[FEATURES][0]))]
-    listed = pa.array([cuts], pa.list_(pa.list_(pa.float64())))
-    return pa.table({"set_no": sample["set_no"][:1], "cuts": listed})
-
-
-def _slot_cuts(values: np.ndarray) -> np.ndarray:
+def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summaries = []
+    for batch in batches:
+        columns = to_columns(batch[FEATURES], len(batch[FEATURES][0]))
+        counted = (np.unique(column[np.isfinite(column)], return_counts=True) for column in columns)
+        summaries.append(_summary(batch, counted))
+    if summaries:
+        yield from _merged(pa.concat_tables(summaries)).to_batches()
+
+
+def _merged(summaries: pa.Table) -> pa.Table:
+    def counted(slot: int) -> tuple[np.ndarray, np.ndarray]:
+        values, copies = (
+            pc.list_flatten(pc.list_element(summaries[name], slot)).to_numpy()
+            for name in ("values", "copies")
+        )
+        distinct, which = np.unique(values, return_inverse=True)
+        return distinct, np.bincount(which, copies)
+
+    return _summary(summaries, map(counted, range(len(summaries["values"][0]))))
+
+
+def _summary(
+    source: pa.Table | pa.RecordBatch, slots: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.Table:
+    """Of many values, those at evenly spaced ranks and their successors stand for the others."""
+    values, copies = [], []
+    for distinct, counts in slots:
+        so_far, kept = counts.cumsum(dtype=float), slice(None)
+        if len(distinct) > 2 * _SUMMARY_RANKS:
+            spaced = so_far.searchsorted(np.linspace(0, so_far[-1], _SUMMARY_RANKS))
+            kept = np.union1d(spaced, (spaced + 1).clip(max=len(distinct) - 1))
+        values.append(distinct[kept])
+        copies.append(np.diff(so_far[kept], prepend=0))
+    lists = (pa.array([part], pa.list_(pa.list_(pa.float64()))) for part in (values, copies))
+    names = ["set_no", "piece", "values", "copies"]
+    return pa.table([source["set_no"][:1], source["piece"][:1], *lists], names)
+
+
+def _slot_cuts(distinct: np.ndarray, copies: np.ndarray) -> np.ndarray:
     """Borders midway between neighbouring values: all of them if they are few."""
-    distinct, copies = np.unique(values[np.isfinite(values)], return_counts=True)
     below = np.arange(len(distinct) - 1)
     if len(distinct) > BINS:
         quantiles = copies.cumsum().searchsorted(np.arange(1, BINS) * copies.sum() / BINS)

@@ -2,9 +2,7 @@
 
 Spark ML's booster cannot continue a saved model, has no AdaBoost, knows no child weights or Newton
 steps, and needs a job per level of every tree of every model. Here one job serves a level of all
-models at once. A model's trees also overlap, the next being begun while the last still grows, so
-100 trees of depth 10 take 109 passes instead of 1,000. A tree's upper splits are then chosen before
-the few trees just ahead of it are finished; its last splits and its leaf values see all of them.
+models at once. Each model's trees grow strictly one after the other, on the errors of all before.
 """
 
 from __future__ import annotations
@@ -24,13 +22,13 @@ from rarescreen.layout import FEATURES
 from rarescreen.models.binning import BLOCK_SCHEMA, ROW, Block, Cuts, quantile_cuts, read_blocks
 from rarescreen.models.ensembles import EnsembleModel, Tree, add_leaf_values, to_columns
 from rarescreen.models.learners import Booster
-from rarescreen.models.split_search import NO_SPLIT, GrowingTree, Request, find_splits
+from rarescreen.models.split_search import NO_SPLIT, Request, best_splits, sum_leaves
 from rarescreen.models.training_set import KEY, WEIGHT, TrainingSet
 from rarescreen.operators.reshape import union_all
 from rarescreen.runtime import materialize, task_slots
 
 # Between checkpoints, each pass works the latest trees into the rows' margins anew.
-_PASSES_PER_CHECKPOINT = 20
+_PASSES_PER_CHECKPOINT = 40
 _MOST_VALUES_PER_TASK = 64_000_000
 
 
@@ -60,9 +58,9 @@ def boost(jobs: Sequence[BoostingJob]) -> list[EnsembleModel]:
             if passes % _PASSES_PER_CHECKPOINT == 0:
                 stale, blocks = blocks, materialize(_settle(blocks, active)).persist()
                 stale.unpersist()
-            splits = find_splits(blocks, {no: fit.next_request() for no, fit in active.items()})
+            sums = sum_leaves(blocks, {no: fit.request() for no, fit in active.items()})
             for no, fit in active.items():
-                fit.grow(splits[no])
+                fit.grow(sums[no])
     finally:
         blocks.unpersist()
     return [fit.model() for fit in fits]
@@ -80,43 +78,50 @@ class _Fit:
         self.inherited = earlier.trees if earlier else []
         self.is_done = self.learner.n_estimators == 0
         self._finished: list[Tree] = []
-        self._growing: list[GrowingTree] = []
-        self._settled = self._passes = 0
-
-    def next_request(self) -> Request:
-        """Start another tree if one is due, and ask for the splits of all that are growing."""
-        learner, started = self.learner, len(self._finished) + len(self._growing)
-        at_once = min(max(int(learner.overlap * learner.n_estimators), 1), learner.max_depth)
-        if started < learner.n_estimators and self._passes >= started * learner.max_depth / at_once:
-            self._growing.append(self._seedling(len(self.inherited) + started))
-        self._passes += 1
+        self._settled = 0
+        self._plant()
+
+    def request(self) -> Request:
+        """Ask for the sums that the next level of the growing tree needs."""
         return Request(
-            growing=self._growing,
+            tree=self._tree,
+            leaves=self._asked,
             unsettled=self._finished[self._settled :],
-            derivatives=learner.derivatives,
+            derivatives=self.learner.derivatives,
             cut_counts=self.cuts.counts,
-            size=self.training.size,
             pieces=self.pieces,
-            row_share=learner.row_share,
-            min_child_weight=learner.min_child_weight,
-            penalty=learner.penalty,
+            row_draw=self._row_draw,
+            row_share=self.learner.row_share,
         )
 
-    def grow(self, splits: np.ndarray) -> None:
-        """Deepen the growing trees by their lines of ``find_splits``, and finish the full one."""
-        waiting, self._growing = self._growing, []
-        for growing in waiting:
-            leaves = np.flatnonzero(growing.tree.is_leaf)
-            lines, splits = np.split(splits, [len(leaves)])
-            divides = lines[:, 0] != NO_SPLIT
-            cut_nos = lines[divides, 0].astype(int)
-            slots = self.cuts.slots[cut_nos]
-            tree = growing.tree.split(leaves[divides], slots, cut_nos - self.cuts.starts[slots])
-            if tree.depth < self.learner.max_depth:
-                self._growing.append(growing._replace(tree=tree))
-            else:
-                sums = np.vstack([lines[~divides, 1:3], lines[divides, 1:].reshape(-1, 2)])
-                self._finish(tree, *sums.T)
+    def grow(self, sums: np.ndarray) -> None:
+        """Deepen the tree by the sums that were asked for; finish it if no leaf can split again.
+
+        Of two new leaves only the lighter is asked for, as the other is their parent less that one.
+        """
+        learner, leaves = self.learner, self._asked
+        if self._tree.depth:
+            # A left child has an odd number, and its sibling the next.
+            leaves = np.append(leaves, np.where(leaves % 2, leaves + 1, leaves - 1))
+            sums = np.vstack([sums, self._parent_sums - sums])
+        else:
+            self._node_sums = sums[:, 0]
+        cut_nos, sides = best_splits(
+            sums, self.cuts.counts, self._allowed, learner.min_child_weight, learner.penalty
+        )
+        divides = cut_nos != NO_SPLIT
+        leaves, sums, cut_nos, sides = (part[divides] for part in (leaves, sums, cut_nos, sides))
+        lighter = len(self._node_sums) + 2 * np.arange(len(sides)) + sides.imag.argmin(axis=1)
+        slots = self.cuts.slots[cut_nos]
+        if len(leaves):
+            self._tree = self._tree.split(leaves, slots, cut_nos - self.cuts.starts[slots])
+            self._node_sums = np.append(self._node_sums, sides)
+
+        # A split needs twice the least child weight; the factor leaves room for rounding.
+        may_split = sides.imag.max(axis=1) > 1.99 * learner.min_child_weight
+        self._asked, self._parent_sums = lighter[may_split], sums[may_split]
+        if self._tree.depth == learner.max_depth or not may_split.any():
+            self._finish()
 
     def settle(self) -> list[Tree]:
         """The trees that have been finished since the last call."""
@@ -128,16 +133,22 @@ class _Fit:
         settings = asdict(self.learner)
         return self.learner.model_class.from_trees(trees, self.base, self.training.width, settings)
 
-    def _seedling(self, tree_no: int) -> GrowingTree:
-        random, width = np.random.default_rng([self.learner.seed, tree_no]), self.training.width
-        allowed = random.permutation(width) < max(math.floor(self.learner.column_share * width), 1)
-        return GrowingTree(Tree.root(), allowed, random.integers(2**32, dtype=np.uint32) | 1)
-
-    def _finish(self, tree: Tree, slopes: np.ndarray, curvatures: np.ndarray) -> None:
-        tree.value[tree.is_leaf] = self.learner.leaf_values(slopes, curvatures)
+    def _plant(self) -> None:
+        tree_no, width = len(self.inherited) + len(self._finished), self.training.width
+        random = np.random.default_rng([self.learner.seed, tree_no])
+        columns = max(math.floor(self.learner.column_share * width), 1)
+        self._allowed = random.permutation(width) < columns
+        self._row_draw = random.integers(2**32, dtype=np.uint32) | 1
+        self._tree, self._asked = Tree.root(), np.zeros(1, int)
+        self._node_sums = self._parent_sums = None
+
+    def _finish(self) -> None:
+        tree, sums = self._tree, self._node_sums[self._tree.is_leaf]
+        tree.value[tree.is_leaf] = self.learner.leaf_values(sums.real, sums.imag)
         self._finished.append(tree)
         is_full = len(self._finished) == self.learner.n_estimators
-        self.is_done = is_full or self.learner.ends_early(slopes, curvatures)
+        self.is_done = is_full or self.learner.ends_early(sums.real, sums.imag)
+        self._plant()
 
     def _with_real_cuts(self, tree: Tree) -> Tree:
         inner, cut = ~tree.is_leaf, tree.cut.copy()

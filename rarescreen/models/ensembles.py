@@ -37,10 +37,6 @@ class Tree(NamedTuple):
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
-    @property
-    def leaf_count(self) -> int:
-        return (len(self.left) + 1) // 2
-
     def route(self, columns: np.ndarray) -> np.ndarray:
         """The leaf of every row of a matrix of slots by rows."""
         size = columns.shape[1]

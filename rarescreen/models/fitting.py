@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
-from dataclasses import replace
+from dataclasses import fields, replace
 from typing import TypeVar
 
 from pyspark.ml import Model
@@ -29,7 +29,8 @@ def continue_boosting(
     model: BoostedTreesModel, training: TrainingSet, n_estimators: int
 ) -> BoostedTreesModel:
     """A model with the given one's trees, unchanged, and so many more grown with its settings."""
-    learner = replace(BoostedTrees(**model.state["settings"]), n_estimators=n_estimators)
+    settings = {field.name: model.state["settings"][field.name] for field in fields(BoostedTrees)}
+    learner = replace(BoostedTrees(**settings), n_estimators=n_estimators)
     return boost([BoostingJob(learner, training, model)])[0]
 
 

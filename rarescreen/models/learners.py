@@ -23,9 +23,6 @@ class BoostedTrees:
 
     ``min_child_weight`` is the least curvature, summed over its rows, that a leaf may have, and
     ``penalty`` shrinks leaf values towards zero. Rows and columns are drawn per tree.
-
-    ``overlap`` is the largest share of the trees that may be growing at the same time, which saves
-    passes over the rows. With 0, every tree is finished before the next is begun.
     """
 
     n_estimators: int = 100
@@ -35,7 +32,6 @@ class BoostedTrees:
     row_share: float = 1.0
     column_share: float = 1.0
     penalty: float = 1.0
-    overlap: float = 0.1
     seed: int = SEED
 
     model_class = BoostedTreesModel
@@ -75,7 +71,7 @@ class AdaBoost:
 
     model_class = AdaBoostModel
     max_depth = 1
-    min_child_weight = penalty = overlap = 0.0
+    min_child_weight = penalty = 0.0
     row_share = column_share = 1.0
     seed = SEED
 
@@ -104,6 +100,7 @@ class Forest:
     Spark's classification trees merge sibling leaves that predict the same class. With a rare class
     that is nearly all of them, and the ranking is lost. The variance of a 0/1 label is half its
     Gini impurity, so for 'gini' regression trees make the same splits and keep every leaf.
+    ``classify`` takes classification trees for either criterion, as a fair comparison needs.
     """
 
     n_estimators: int = 100
@@ -112,6 +109,7 @@ class Forest:
     max_features: str = "sqrt"
     min_leaf_rows: int = 1
     bootstrap: bool = True
+    classify: bool = False
     seed: int = SEED
 
     def estimator(self) -> Estimator:
@@ -126,7 +124,7 @@ class Forest:
             # Spares every level a walk of each row through each tree.
             "cacheNodeIds": self.n_estimators > 1,
         }
-        if self.criterion == "gini":
+        if self.criterion == "gini" and not self.classify:
             return RandomForestRegressor(**settings)
         return RandomForestClassifier(impurity=self.criterion, **settings)
 

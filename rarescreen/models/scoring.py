@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarescreen.errors import WrongModelKind
-from rarescreen.layout import FEATURES, SCORE
-from rarescreen.models.ensembles import EnsembleModel
+from rarescreen.errors import MismatchedEncoders, WrongModelKind
+from rarescreen.layout import ENCODER_DIGEST, FEATURES, SCORE
+from rarescreen.models.ensembles import BoostedTreesModel, EnsembleModel
 from rarescreen.operators.confusion import default_verdict
 from rarescreen.operators.encoding import FeatureEncoderModel
 from rarescreen.sources.model_store import PlainModel, load_model
@@ -57,8 +57,17 @@ def with_threshold(model: PipelineModel, threshold: float | None) -> PipelineMod
     return PipelineModel([*model.stages[:-1], Verdict(threshold=threshold)])
 
 
-def load_screening_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load what ``screening_model`` built."""
+def load_screening_model(
+    spark: SparkSession, path: str, encoder_path: str | None = None
+) -> PipelineModel:
+    """Load what ``screening_model`` built, or build it from boosted trees and their encoders."""
+    if encoder_path:
+        trees = load_model(spark, path, BoostedTreesModel)
+        encoder = load_model(spark, encoder_path, FeatureEncoderModel)
+        is_foreign = trees.state.get(ENCODER_DIGEST) not in (None, encoder.digest)
+        if is_foreign or trees.state["width"] != encoder.width:
+            raise MismatchedEncoders(f"{path} was not trained on vectors of {encoder_path}")
+        return screening_model(encoder, trees)
     model = load_model(spark, path, PipelineModel)
     if not model.stages or not isinstance(model.stages[-1], Verdict):
         raise WrongModelKind(f"{path} holds a PipelineModel that gives no fraud verdict")

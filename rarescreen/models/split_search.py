@@ -1,14 +1,12 @@
-"""One pass of boosting: the best split of every leaf of every growing tree, over all rows.
+"""One pass of boosting: the sums over all rows from which a level of every tree is split.
 
-Each task sums the loss's derivatives per leaf and bin border. The sums are added up across tasks,
-and whoever completes a leaf's sums reduces them to its best split. Their size depends on the trees
-and the number of tasks, never on the rows, so no class or category can skew the work.
+Each task sums the loss's derivatives per leaf and bin, and Spark adds up the sums. Their
+size depends on the trees, never on the rows, so no class or category can skew the work. A sum is a
+complex number: the slope, and the curvature as its imaginary part.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -21,211 +19,121 @@ from rarescreen.models.binning import Block, read_blocks
 from rarescreen.models.ensembles import Tree, add_leaf_values
 from rarescreen.runtime import task_slots
 
-# Up to this many bytes of sums are collected as they are. More are added up by shuffles, each of
-# which merges at most FAN_IN pieces of a fit.
-COLLECTED_BYTES = 8 << 20
+# Up to this many bytes of sums are collected as they are. More are first added up by shuffles, each
+# of which merges at most FAN_IN pieces of a fit.
+COLLECTED_BYTES = 32 << 20
 FAN_IN = 128
 
 NO_SPLIT = -1
-_LEAVES_PER_RECORD = 32
-_MOST_COMBINATIONS = 64
-_RECORD_SCHEMA = (
-    "fit_no bigint, first_leaf bigint, piece bigint, size bigint, is_final boolean, content binary"
-)
+_SUMS_SCHEMA = "fit_no bigint, piece bigint, sums binary"
 # Relative differences below this come from the order of summation and must not decide anything.
 _NOISE = 1e-9
 
 
-class GrowingTree(NamedTuple):
-    """A tree over bin numbers, the slots that it may use and the odd number that draws its rows."""
-
-    tree: Tree
-    allowed_slots: np.ndarray
-    row_draw: np.uint32
-
-
 class Request(NamedTuple):
-    """What one fit asks of a pass.
+    """What one fit asks of a pass: the sums of some ``leaves`` of its growing ``tree``.
 
     ``derivatives`` takes labels and margins to the downhill slope and the curvature of the loss.
-    ``unsettled`` are the finished trees that the blocks' margins do not include yet.
+    ``unsettled`` are the finished trees that the blocks' margins do not include yet. The odd number
+    ``row_draw`` picks the tree's ``row_share`` of the rows.
     """
 
-    growing: list[GrowingTree]
+    tree: Tree
+    leaves: np.ndarray
     unsettled: list[Tree]
     derivatives: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     cut_counts: np.ndarray
-    size: int
     pieces: int
+    row_draw: np.uint32
     row_share: float
-    min_child_weight: float
-    penalty: float
 
     @property
-    def leaf_counts(self) -> list[int]:
-        return [growing.tree.leaf_count for growing in self.growing]
-
-
-class _Record(NamedTuple):
-    """The sums of some leaves over ``size`` rows or, if it ``is_final``, their best splits."""
+    def cells(self) -> int:
+        """The sums of a leaf: over all its rows, then over those in the bin above each cut."""
+        return 1 + int(self.cut_counts.sum())
 
-    fit_no: int
-    first_leaf: int
-    piece: int
-    size: int
-    is_final: bool
-    content: np.ndarray
 
-
-def find_splits(blocks: DataFrame, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:
-    """Per fit, a line for each leaf of its growing trees, in order.
-
-    A line holds the number of the best cut, or ``NO_SPLIT``, then the summed slope and curvature of
-    the rows that stay left, and of those that go right.
-    """
+def sum_leaves(blocks: DataFrame, requests: Mapping[int, Request]) -> dict[int, np.ndarray]:
+    """Per fit, a line of ``Request.cells`` sums for each leaf that it asks for."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = (block for block in read_blocks(batches) if block.fit_no in requests)
-        records = (r for block in wanted for r in _measure(block, requests[block.fit_no]))
-        return map(_to_arrow, _merge(records, requests))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_to_arrow, _merge(_from_arrow(batches), requests))
-
-    records = blocks.mapInArrow(measure, _RECORD_SCHEMA)
-    if sum(map(_unmerged_bytes, requests.values())) > COLLECTED_BYTES:
+        totals = {}
+        for block in read_blocks(batches):
+            if request := requests.get(block.fit_no):
+                key = block.fit_no, block.piece
+                if key not in totals:
+                    totals[key] = np.zeros(len(request.leaves) * request.cells, complex)
+                _add_block(totals[key], block, request)
+        return _to_arrow(totals)
+
+    records = blocks.mapInArrow(measure, _SUMS_SCHEMA)
+    if sum(16 * len(r.leaves) * r.cells * r.pieces for r in requests.values()) > COLLECTED_BYTES:
         pieces = max(request.pieces for request in requests.values())
         while pieces > 1:
             pieces = -(-pieces // FAN_IN)
             records = (
                 records.withColumn("piece", F.expr(f"piece div {FAN_IN}"))
-                .repartition(task_slots(blocks.sparkSession), "fit_no", "first_leaf", "piece")
-                .mapInArrow(merge, _RECORD_SCHEMA)
+                .repartition(task_slots(blocks.sparkSession), "fit_no", "piece")
+                .mapInArrow(lambda batches: _to_arrow(_added_up(batches)), _SUMS_SCHEMA)
             )
 
-    splits = defaultdict(list)
-    for record in sorted(_merge(_from_arrow(records.toArrow().to_batches()), requests)):
-        splits[record.fit_no].append(record.content)
-    return {fit_no: np.concatenate(parts).reshape(-1, 5) for fit_no, parts in splits.items()}
-
-
-def _unmerged_bytes(request: Request) -> int:
-    """The size of the sums that a fit's tasks cannot reduce to splits on their own."""
-    per_piece = sum(request.leaf_counts) * (int(request.cut_counts.sum()) + 1) * 16
-    return per_piece * request.pieces if request.pieces > 1 else 0
-
-
-def _measure(block: Block, request: Request) -> Iterator[_Record]:
-    rows = block.rows
-    margins = add_leaf_values(rows["margin"], request.unsettled, block.codes)
-    derivatives = np.array(request.derivatives(rows["label"], margins)) * rows["weight"]
-
-    groups, shapes, borders = [], [], [0]
-    for bundle in _bundles(request.growing):
-        # Every tree has a spare last leaf for the rows that it has not drawn.
-        shapes.append([growing.tree.leaf_count + 1 for growing in bundle])
-        combined = 0
-        for (tree, _, row_draw), size in zip(bundle, shapes[-1]):
-            leaves = (tree.is_leaf.cumsum() - 1)[tree.route(block.codes)]
-            is_drawn = rows["key"] * row_draw < request.row_share * 2**32
-            combined = combined * size + np.where(is_drawn, leaves, size - 1)
-        groups.append(borders[-1] + combined)
-        borders.append(borders[-1] + math.prod(shapes[-1]))
-    sums = _bin_sums(block.codes, request.cut_counts, derivatives, np.array(groups), borders[-1])
-
-    per_tree = []
-    for part, shape in zip(np.split(sums, borders[1:-1], axis=1), shapes):
-        part, axes = part.reshape(2, *shape, -1), range(1, len(shape) + 1)
-        per_tree += [part.sum(axis=tuple(set(axes) - {axis}))[:, :-1] for axis in axes]
-    sums = np.concatenate(per_tree, axis=1)
-    for first in range(0, sums.shape[1], _LEAVES_PER_RECORD):
-        content = sums[:, first : first + _LEAVES_PER_RECORD].ravel()
-        yield _Record(block.fit_no, first, block.piece, len(rows), False, content)
-
-
-def _bundles(trees: Iterable[GrowingTree]) -> Iterator[list[GrowingTree]]:
-    """Runs of trees so small that one sum per combination of their leaves serves them all."""
-    bundle, combinations = [], 1
-    for growing in trees:
-        if bundle and combinations * (growing.tree.leaf_count + 1) > _MOST_COMBINATIONS:
-            yield bundle
-            bundle, combinations = [], 1
-        bundle.append(growing)
-        combinations *= growing.tree.leaf_count + 1
-    yield bundle
-
-
-def _bin_sums(
-    codes: np.ndarray, cut_counts: np.ndarray, amounts: np.ndarray, groups: np.ndarray, size: int
-) -> np.ndarray:
-    """Per amount and group: the sum over all rows, then over those in the bin above each cut.
-
-    Each line of ``groups`` puts every row into one of the ``size`` groups.
+    sums = dict.fromkeys(requests, 0)
+    for (fit_no, _), part in sorted(_added_up(records.toArrow().to_batches()).items()):
+        sums[fit_no] += part.reshape(-1, requests[fit_no].cells)
+    return sums
+
+
+def best_splits(
+    sums: np.ndarray,
+    cut_counts: np.ndarray,
+    allowed_slots: np.ndarray,
+    min_child_weight: float,
+    penalty: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per line of sums: the number of the best cut or ``NO_SPLIT``, and the sums of both sides.
+
+    The best cut has the greatest second-order gain (Chen and Guestrin 2016); ties go to the first.
     """
-    tiled = np.tile(amounts, len(groups))
-    sums = [np.array([np.bincount(groups.ravel(), amount, size) for amount in tiled])]
-    for column, cuts in zip(codes, cut_counts.tolist()):
-        if 3 * np.count_nonzero(column) > len(column):
-            cells, weights = groups + column * np.intp(size), tiled
-        else:
-            # The lowest bin needs no sum, and for an indicator it holds nearly all rows.
-            rows = (column > 0).nonzero()[0]
-            cells = groups.take(rows, axis=1) + column.take(rows) * np.intp(size)
-            weights = np.hstack([amounts.take(rows, axis=1)] * len(groups))
-        sums.append([np.bincount(cells.ravel(), w, (cuts + 1) * size)[size:] for w in weights])
-    return np.hstack(sums).reshape(len(amounts), -1, size).transpose(0, 2, 1).copy()
-
-
-def _merge(records: Iterable[_Record], requests: Mapping[int, Request]) -> Iterator[_Record]:
-    """Add up the sums of the same leaves, and turn those that become complete into splits."""
-    pending: dict[tuple[int, int], _Record] = {}
-    for record in records:
-        request = requests[record.fit_no]
-        if record.is_final:
-            yield record
-            continue
-        key = record.fit_no, record.first_leaf
-        if earlier := pending.pop(key, None):
-            piece, size = min(earlier.piece, record.piece), earlier.size + record.size
-            record = _Record(*key, piece, size, False, earlier.content + record.content)
-        if record.size == request.size:
-            yield record._replace(is_final=True, content=_best_splits(record, request).ravel())
-        else:
-            pending[key] = record
-    yield from pending.values()
-
-
-def _best_splits(record: _Record, request: Request) -> np.ndarray:
-    """The cut of greatest second-order gain (Chen and Guestrin 2016); ties go to the first."""
-    sums = record.content.reshape(2, -1, 1 + request.cut_counts.sum())
-    total, running = sums[..., :1], sums.cumsum(axis=2)
-    slot_ends = running[..., request.cut_counts.cumsum()].repeat(request.cut_counts, axis=2)
+    total, running = sums[:, :1], sums.cumsum(axis=1)
+    slot_ends = running[:, cut_counts.cumsum()].repeat(cut_counts, axis=1)
     # The first candidate sends nothing to the right, which leaves the leaf whole.
-    right = np.concatenate([0 * total, slot_ends - running[..., :-1]], axis=2)
-    left = total - right
-    leaves = np.arange(right.shape[1])
-
-    tree_nos = np.arange(len(request.growing)).repeat(request.leaf_counts)
-    slots = np.array([growing.allowed_slots for growing in request.growing])
-    allowed = slots[tree_nos[record.first_leaf + leaves]].repeat(request.cut_counts, axis=1)
-    lightest = np.maximum(request.min_child_weight * (1 - _NOISE), total[1] * _NOISE)
-    allowed &= np.minimum(left[1], right[1])[:, 1:] > lightest
-
-    worth = sum(
-        np.square(slope) / np.maximum(curvature + request.penalty, 1e-100)
-        for slope, curvature in (left, right)
-    )
+    right = np.hstack([0 * total, slot_ends - running[:, :-1]])
+    sides = np.array([total - right, right])
+
+    lightest = np.maximum(min_child_weight * (1 - _NOISE), total.imag * _NOISE)
+    allowed = allowed_slots.repeat(cut_counts) & (sides.imag.min(axis=0)[:, 1:] > lightest)
+    worth = (np.square(sides.real) / np.maximum(sides.imag + penalty, 1e-100)).sum(axis=0)
     worth[:, 1:] *= allowed
     best = (worth >= worth.max(axis=1, keepdims=True) * (1 - _NOISE)).argmax(axis=1)
-    return np.column_stack([best + NO_SPLIT, *left[:, leaves, best], *right[:, leaves, best]])
+    return best + NO_SPLIT, sides[:, np.arange(len(sums)), best].T
+
+
+def _add_block(sums: np.ndarray, block: Block, request: Request) -> None:
+    line_of = np.full(len(request.tree.left), -1)
+    line_of[request.leaves] = np.arange(len(request.leaves))
+    lines = line_of[request.tree.route(block.codes)]
+    is_drawn = block.rows["key"] * request.row_draw < request.row_share * 2**32
+    wanted = np.flatnonzero(is_drawn & (lines >= 0))
+
+    rows, codes = block.rows.take(wanted), block.codes.take(wanted, axis=1)
+    margins = add_leaf_values(rows["margin"], request.unsettled, codes)
+    slopes, curvatures = request.derivatives(rows["label"], margins)
+    amounts, firsts = (slopes + 1j * curvatures) * rows["weight"], lines[wanted] * request.cells
+    np.add.at(sums, firsts, amounts)
+    for column, start in zip(codes, request.cut_counts.cumsum() - request.cut_counts):
+        # The lowest bin needs no sum, and for an indicator it holds nearly all rows.
+        above = (column > 0).nonzero()[0]
+        np.add.at(sums[start:], firsts.take(above) + column.take(above), amounts.take(above))
 
 
-def _to_arrow(record: _Record) -> pa.RecordBatch:
-    fields = (*record[:-1], record.content.tobytes())
-    return pa.record_batch([[field] for field in fields], list(record._fields))
+def _to_arrow(totals: Mapping[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for (fit_no, piece), sums in totals.items():
+        yield pa.record_batch({"fit_no": [fit_no], "piece": [piece], "sums": [sums.tobytes()]})
 
 
-def _from_arrow(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
+def _added_up(batches: Iterable[pa.RecordBatch]) -> dict[tuple[int, int], np.ndarray]:
+    totals = {}
     for batch in batches:
-        for *fields, content in zip(*batch.to_pydict().values()):
-            yield _Record(*fields, np.frombuffer(content))
+        for fit_no, piece, sums in zip(*batch.to_pydict().values()):
+            totals[fit_no, piece] = totals.get((fit_no, piece), 0) + np.frombuffer(sums, complex)
+    return totals

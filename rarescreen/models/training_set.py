@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rarescreen.functions.columns import quoted
 from rarescreen.layout import FEATURES, LABEL
-from rarescreen.runtime import materialize, task_slots
+from rarescreen.runtime import materialize
 
 KEY = "key"
 WEIGHT = "weight"
@@ -39,32 +39,30 @@ class TrainingSet:
         fraud_weight: float = 1.0,
         label: str = LABEL,
         width: int | None = None,
-        alongside: int = 1,
     ) -> TrainingSet:
         """Lay out labelled vectors of one length; fraud rows weigh ``fraud_weight``, others 1.
 
         Rows are placed by their ``key``, a hash of their content. That evens out the tasks, and it
-        makes a model depend on the rows and the seed rather than on how the rows were stored. A
-        known ``width`` spares building the vectors just to measure them. ``alongside`` is the
-        number of sets that will share the cluster in training.
+        makes a model depend on the rows and the seed, not on the cluster or on how the rows were
+        stored. With a known ``width`` the rows are counted without building their vectors; without
+        it they are checkpointed first, so the vectors are built once either way.
         """
-        is_fraud = f"{quoted(label)} = 1"
-        summary = ("count(*)", f"count_if({is_fraud})", str(width or f"max(size({FEATURES}))"))
-        size, fraud, width = vectors.selectExpr(*summary).first()
-        if not size:
-            raise ValueError("there are no labelled rows to train on")
-        own_slots = task_slots(vectors.sparkSession) // alongside
-        tasks = max(
-            min(math.ceil(size / FEWEST_ROWS_PER_TASK), own_slots),
-            math.ceil(size * width / _MOST_VALUES_PER_TASK),
-        )
         hashable = (quoted(name) for name, kind in vectors.dtypes if "map<" not in kind)
         rows = vectors.selectExpr(
             f"xxhash64({', '.join(hashable)}) as {KEY}",
             f"double({quoted(label)}) as label",
-            f"if({is_fraud}, {float(fraud_weight)}D, 1D) as {WEIGHT}",
+            f"if({quoted(label)} = 1, {float(fraud_weight)}D, 1D) as {WEIGHT}",
             FEATURES,
         )
+        rows = rows if width else materialize(rows)
+        summary = ("count(*)", "count_if(label = 1)", str(width or f"max(size({FEATURES}))"))
+        size, fraud, width = rows.selectExpr(*summary).first()
+        if not size:
+            raise ValueError("there are no labelled rows to train on")
+        # Tasks grow in number and in size alike, until they are as large as they may be.
+        small_tasks = size / FEWEST_ROWS_PER_TASK
+        spread = min(small_tasks, 3 * math.sqrt(small_tasks))
+        tasks = math.ceil(max(spread, size * width / _MOST_VALUES_PER_TASK))
         # Similar rows take the same branches, which makes forests faster when they are adjacent.
         rows = rows.repartition(tasks, KEY).sortWithinPartitions("label", FEATURES, KEY)
         return cls(materialize(rows), {0: size - fraud, 1: fraud}, fraud_weight, width, tasks)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from rarescreen.models import boosting, split_search, training_set
+from rarescreen.models.binning import quantile_cuts
 from rarescreen.models.boosting import BoostingJob, boost
 from rarescreen.models.fitting import continue_boosting, fit
 from rarescreen.models.learners import AdaBoost, BoostedTrees
@@ -80,7 +81,7 @@ def brute_force_adaboost(points, labels, stumps):
 
 def test_boosted_trees_equal_an_exhaustive_greedy_search(given):
     points, labels, rows = given
-    learner = BoostedTrees(8, 3, learning_rate=0.3, min_child_weight=2, overlap=0)
+    learner = BoostedTrees(30, 3, learning_rate=0.3, min_child_weight=2)
     model = fit(learner, TrainingSet.of(rows, fraud_weight=2.5))
     expected = brute_force_boosting(points, labels, 1 + 1.5 * labels, learner)
     np.testing.assert_allclose(scores_of(model, rows), expected, rtol=1e-9)
@@ -93,22 +94,28 @@ def test_adaboost_equals_reweighting_the_rows(given):
     np.testing.assert_allclose(scores_of(model, rows), expected, atol=1e-9)
 
 
-def test_overlapping_trees_need_a_pass_each_and_rank_as_well(spark, monkeypatch):
-    training = TrainingSet.of(vector_frame(spark, *planted(3000)))
-    points, labels = planted(3000, seed=1)
+def test_deep_trees_end_when_no_leaf_can_split_and_stay_exact(given, monkeypatch):
+    points, labels, rows = given
     passes = []
 
     def counting(blocks, requests):
         passes.extend(requests)
-        return split_search.find_splits(blocks, requests)
+        return split_search.sum_leaves(blocks, requests)
+
+    monkeypatch.setattr(boosting, "sum_leaves", counting)
+    learner = BoostedTrees(3, 20, min_child_weight=3)
+    model = fit(learner, TrainingSet.of(rows))
+    expected = brute_force_boosting(points, labels, np.ones(len(labels)), learner)
+    np.testing.assert_allclose(scores_of(model, rows), expected, rtol=1e-9)
+    assert len(passes) < 3 * 12
+
 
-    monkeypatch.setattr(boosting, "find_splits", counting)
-    learners = [BoostedTrees(20, 3, 0.2, overlap=overlap) for overlap in (1, 0)]
-    models = boost([BoostingJob(learner, training) for learner in learners])
-    assert (passes.count(0), passes.count(1)) == (22, 60)
-    held_out = vector_frame(spark, points, labels)
-    overlapping, greedy = (roc_auc(labels, scores_of(model, held_out)) for model in models)
-    assert overlapping > greedy - 0.01
+def test_borders_come_from_all_rows_so_the_rarest_flags_get_one(spark):
+    flags = ", ".join(f"double(id % 25000 = {flag})" for flag in range(10))
+    rows = spark.range(1_000_000).selectExpr("0 as fraud_bool", f"array({flags}, id) as features")
+    (cuts,) = quantile_cuts([TrainingSet.of(rows, width=11)])
+    assert list(cuts.counts) == [1] * 10 + [31]
+    np.testing.assert_allclose(cuts.values[10:], np.arange(1, 32) * 1e6 / 32, atol=5000)
 
 
 def test_a_model_depends_neither_on_its_company_nor_on_tasks_or_caches(spark, given, monkeypatch):
@@ -118,9 +125,9 @@ def test_a_model_depends_neither_on_its_company_nor_on_tasks_or_caches(spark, gi
 
     def after_losing_the_cache(blocks, requests):
         spark.catalog.clearCache()
-        return split_search.find_splits(blocks, requests)
+        return split_search.sum_leaves(blocks, requests)
 
-    monkeypatch.setattr(boosting, "find_splits", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "sum_leaves", after_losing_the_cache)
     monkeypatch.setattr(training_set, "FEWEST_ROWS_PER_TASK", 10)
     monkeypatch.setattr(split_search, "COLLECTED_BYTES", 0)
     monkeypatch.setattr(split_search, "FAN_IN", 3)
@@ -145,7 +152,7 @@ def test_rows_and_columns_are_drawn_per_tree(given):
 def test_continuing_equals_training_in_one_go(spark, given):
     rows = given[2]
     training = TrainingSet.of(rows)
-    learners = [BoostedTrees(size, 2, row_share=0.8, overlap=0) for size in (2, 5)]
+    learners = [BoostedTrees(size, 2, row_share=0.8) for size in (2, 5)]
     first, whole = boost([BoostingJob(learner, training) for learner in learners])
     continued = continue_boosting(first, training, 3)
     assert continued.rounds == 5 and continued.state["trees"][:2] == first.state["trees"]
