@@ -56,6 +56,15 @@ class BoxTree:
             self.low[node] = np.minimum(self.low[child], self.low[child + 1])
             self.high[node] = np.maximum(self.high[child], self.high[child + 1])
 
+    def open_boxes(self) -> None:
+        """Give each node all the space that the cuts above it leave, which needs no points."""
+        self.low[0], self.high[0] = -np.inf, np.inf
+        for node in np.flatnonzero(self.left):
+            child, axis = self.left[node], self.axis[node]
+            self.low[child : child + 2] = self.low[node]
+            self.high[child : child + 2] = self.high[node]
+            self.high[child, axis] = self.low[child + 1, axis] = self.cut[node]
+
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point falls into."""
         nodes = np.zeros(len(points), np.int32)

@@ -9,7 +9,8 @@ With ``slack`` the search passes over boxes that could improve a distance by les
 factor, and the work per query hardly grows with the table.
 
 Skew is met on both sides: copies of one vector are thinned to those that can win a tie, an overfull
-cell is sharded, and the queries of a popular cell are spread over several tasks.
+cell is split into parts by a tree of its own, and the queries of a popular cell are spread over
+several tasks. Only the tree of cells, whose size is checked, is held by the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from rarescreen.functions.draws import draw_below, draw_fraction
 from rarescreen.functions.vectors import to_lists, to_matrix
 from rarescreen.layout import FEATURES, ID, SEED
 from rarescreen.operators.boxtree import BoxTree, NearestSearch
-from rarescreen.runtime import materialize, small_table, task_slots
+from rarescreen.operators.subcells import Subcells
+from rarescreen.runtime import broadcast_if_small, materialize, small_table, task_slots
 
 NEIGHBOURS = "neighbours"
 # The slack at which about 99 in 100 returned neighbours are still true ones.
@@ -38,7 +40,8 @@ APPROXIMATE = 0.5
 
 # Sizes in vector slots: what one task holds of each side, and the sample that places the cells.
 CELL_VALUES = 2_000_000
-_SAMPLE_VALUES = 32_000_000
+_SAMPLE_VALUES = 4_000_000
+_MOST_TREE_BYTES = 8 << 20
 _SAMPLE_ROWS_PER_CELL = 64
 _FEWEST_SAMPLE_ROWS_PER_CELL = 8
 _FEWEST_QUERIES_PER_TASK = 2_000
@@ -69,11 +72,12 @@ class NeighbourIndex:
         rows, width = base.agg(F.count("*"), F.max(F.size(FEATURES))).first()
         self._width = width or 1
         self._cell_rows = max((cell_values or CELL_VALUES) // self._width, 1)
-        self._tree = None
-        self._cell_sizes = {0: rows}
+        self._tree = self._subcells = None
+        self._overfull = {}
         self._base = base.withColumn("_cell", F.lit(0))
         if rows > self._cell_rows:
             self._cut_into_cells(base, rows)
+        self._base = self._in_parts(self._base)
 
     def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
         """``queries`` with ``neighbours``: structs of ``distance``, id and the carried columns.
@@ -97,7 +101,7 @@ class NeighbourIndex:
             .groupBy(self._id)
             .agg(F.flatten(F.collect_list(NEIGHBOURS)).alias("_elsewhere"))
         )
-        # A row in the first shard of an overfull home cell has been found twice.
+        # A row in the home part of a split cell has been found twice.
         nearest = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_elsewhere")), 1, 2 * self._k)
         merged = F.slice(F.array_distinct(nearest), 1, self._k)
         return (
@@ -115,14 +119,15 @@ class NeighbourIndex:
             .where(F.col("_copy") <= self._k + 1)
             .drop("_copy")
         )
-        share = min(_SAMPLE_ROWS_PER_CELL / self._cell_rows, _SAMPLE_VALUES / self._width / rows, 1)
+        share, per_cell = self._sample_of(rows)
         sample = contenders.where(draw_fraction(SEED, "cells", self._id) < share)
         sample = sample.select(self._id, FEATURES).toArrow().sort_by(self._id)
-        per_cell = max(round(share * self._cell_rows), _FEWEST_SAMPLE_ROWS_PER_CELL)
-        self._tree, _ = BoxTree.grow(to_matrix(sample[FEATURES], self._width), per_cell)
+        while self._tree is None or 2 * self._tree.low.nbytes > _MOST_TREE_BYTES:
+            self._tree, _ = BoxTree.grow(to_matrix(sample[FEATURES], self._width), per_cell)
+            per_cell *= 2
         self._base = materialize(contenders.withColumn("_cell", self._cell_of(F.col(FEATURES))))
 
-        # No larger than the sample, as every cell holds some of its rows.
+        # One row per slot and leaf of that tree.
         boxes = (
             self._base.select("_cell", F.posexplode(FEATURES).alias("slot", "value"))
             .groupBy("_cell", "slot")
@@ -132,7 +137,20 @@ class NeighbourIndex:
         cell, slot, low, high, size = (column.to_numpy() for column in boxes.columns)
         self._tree.low[cell, slot], self._tree.high[cell, slot] = low, high
         self._tree.close_boxes()
-        self._cell_sizes = dict(zip(cell.tolist(), size.tolist()))
+        too_full = size > 2 * self._cell_rows
+        self._overfull = dict(zip(cell[too_full].tolist(), size[too_full].tolist()))
+        if samples := {cell: self._sample_of(size) for cell, size in self._overfull.items()}:
+            self._subcells = Subcells(self._base, samples, self._width, self._cell_rows, self._id)
+
+    def _sample_of(self, rows: int) -> tuple[float, int]:
+        """The share of so many rows that places their cells, and how many of those fill one."""
+        share = min(_SAMPLE_ROWS_PER_CELL / self._cell_rows, _SAMPLE_VALUES / self._width / rows, 1)
+        return share, max(round(share * self._cell_rows), _FEWEST_SAMPLE_ROWS_PER_CELL)
+
+    def _in_parts(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
+        if self._subcells is None:
+            return rows.withColumn("_part", F.lit(0))
+        return self._subcells.assign(rows, slack)
 
     def _cell_of(self, vector: Column) -> Column:
         tree, width = self._tree, self._width
@@ -147,27 +165,26 @@ class NeighbourIndex:
         cells: BoxTree | None = None,
         keep: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Search, for each query, the cell that its ``_cell`` names; gives a row per shard.
+        """Search, for each query, the cell that its ``_cell`` names; gives a row per part.
 
-        Given ``cells``, this is the meeting at home. It covers only the cell's first shard, which
-        is enough for a radius, and names the cells that are still to be searched.
+        Given ``cells``, this is the meeting at home. It covers only the query's own part, which is
+        enough for a radius, and names the cells that are still to be searched.
         """
-        layout, blocks = self._block_layout(queries, all_shards=cells is None)
-        shard = draw_below(F.col("_shards"), SEED, "shard", self._id)
-        batch = draw_below(F.col("_batches"), SEED, "batch", self._id)
+        keep = keep or [name for name in queries.columns if name != "_cell"]
+        queries = self._in_parts(queries, slack)
+        layout, blocks = self._block_layout(queries)
 
-        def in_blocks(side: DataFrame, own: dict[str, Column], other: str, count: str):
+        def in_blocks(side: DataFrame, batch: Column):
+            side = side.join(layout, ["_cell", "_part"]).withColumn("_batch", batch)
+            # Both sides stem from the same tables; toDF gives their columns separate identities.
             return (
-                side.withColumns(own)
-                .withColumn(other, F.explode(F.expr(f"sequence(0, {count} - 1)")))
-                .where("_shard < _searched")
-                .withColumn("_block", F.expr("int(_first + _shard * _batches + _batch)"))
-                .drop("_first", "_searched", "_batches", "_shard", "_batch")
+                side.toDF(*side.columns)
+                .withColumn("_block", F.expr("int(_first + _batch)"))
+                .drop("_part", "_first", "_batches", "_batch")
                 .repartitionById(min(max(blocks, 1), _MOST_TASKS), "_block")
                 .groupBy("_block")
             )
 
-        keep = keep or [name for name in queries.columns if name != "_cell"]
         neighbour = [StructField("distance", DoubleType()), *self._base.schema["_carried"].dataType]
         schema = (
             StructType([queries.schema[name] for name in keep])
@@ -178,32 +195,32 @@ class NeighbourIndex:
         search = partial(
             _search_block, self._k, self._width, self._id, slack, cells, to_arrow_schema(schema)
         )
-        asking, held = (side.join(F.broadcast(layout), "_cell") for side in (queries, self._base))
-        # Both sides stem from the same tables; toDF gives their columns separate identities.
         return (
-            in_blocks(asking, {"_batch": batch}, "_shard", "_searched")
-            .cogroup(in_blocks(held.toDF(*held.columns), {"_shard": shard}, "_batch", "_batches"))
+            in_blocks(queries, draw_below(F.col("_batches"), SEED, "batch", self._id))
+            .cogroup(in_blocks(self._base, F.explode(F.expr("sequence(0, _batches - 1)"))))
             .applyInArrow(lambda left, right: search(left, right), schema)
         )
 
-    def _block_layout(self, queries: DataFrame, all_shards: bool) -> tuple[DataFrame, int]:
-        """One row per cell that is asked, and the number of (shard, query batch) blocks.
-
-        The bounded sample bounds the number of cells, so this table can always be broadcast.
-        """
-        spark = queries.sparkSession
-        asked = dict(queries.groupBy("_cell").count().collect())
-        even_load = math.ceil(sum(asked.values()) / task_slots(spark))
+    def _block_layout(self, queries: DataFrame) -> tuple[DataFrame, int]:
+        """The first block and the query batches of each asked part; the number of blocks."""
+        spark, asked = queries.sparkSession, queries.groupBy("_cell", "_part").count()
+        per_cell = sorted(asked.groupBy("_cell").agg(F.sum("count"), F.count("*")).collect())
+        even_load = math.ceil(sum(count for _, count, _ in per_cell) / task_slots(spark))
         batch_rows = min(max(even_load, _FEWEST_QUERIES_PER_TASK), self._cell_rows)
-        layout, blocks = [], 0
-        for cell, count in sorted(asked.items()):
-            shards = max(math.ceil(self._cell_sizes[cell] / (2 * self._cell_rows)), 1)
-            batches = math.ceil(count / batch_rows)
-            searched = shards if all_shards else 1
-            layout.append((cell, blocks, shards, searched, batches))
-            blocks += searched * batches
-        schema = "_cell int, _first int, _shards int, _searched int, _batches int"
-        return small_table(spark, layout, schema), blocks
+        cells, blocks = [], 0
+        for cell, count, parts in per_cell:
+            batches = math.ceil(count / batch_rows) + parts - 1
+            cells.append((cell, 0, blocks, batches, cell in self._overfull))
+            blocks += batches
+        schema = "_cell int, _part int, _first int, _batches int, _is_split boolean"
+        layout = small_table(spark, cells, schema)
+        if self._subcells:
+            batches = F.ceil(F.col("count") / batch_rows)
+            earlier = F.sum(batches).over(Window.partitionBy("_cell").orderBy("_part")) - batches
+            parts = asked.join(layout.drop("_part"), "_cell")
+            shared_out = {"_batches": batches, "_first": F.col("_first") + earlier}
+            layout = materialize(parts.withColumns(shared_out).drop("count"))
+        return broadcast_if_small(layout, 48 * blocks), blocks
 
 
 def neighbour_rows(found: DataFrame, id_col: str = ID) -> DataFrame:
@@ -222,7 +239,7 @@ def _search_block(
     queries: pa.Table,
     base: pa.Table,
 ) -> pa.Table:
-    """Search one shard for one batch of queries and, given ``cells``, name those still in reach."""
+    """Search one part for one batch of queries and, given ``cells``, name those still in reach."""
     base = base.sort_by(id_col)
     radius = np.full(queries.num_rows, np.inf)
     if "_radius" in queries.column_names:
@@ -232,7 +249,7 @@ def _search_block(
         found = NearestSearch(points, queries[id_col].to_numpy(), radius, k).run(
             to_matrix(base[FEATURES], width), base[id_col].to_numpy(), slack
         )
-        done = np.where(queries["_shards"].to_numpy() == 1, queries["_cell"].to_numpy(), -1)
+        done = np.where(queries["_is_split"].to_numpy(), -1, queries["_cell"].to_numpy())
         further = _further_cells(cells, points, done, found.radius, slack)
 
     filled = found.positions >= 0

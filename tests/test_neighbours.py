@@ -48,12 +48,16 @@ def test_the_search_across_cells_is_exact(spark, shape):
     assert search(spark, points, ids, 5, cell_values=4 * 100) == expected
 
 
-def test_overfull_cells_are_searched_shard_by_shard(spark, monkeypatch):
-    monkeypatch.setattr("rarescreen.operators.neighbours._SAMPLE_VALUES", 4 * 100)
-    monkeypatch.setattr("rarescreen.operators.neighbours._FEWEST_SAMPLE_ROWS_PER_CELL", 64)
-    points, ids = SHAPES["cloud"](np.random.default_rng(2), 600), np.arange(600)
+@pytest.mark.parametrize("shape", ["cloud", "outliers"])
+def test_overfull_cells_are_split_and_only_their_near_parts_searched(spark, monkeypatch, shape):
+    monkeypatch.setattr("rarescreen.operators.neighbours._SAMPLE_VALUES", 4 * 200)
+    monkeypatch.setattr("rarescreen.operators.neighbours._MOST_TREE_BYTES", 400)
+    points, ids = SHAPES[shape](np.random.default_rng(2), 1500), np.arange(1500)
     index = NeighbourIndex(vector_frame(spark, points, ids % 2), 3, cell_values=4 * 70)
-    assert max(index._cell_sizes.values()) > 2 * 70
+    parts = to_pandas(index._base.groupBy("_cell", "_part").count())
+    assert max(index._overfull.values()) > 5 * 70 and parts["count"].max() <= 2 * 70
+    visitors = index._base.drop("_part").selectExpr("*", "0.1D as _radius")
+    assert index._in_parts(visitors).count() < 2 * len(ids) < len(parts) * len(ids) / 10
     expected = brute_force_neighbours(points, ids, points, ids, 3)
     assert search(spark, points, ids, 3, cell_values=4 * 70) == expected
 
