@@ -26,6 +26,8 @@ from rarescreen.plans.feature_selection import select_features
 from rarescreen.plans.features import build_features
 from rarescreen.plans.holdout import BASELINES, build_baseline
 from rarescreen.plans.study import run_study
+from rarescreen.plans.validation import validate_table
+from rarescreen.plans.wide_table import write_wide_table
 from rarescreen.plans.workflow import STAGES, run_workflow
 from rarescreen.reporting import log
 from rarescreen.runtime import build_session
@@ -95,10 +97,15 @@ def _add_preparation(command: Callable) -> None:
     option("--schema", help="the declared columns, as in 'id bigint, age int'")
 
     option = command("features", build_features, "output", "encoder")
-    option("--exclude", nargs="*", metavar="COLUMN", help="columns that are no features")
+    option("--exclude", nargs="*", metavar="COLUMN", help="more columns that are no features")
     option("--label", help="the label column")
     option("--scaler", help="minmax or standard")
     option("--fill-gaps", action="store_true", help="write the mean in place of NaN")
+    option("--ml-vectors", action="store_true", help="write Spark ML vectors instead of arrays")
+    widen = command("widen", write_wide_table, "output", read=read_spread)
+    widen("--replace", action="store_true", help="overwrite earlier output")
+    for option in (option, widen):
+        option("--most-categories", type=int, help="refuse a table with more categories in all")
 
     option = command("explore", explore, "output", read=read_spread)
     option("--label", help="the label column")
@@ -107,7 +114,6 @@ def _add_preparation(command: Callable) -> None:
 
 
 def _add_datasets(command: Callable) -> None:
-    command("widen", datasets.write_wide_table, "output", read=read_spread)
     option = command("impute", datasets.write_imputed, "output", "imputer", read=read_spread)
     option("--reuse", action="store_true", help="load the imputer instead of fitting it")
     option = command("split", datasets.write_split, "output", read=read_spread)
@@ -133,6 +139,10 @@ def _add_modelling(command: Callable) -> None:
     option = command("workflow", run_workflow, "work")
     option("--stage", choices=STAGES, help="run only this stage")
     option("--resume", action="store_true", help="go on after the last finished stage")
+    option("--fraction", type=float, help="the share of the labelled rows to train on")
+
+    option = command("validate", validate_table, "output", read=read_spread)
+    option("--folds", type=int)
 
     option = command("baseline", build_baseline, "model", read=read_spread)
     option("--family", choices=BASELINES)
@@ -154,18 +164,24 @@ def _add_modelling(command: Callable) -> None:
     option = command("study", run_study, "output", read=read_spread)
     option("--test-table", required=True, help="the named table for the test rows")
 
-    command("score", score_applications, "model", "output", read=read_spread)
+    _add_encoder(command("score", score_applications, "model", "output", read=read_spread))
     option = command("evaluate", evaluate_log, "output", read=read_spread)
     option("--by", nargs="+", metavar="COLUMN", help="the columns that tell the models apart")
     option("--target-fpr", type=float, help="the false-positive rate to choose thresholds for")
 
 
+def _add_encoder(option: Callable) -> None:
+    option("--encoder", dest="encoder_path", help="the encoders of a model from train or workflow")
+
+
 def _add_streams(command: Callable) -> None:
     sink = ("output", "checkpoint")
+    score = command("stream-score", intake.score_feed, "model", *sink, read=read_feed)
+    _add_encoder(score)
     for option in (
         command("stream-convert", intake.ingest_csv, *sink),
         command("stream-encode", intake.encode_feed, "encoder", *sink, read=read_feed),
-        command("stream-score", intake.score_feed, "model", *sink, read=read_feed),
+        score,
         command("stream-profile", monitoring.track_profile, *sink, read=read_feed),
         command("stream-confusion", monitoring.track_confusion, *sink, read=read_score_log),
     ):

@@ -5,9 +5,21 @@ class ResamplingError(ValueError):
     """The classes cannot be rebalanced in the way that was asked for."""
 
 
+class NothingToGrow(ResamplingError):
+    """The rare class has too few rows to make new ones from, or already has enough."""
+
+
+class NoHardRows(ResamplingError):
+    """The classes lie so far apart that ADASYN has no rows to prefer."""
+
+
 class ModelStoreError(RuntimeError):
     """A stored model is missing or cannot be read."""
 
 
 class WrongModelKind(ModelStoreError):
     """The path holds a model, but not one of the kind that the job needs."""
+
+
+class MismatchedEncoders(ModelStoreError):
+    """The encoders are not those whose vectors the model was trained on."""

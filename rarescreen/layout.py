@@ -5,6 +5,8 @@ LABEL = "fraud_bool"
 FEATURES = "features"
 SCORE = "score"
 SEED = 42
+# The key under which stored vectors, and a model trained on them, name their encoders.
+ENCODER_DIGEST = "encoder_digest"
 
 # Columns that identify or date an application and must never reach a model.
 NOT_FEATURES = (ID, "account_id", "submitted_at", "received_at")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
@@ -20,7 +23,7 @@ from rarescreen.operators.summaries import NumberStats, number_stats, value_freq
 from rarescreen.runtime import run_concurrently, small_table
 from rarescreen.sources.model_store import PlainModel
 
-# Every category costs a slot in every row, so a column of free text is refused, not encoded.
+# Every category costs a slot in every row, so by default a table with more is refused.
 MOST_CATEGORIES = 10_000
 # Up to this many categories in all are compared one by one; that code would grow with more.
 FEW_CATEGORIES = 64
@@ -52,22 +55,27 @@ def category_indexes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def collect_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def collect_categories(
+    rows: DataFrame, columns: Sequence[str], most: int = MOST_CATEGORIES
+) -> dict[str, list[str]]:
     """Each column's non-null values as text, most frequent first, ties in code point order."""
     counts = value_frequencies(rows, columns).where("value is not null")
-    found = counts.orderBy(F.desc("row_count"), "value").take(MOST_CATEGORIES + 1)
+    found = counts.orderBy(F.desc("row_count"), "value").take(most + 1)
     categories = {name: [] for name in columns}
     for feature, value, _ in found:
         categories[feature].append(value)
-    if len(found) > MOST_CATEGORIES:
+    if len(found) > most:
         widest = max(columns, key=lambda name: len(categories[name]))
-        raise ValueError(f"over {MOST_CATEGORIES} categories; exclude columns such as {widest!r}")
+        advice = f"allow more or exclude columns such as {widest!r}"
+        raise ValueError(f"over {most} categories; {advice}")
     return categories
 
 
-def dummy_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def dummy_categories(
+    rows: DataFrame, columns: Sequence[str], most: int = MOST_CATEGORIES
+) -> dict[str, list[str]]:
     """Each column's non-null values in code point order."""
-    return {name: sorted(values) for name, values in collect_categories(rows, columns).items()}
+    return {name: sorted(own) for name, own in collect_categories(rows, columns, most).items()}
 
 
 def with_dummies(rows: DataFrame, categories: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -118,6 +126,7 @@ class FeatureEncoder(Estimator):
 
     ``scaler`` is 'minmax', 'standard' or None, and applies to the numbers in ``scale_only``, or to
     all of them. With ``fill_gaps`` a missing number becomes its column's mean instead of NaN.
+    Over ``most_categories`` categories in all, a sign of free text, are refused and never cut.
 
     Unlike a chain of Spark ML's stock stages, this fits all columns in two concurrent scans, takes
     the empty string as a category, and keeps a NaN in one row from spoiling a column's scale.
@@ -130,8 +139,10 @@ class FeatureEncoder(Estimator):
         exclude: Collection[str] = NOT_FEATURES,
         fill_gaps: bool = False,
         scale_only: Collection[str] | None = None,
+        most_categories: int = MOST_CATEGORIES,
     ):
         super().__init__()
+        self._most = most_categories
         self._scaler = None if scaler is None else scaler_named(scaler)
         self._label, self._exclude = label, exclude
         self._fill_gaps, self._scale_only = fill_gaps, scale_only
@@ -143,8 +154,8 @@ class FeatureEncoder(Estimator):
         learned = run_concurrently(
             dataset.sparkSession,
             {
-                "categories": lambda: collect_categories(dataset, roles.text),
-                "stats": lambda: number_stats(dataset, roles.numbers),
+                "categories": partial(collect_categories, dataset, roles.text, self._most),
+                "stats": partial(number_stats, dataset, roles.numbers),
             },
         )
         stats = learned["stats"]
@@ -171,6 +182,17 @@ class FeatureEncoderModel(PlainModel):
     def width(self) -> int:
         return len(self.slot_names)
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns that the vector is built from."""
+        return [*self.state["categories"], *self.state["numbers"]]
+
+    @property
+    def digest(self) -> str:
+        """Equal for encoders that build the same vectors, rounding in the last digits aside."""
+        rounded = json.loads(json.dumps(self.state), parse_float=lambda x: f"{float(x):.9g}")
+        return hashlib.sha256(json.dumps(rounded).encode()).hexdigest()
+
     def restricted_to(self, slot_names: Collection[str]) -> FeatureEncoderModel:
         """An encoder that builds only the named slots."""
         state = dict(self.state)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarescreen.functions.columns import quoted
+from rarescreen.layout import ID
 from rarescreen.runtime import materialize
 
 RANGE = "_range"
@@ -103,6 +104,25 @@ def with_rank(
     return ranged.withColumn(name, F.expr(rank)).drop(RANGE, PLACE)
 
 
+def numbered(rows: DataFrame, name: str, last: Sequence[str] = ()) -> DataFrame:
+    """Number the rows by their content, so that the numbers don't depend on how they are stored.
+
+    The columns in ``last`` only order rows that are otherwise equal.
+    """
+    cells = [quoted(c) for c, kind in rows.dtypes if "map<" not in kind and c not in last]
+    # The hash skips nulls, so it must be told where they are.
+    content = F.xxhash64(*cells, *map(F.isnull, cells))
+    # Copies are interchangeable. Telling them apart lets a huge group of them span several tasks.
+    order = {"_content": content, "_copy": F.monotonically_increasing_id()}
+    ranked = with_rank(rows.withColumns(order), ["_content", *last, "_copy"], name=name)
+    return ranked.drop(*order)
+
+
+def with_ids(rows: DataFrame, id_col: str = ID) -> DataFrame:
+    """The rows as they are if they have the id column; else ``numbered`` under that name."""
+    return rows if id_col in rows.columns else numbered(rows, id_col)
+
+
 def _range_count(ranged: DataFrame) -> int:
     return ranged.schema[RANGE].metadata["ranges"]
 

@@ -15,14 +15,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarescreen.errors import ResamplingError
+from rarescreen.errors import NoHardRows, NothingToGrow, ResamplingError
 from rarescreen.functions.columns import named, quoted
 from rarescreen.functions.draws import draw_below, draw_fraction
 from rarescreen.functions.vectors import interpolate
 from rarescreen.layout import FEATURES, ID, LABEL, SEED
 from rarescreen.operators.encoding import collect_categories, indicator_vector
 from rarescreen.operators.neighbours import NEIGHBOURS, NeighbourIndex
-from rarescreen.operators.ordering import with_rank
+from rarescreen.operators.ordering import with_ids, with_rank
 from rarescreen.operators.reshape import labelled, union_all
 from rarescreen.operators.sampling import exact_share
 from rarescreen.operators.summaries import class_sizes, number_stats
@@ -41,7 +41,7 @@ def oversample_at_random(
 
     ``copy_no`` is 0 for the given rows and numbers the copies from 1.
     """
-    rows = labelled(rows, label)
+    rows = with_ids(labelled(rows, label), id_col)
     sizes = class_sizes(rows, label)
     rare = min(sizes, key=sizes.get)
     if not sizes[rare]:
@@ -69,7 +69,7 @@ def smote(
     A new row has no id; it has a ``draw_no`` from 1, its ``parent_id``, ``neighbour_id`` and the
     ``gap``, how far along the way between them it lies.
     """
-    vectors = vectors.select(id_col, label, FEATURES)
+    vectors = with_ids(vectors, id_col).select(id_col, label, FEATURES)
     sizes = class_sizes(vectors, label)
     _require_neighbours(sizes, k)
     count = _shortfall(sizes, ratio)
@@ -105,7 +105,8 @@ def smote_nc(
     if not continuous:
         raise ResamplingError("SMOTE-NC needs at least one continuous column")
     doubles = [F.expr(f"double({quoted(name)})").alias(name) for name in continuous]
-    rows = labelled(rows, label).select(id_col, label, *map(quoted, nominal), *doubles)
+    rows = with_ids(labelled(rows, label), id_col)
+    rows = rows.select(id_col, label, *map(quoted, nominal), *doubles)
     sizes = class_sizes(rows, label)
     _require_neighbours(sizes, k)
     count = _shortfall(sizes, ratio)
@@ -143,12 +144,12 @@ def adasyn(
     A fraud row gets children in proportion to the non-fraud rows among its ``k`` nearest. Children
     keep their parent's id and have a ``child_no`` from 1; the given rows have ``child_no`` 0.
     """
-    vectors = vectors.select(id_col, label, FEATURES)
+    vectors = with_ids(vectors, id_col).select(id_col, label, FEATURES)
     sizes = class_sizes(vectors, label)
     _require_neighbours(sizes, k)
     wanted = _shortfall(sizes, ratio)
     if not wanted:
-        raise ResamplingError(f"fraud is already at {ratio} of the other class")
+        raise NothingToGrow(f"fraud is already at {ratio} of the other class")
 
     fraud = materialize(
         NeighbourIndex(vectors, k, [label], id_col)
@@ -159,7 +160,7 @@ def adasyn(
     rows_by_hardness = dict(fraud.groupBy("_hardness").count().collect())
     total_hardness = sum(hardness * size for hardness, size in rows_by_hardness.items())
     if not total_hardness:
-        raise ResamplingError("ADASYN has nothing to go by: no fraud row lies near another class")
+        raise NoHardRows("ADASYN has nothing to go by: no fraud row lies near another class")
     quota = [round(Fraction(hardness * wanted, total_hardness)) for hardness in range(k + 1)]
     count = sum(quota[hardness] * size for hardness, size in rows_by_hardness.items())
 
@@ -173,14 +174,14 @@ def adasyn(
 
 def _require_neighbours(sizes: dict[int, int], k: int) -> None:
     if sizes[1] <= k:
-        raise ResamplingError(f"synthetic rows need at least {k + 1} fraud rows, not {sizes[1]}")
+        raise NothingToGrow(f"synthetic rows need at least {k + 1} fraud rows, not {sizes[1]}")
 
 
 def _shortfall(sizes: dict[int, int], ratio: float, rare: int = 1) -> int:
     """How many rows the rare class lacks to be ``ratio`` of the other."""
     count = math.floor(exact_share(ratio) * sizes[1 - rare]) - sizes[rare]
     if count < 0:
-        raise ResamplingError(
+        raise NothingToGrow(
             f"{sizes[rare]} rows against {sizes[1 - rare]} already exceed the ratio {ratio}"
         )
     return count

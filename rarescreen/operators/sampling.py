@@ -1,7 +1,8 @@
 """Samples, splits and folds that depend only on the seed and the rows' ids.
 
 None of them shuffles the rows. A split of exact size is a comparison of each row's draw with a
-cut-off, and the cut-off is found by counting draws in ever narrower bins.
+cut-off, and the cut-off is found by counting draws in ever narrower bins. A table without ids is
+first numbered for a split or for folds, which does take a shuffle, and keeps those numbers as ids.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rarescreen.functions.columns import named, quoted
 from rarescreen.functions.draws import draw_bits, draw_fraction
 from rarescreen.layout import ID, LABEL, SEED
+from rarescreen.operators.ordering import with_ids
 from rarescreen.operators.reshape import labelled
 
 Sizes = dict[int, int]
@@ -86,7 +88,7 @@ def split_at_random(
     rows: DataFrame, test_share: float = 0.25, seed: int = SEED, id_col: str = ID
 ) -> DataFrame:
     """Add ``split``: 'test' for exactly ``ceil(test_share * n)`` rows and 'train' for the rest."""
-    share = exact_share(_check_share(test_share))
+    share, rows = exact_share(_check_share(test_share)), with_ids(rows, id_col)
     part = deal(
         rows,
         F.lit(0),
@@ -112,7 +114,7 @@ def split_by_class(
         fraud = round(Fraction(test * sizes[1], total or 1))
         return {0: [test - fraud], 1: [fraud]}
 
-    rows = labelled(rows, label)
+    rows = with_ids(labelled(rows, label), id_col)
     part = deal(rows, named(label), draw_bits(seed, "split", named(id_col)), test_sizes)
     return rows.withColumn("split", F.when(part == 0, "test").otherwise("train"))
 
@@ -130,7 +132,7 @@ def deal_folds(
         both = [len(range(fold, sizes[0] + sizes[1], folds)) for fold in range(folds - 1)]
         return {0: others, 1: [total - other for total, other in zip(both, others)]}
 
-    rows = labelled(rows, label)
+    rows = with_ids(labelled(rows, label), id_col)
     part = deal(rows, named(label), draw_bits(seed, "fold", named(id_col)), fold_sizes)
     return rows.withColumn("fold_no", part)
 

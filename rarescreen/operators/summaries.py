@@ -55,8 +55,9 @@ def class_sizes(rows: DataFrame, label: str = LABEL) -> dict[int, int]:
 
 
 def preview(rows: DataFrame, count: int = 5, id_col: str = ID) -> DataFrame:
-    """The rows with the lowest ids."""
-    return rows.orderBy(named(id_col)).limit(count)
+    """The rows with the lowest ids or, in a table without any, with the lowest hashes."""
+    content = F.xxhash64(F.to_json(F.struct(*map(named, rows.columns))))
+    return rows.orderBy(named(id_col) if id_col in rows.columns else content).limit(count)
 
 
 def column_overview(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarescreen.errors import ResamplingError
-from rarescreen.layout import FEATURES, ID, LABEL, SCORE, SEED
+from rarescreen.errors import NoHardRows, NothingToGrow
+from rarescreen.layout import ENCODER_DIGEST, FEATURES, ID, LABEL, SCORE, SEED
 from rarescreen.models.ensembles import BoostedTreesModel
 from rarescreen.models.fitting import continue_boosting, fit
 from rarescreen.models.learners import BoostedTrees
@@ -16,9 +16,9 @@ from rarescreen.models.scoring import with_score
 from rarescreen.models.training_set import TrainingSet
 from rarescreen.operators.confusion import default_verdict
 from rarescreen.operators.neighbours import APPROXIMATE
-from rarescreen.operators.ordering import with_rank
-from rarescreen.operators.oversampling import adasyn
-from rarescreen.operators.reshape import usable_vectors
+from rarescreen.operators.ordering import numbered
+from rarescreen.operators.oversampling import adasyn, smote
+from rarescreen.operators.reshape import labelled, usable_vectors
 from rarescreen.operators.sampling import bernoulli_draw
 from rarescreen.plans.assessment import report_quality
 from rarescreen.reporting import log
@@ -57,33 +57,40 @@ def train_from_vectors(
     rows without an id are drawn on their own. Rows outside the sample never influence the model,
     which makes their figures the honest ones.
     """
+    if not 0 < ratio <= 1:
+        raise ValueError(f"the ratio must lie above 0 and at most at 1, not at {ratio}")
     earlier = load_model(spark, model_path, BoostedTreesModel) if resume else None
     rows, key = read_spread(spark, input_path), ID
+    digest = rows.schema[FEATURES].metadata.get(ENCODER_DIGEST)
     if not unique_ids or ID not in rows.columns:
-        rows, key = _numbered(rows), _ROW_NO
+        rows, key = numbered(rows, _ROW_NO, last=[LABEL]), _ROW_NO
     is_drawn = bernoulli_draw(fraction, seed, [key])
     vectors = usable_vectors(rows, width).withColumn("sampled", is_drawn)
 
     sample = materialize(vectors.where("sampled").select(key, LABEL, FEATURES))
-    try:
-        sample = adasyn(sample, ratio, seed=seed, slack=APPROXIMATE, id_col=key)
-    except ResamplingError as reason:
-        log.warning("training without oversampling: %s", reason)
-    training = TrainingSet.of(sample)
+    training = TrainingSet.of(_oversampled(sample, ratio, seed, key))
     if earlier is None:
-        save_model(fit(learner, training), model_path)
+        model = fit(learner, training)
     else:
-        save_model(continue_boosting(earlier, training, learner.n_estimators), model_path)
+        model = continue_boosting(earlier, training, learner.n_estimators)
+    save_model(BoostedTreesModel(**model.state, **{ENCODER_DIGEST: digest}), model_path)
 
     model = load_model(spark, model_path, BoostedTreesModel)
     scored = with_score(vectors.drop(_ROW_NO), model)
-    scored = scored.withColumn("predicted", default_verdict(F.col(SCORE)))
+    scored = materialize(scored.withColumn("predicted", default_verdict(F.col(SCORE))))
+    if ignored := labelled(rows).count() - scored.count():
+        advice = "building the features with --fill-gaps keeps rows with gaps"
+        log.warning("ignored %d labelled rows without a complete vector; %s", ignored, advice)
     return BoostingRun(model, scored, report_quality(scored, ["sampled"]))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Number the rows by their content, so that the numbers don't depend on how they are stored."""
-    content = F.xxhash64(*(name for name in (ID, FEATURES) if name in rows.columns))
-    # Copies are interchangeable. Telling them apart lets a huge group of them span several tasks.
-    told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
-    return with_rank(told_apart, [content, LABEL, "_copy"], name=_ROW_NO).drop("_copy")
+def _oversampled(sample: DataFrame, ratio: float, seed: int, key: str) -> DataFrame:
+    options = {"seed": seed, "slack": APPROXIMATE, "id_col": key}
+    try:
+        return adasyn(sample, ratio, **options)
+    except NoHardRows as reason:
+        log.warning("spreading the new rows evenly: %s", reason)
+        return smote(sample, ratio, **options)
+    except NothingToGrow as reason:
+        log.warning("training without oversampling: %s", reason)
+        return sample

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarescreen.layout import APPLICATION_CSV_SCHEMA, LABEL, SEED
+from rarescreen.operators.ordering import numbered
 from rarescreen.operators.sampling import require_label, sample_by_class
 from rarescreen.reporting import log
 from rarescreen.sources.csv_files import infer_schema, read_csv
@@ -28,7 +29,8 @@ def convert_csv(
 
     ``types`` is 'declared' (by ``schema``), 'inferred' from every line, or 'text'. With a
     ``sample_path``, ``fraction`` of every class is written there too. It is drawn from the copy, so
-    the text is parsed once, and by each row's content, as raw lines have no reliable id.
+    the text is parsed once. Raw lines have no reliable id, so rows are numbered by their content
+    and copies are drawn apart. A file with a foreign header fails the job before it writes.
     """
     if types not in TYPINGS:
         raise ValueError(f"unknown typing {types!r}; choose from {', '.join(TYPINGS)}")
@@ -41,7 +43,7 @@ def convert_csv(
     copy = write_parquet(rows, output_path, replace=True)
     log.info("wrote %d rows to %s\n%s", copy.count(), output_path, copy.schema.treeString())
     if sample_path:
-        sample = sample_by_class(copy, fraction, label, seed, key=copy.columns)
-        sampled = write_parquet(sample, sample_path, replace=True).count()
+        sample = sample_by_class(numbered(copy, "_row_no"), fraction, label, seed, ["_row_no"])
+        sampled = write_parquet(sample.drop("_row_no"), sample_path, replace=True).count()
         log.info("wrote %d sampled rows to %s", sampled, sample_path)
     return copy

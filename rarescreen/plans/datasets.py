@@ -6,30 +6,16 @@ from pyspark.sql import DataFrame
 
 from rarescreen.layout import SEED
 from rarescreen.operators.imputation import ChainedImputer, ChainedImputerModel
+from rarescreen.operators.ordering import with_ids
 from rarescreen.operators.rebalancing import sampler_named
 from rarescreen.operators.reshape import usable_vectors
-from rarescreen.operators.roles import continuous_features, roles_by_type
+from rarescreen.operators.roles import roles_by_type
 from rarescreen.operators.sampling import split_by_class
-from rarescreen.operators.scaling import fit_scales, scale_columns, zero_based_scale
-from rarescreen.operators.selection import drop_constant_features
 from rarescreen.operators.undersampling import drop_tomek_links, near_miss
-from rarescreen.runtime import session_setting
 from rarescreen.sources.model_store import load_model, save_model
 from rarescreen.sources.tables import write_parquet
 
 
-def write_wide_table(applications: DataFrame, output_path: str) -> None:
-    """Write named columns: continuous ones scaled to 0..1, text as dummies, constants dropped.
-
-    Dummies whose names differ only in case stay apart, so a reader may need
-    ``spark.sql.caseSensitive``.
-    """
-    scales = fit_scales(applications, continuous_features(applications), zero_based_scale)
-    wide = drop_constant_features(scale_columns(applications, scales))
-    with session_setting(applications.sparkSession, "spark.sql.caseSensitive", "true"):
-        write_parquet(wide, output_path)
-
-
 def write_imputed(
     applications: DataFrame, output_path: str, imputer_path: str, reuse: bool = False
 ) -> DataFrame:
@@ -60,16 +46,20 @@ def write_rebalanced(
     """Write the usable vectors as the named sampler rebalances them, to its own or this ratio."""
     options = {} if ratio is None else {"ratio": ratio}
     resample = sampler_named(sampler)
-    return write_parquet(resample(usable_vectors(vectors), seed=seed, **options), output_path)
+    return write_parquet(resample(_usable(vectors), seed=seed, **options), output_path)
 
 
 def write_thinned(
     vectors: DataFrame, output_path: str, ratio: float = 0.1, slack: float = 0.0
 ) -> DataFrame:
     """Write all fraud and the other usable vectors nearest to it, fraud being ``ratio`` of them."""
-    return write_parquet(near_miss(usable_vectors(vectors), ratio, slack=slack), output_path)
+    return write_parquet(near_miss(_usable(vectors), ratio, slack=slack), output_path)
 
 
 def write_without_links(vectors: DataFrame, output_path: str, slack: float = 0.0) -> DataFrame:
     """Write the usable vectors without the opposite pairs that are each other's nearest."""
-    return write_parquet(drop_tomek_links(usable_vectors(vectors), slack=slack), output_path)
+    return write_parquet(drop_tomek_links(_usable(vectors), slack=slack), output_path)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    return with_ids(usable_vectors(vectors))

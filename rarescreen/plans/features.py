@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from rarescreen.functions.columns import quoted
-from rarescreen.layout import FEATURES, ID, LABEL, NOT_FEATURES
-from rarescreen.operators.encoding import FeatureEncoder, FeatureEncoderModel
+from rarescreen.layout import ENCODER_DIGEST, FEATURES, ID, LABEL, NOT_FEATURES
+from rarescreen.operators.encoding import MOST_CATEGORIES, FeatureEncoder, FeatureEncoderModel
 from rarescreen.operators.roles import roles_by_type
 from rarescreen.reporting import log
 from rarescreen.sources.model_store import load_model, save_model
@@ -20,13 +21,21 @@ def build_features(
     input_path: str,
     output_path: str,
     encoder_path: str,
-    exclude: Collection[str] = NOT_FEATURES,
+    exclude: Collection[str] = (),
     label: str = LABEL,
     scaler: str = "minmax",
     fill_gaps: bool = False,
+    ml_vectors: bool = False,
+    most_categories: int = MOST_CATEGORIES,
 ) -> DataFrame:
-    """Fit encoders on all rows, and store them and the vectors in place of earlier ones."""
-    estimator = FeatureEncoder(scaler, label, exclude, fill_gaps)
+    """Fit encoders on all rows, and store them and the vectors in place of earlier ones.
+
+    Ids and times are never features, nor are the columns in ``exclude``. The vectors are arrays or,
+    with ``ml_vectors``, of the type that Spark ML's classifiers read. They carry the encoders'
+    digest, by which a model trained on them later recognises its encoders.
+    """
+    exclude = {*NOT_FEATURES, *exclude}
+    estimator = FeatureEncoder(scaler, label, exclude, fill_gaps, most_categories=most_categories)
     rows = read_spread(spark, input_path)
     roles = roles_by_type(rows, label, exclude)
     log.info("categories: %s\nnumbers: %s", roles.text, roles.numbers)
@@ -34,7 +43,11 @@ def build_features(
 
     encoder = estimator.fit(rows)
     save_model(encoder, encoder_path)
-    return write_parquet(vector_table(rows, encoder, label), output_path, replace=True)
+    vectors, metadata = vector_table(rows, encoder, label), {ENCODER_DIGEST: encoder.digest}
+    if ml_vectors:
+        vectors = vectors.withColumn(FEATURES, array_to_vector(vectors[FEATURES]))
+        metadata["ml_attr"] = {"num_attrs": encoder.width}
+    return write_parquet(vectors.withMetadata(FEATURES, metadata), output_path, replace=True)
 
 
 def encode_with_saved(rows: DataFrame, encoder_path: str, label: str = LABEL) -> DataFrame:

@@ -23,9 +23,10 @@ def run_workflow(
     work_path: str,
     stage: str | None = None,
     resume: bool = False,
+    fraction: float = 0.3,
 ) -> None:
     """Go from CSV files through Parquet and vectors to a model, or run one of those stages."""
-    workflow = Workflow(spark, csv_path, work_path)
+    workflow = Workflow(spark, csv_path, work_path, fraction=fraction)
     if stage:
         workflow.run_stage(stage)
     else:
@@ -36,7 +37,8 @@ class Workflow:
     """Keeps ``applications``, ``vectors``, ``encoders``, ``model`` and ``scores`` in one folder.
 
     Beside them, the table ``progress`` says how many stages have finished. Starting a stage sets it
-    back, so output that an earlier run left for the later stages is never taken as current.
+    back, so output that an earlier run left for the later stages is never taken as current. The
+    model learns from a ``fraction`` of the labelled rows, and scores new ones with the encoders.
     """
 
     def __init__(
@@ -45,9 +47,10 @@ class Workflow:
         csv_path: str,
         work_path: str,
         learner: BoostedTrees = BoostedTrees(),
+        fraction: float = 0.3,
     ):
         self._spark, self._csv_path, self._learner = spark, csv_path, learner
-        self._work_path = work_path
+        self._work_path, self._fraction = work_path, fraction
 
     def run(self, resume: bool = False) -> DataFrame:
         """Run all stages, or with ``resume`` those that have not finished; return the scores."""
@@ -80,11 +83,13 @@ class Workflow:
 
     def _encode(self) -> None:
         paths = map(self._path, ("applications", "vectors", "encoders"))
-        build_features(self._spark, *paths, fill_gaps=True)
+        build_features(self._spark, *paths, fill_gaps=True, ml_vectors=True)
 
     def _train(self) -> None:
         paths = map(self._path, ("vectors", "model"))
-        run = train_from_vectors(self._spark, *paths, unique_ids=False, learner=self._learner)
+        run = train_from_vectors(
+            self._spark, *paths, fraction=self._fraction, unique_ids=False, learner=self._learner
+        )
         write_parquet(run.scored.drop(FEATURES), self._path("scores"), replace=True)
 
     def _record(self, finished: int) -> None:

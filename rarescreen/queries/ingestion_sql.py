@@ -13,10 +13,17 @@ all_lines AS (
 ),
 lines AS (SELECT * FROM all_lines WHERE line_no <> 1)"""
 
+_LITERALS = {
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "double": "[+-]?[0-9.]+([eE][+-]?[0-9]+)?|NaN|-?Inf|[+-]?Infinity",
+    "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9:.Z+-]+)?",
+}
+
 
 def _typed(field: str, kind: str) -> str:
-    if kind in ("int", "bigint"):
-        return f"try_cast(nullif(regexp_extract({field}, '^[+-]?[0-9]+$'), '') AS {kind})"
+    if kind in _LITERALS:
+        field = f"CASE WHEN regexp_full_match({field}, '{_LITERALS[kind]}') THEN {field} END"
     return f"try_cast({field} AS {'timestamptz' if kind == 'timestamp' else kind})"
 
 

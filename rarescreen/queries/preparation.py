@@ -13,6 +13,7 @@ from rarescreen.operators.imputation import ChainedImputer
 from rarescreen.operators.reshape import drop_marked_rows, union_all, unpack_vectors
 from rarescreen.operators.roles import roles_by_type
 from rarescreen.plans.features import build_features, encode_with_saved
+from rarescreen.plans.wide_table import write_wide_table
 from rarescreen.queries import tables
 from rarescreen.runtime import scratch_folder
 from rarescreen.sources.model_store import save_model
@@ -67,6 +68,12 @@ def standard_scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scale_continuous(spark, data_dir, scaling.standard_scale)
 
 
+def wide_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every varying feature as a named column; returns each row's cells and set dummies."""
+    rows, output = tables.applications(spark, data_dir), scratch_folder(spark, "wide")
+    return write_wide_table(rows, output, replace=True).packed()
+
+
 def iterative_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing number of the history and the feed, as regressions on the history fill it."""
     history = tables.applications(spark, data_dir)

@@ -10,13 +10,14 @@ from rarescreen.operators.correlation import correlations, strong_pairs
 from rarescreen.operators.mutual_information import binned_information, neighbour_information
 from rarescreen.operators.reshape import lacks_marker
 from rarescreen.operators.roles import continuous_features, number_roles, roles_by_type
-from rarescreen.plans.feature_selection import judge_features
+from rarescreen.plans.feature_selection import select_features
 from rarescreen.queries import tables
+from rarescreen.runtime import scratch_folder
 
 
 def feature_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of all five selection tests on every encoded feature."""
-    return judge_features(tables.applications(spark, data_dir))
+    return select_features(tables.applications(spark, data_dir), scratch_folder(spark, "selection"))
 
 
 def constant_features(spark: SparkSession, data_dir: str) -> DataFrame:

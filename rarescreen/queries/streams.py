@@ -11,6 +11,7 @@ from rarescreen.queries.preparation import save_encoders
 from rarescreen.queries.training import save_screening_model
 from rarescreen.runtime import scratch_folder
 from rarescreen.sources.tables import table_path
+from rarescreen.sources.versions import read_current
 from rarescreen.streaming import intake, monitoring
 from rarescreen.streaming.plumbing import read_feed, read_score_log
 
@@ -46,7 +47,7 @@ def stream_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily profile: gaps, markers, range and mean of every numeric feature."""
     output, checkpoint = _stream_paths(spark)
     monitoring.track_profile(_feed(spark, data_dir), output, checkpoint).awaitTermination()
-    return spark.read.parquet(output)
+    return read_current(spark, output)
 
 
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _stream_paths(spark)
     scores = read_score_log(spark, _table_pattern(data_dir, "model_scores"))
     monitoring.track_confusion(scores, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output)
+    return read_current(spark, output)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarescreen.layout import ID, LABEL, SCORE
+from rarescreen.layout import FORM_FEATURES, ID, LABEL, SCORE
 from rarescreen.models.learners import BoostedTrees
 from rarescreen.models.scoring import load_screening_model, with_score
 from rarescreen.plans.boosting import train_from_vectors
@@ -13,6 +13,7 @@ from rarescreen.plans.comparison import compare_families, compare_samplers, tune
 from rarescreen.plans.deployment import build_final_model
 from rarescreen.plans.holdout import BASELINES, train_and_test, train_model
 from rarescreen.plans.study import run_study
+from rarescreen.plans.validation import validate_table
 from rarescreen.plans.workflow import Workflow
 from rarescreen.queries import tables
 from rarescreen.runtime import scratch_folder
@@ -89,6 +90,21 @@ def csv_to_model_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workflow(spark, files, output).run().select(ID, LABEL, "sampled", SCORE)
 
 
+def csv_to_verdict_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all labelled CSV lines, then judge the incoming applications by what was saved."""
+    files, output = tables.csv_folder(spark, data_dir), scratch_folder(spark, "workflow")
+    train_rows = F.lit(Workflow(spark, files, output, fraction=1.0).run().count()).cast("bigint")
+    model = load_screening_model(spark, f"{output}/model", f"{output}/encoders")
+    scored = model.transform(tables.incoming(spark, data_dir))
+    return scored.select(ID, SCORE, "predicted", train_rows.alias("train_rows"))
+
+
+def table_without_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explore, cross-validate and test on the label and features alone; returns unseen scores."""
+    rows = tables.applications(spark, data_dir).select(LABEL, *FORM_FEATURES)
+    return validate_table(rows, scratch_folder(spark, "validation"))
+
+
 def sampler_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five samplers crossed with three model families, on five folds without leakage."""
     return compare_samplers(tables.applications(spark, data_dir), scratch_folder(spark, "samplers"))

@@ -9,19 +9,15 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger("rarescreen")
 
-SHOWN_ROWS = 100
-SHOWN_CHARACTERS = 40
+# A longer cell is shown whole, but does not widen the rest of its column.
+_WIDEST_PADDING = 40
 
 
 def report_table(title: str, table: DataFrame) -> None:
-    """Log a result table as aligned text; a long one is marked as continuing."""
-    rows = table.take(SHOWN_ROWS + 1)
-    lines = [table.columns] + [[_cell(value) for value in row] for row in rows[:SHOWN_ROWS]]
-    widths = [max(map(len, column)) for column in zip(*lines)]
-    text = ["  ".join(map(str.rjust, line, widths)) for line in lines]
-    if len(rows) > SHOWN_ROWS:
-        text.append("(more rows follow)")
-    log.info("%s\n%s", title, "\n".join(text))
+    """Log a summary, whose size does not follow the number of rows, in full as aligned text."""
+    lines = [table.columns] + [[_cell(value) for value in row] for row in table.collect()]
+    widths = [min(max(map(len, column)), _WIDEST_PADDING) for column in zip(*lines)]
+    log.info("%s\n%s", title, "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines))
 
 
 def report_resampling(step: str, before: Mapping[int, int], after: Mapping[int, int]) -> None:
@@ -37,5 +33,4 @@ def report_resampling(step: str, before: Mapping[int, int], after: Mapping[int,
 
 
 def _cell(value: object) -> str:
-    text = f"{value:.6g}" if isinstance(value, float) else str(value)
-    return text if len(text) <= SHOWN_CHARACTERS else text[: SHOWN_CHARACTERS - 3] + "..."
+    return f"{value:.6g}" if isinstance(value, float) else str(value)

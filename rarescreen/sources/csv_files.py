@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType, TimestampType
 
 from rarescreen.functions.columns import named, quoted
 
-# One record per line, so a stray quote cannot swallow the lines after it. A field that is no
-# literal of its type becomes null and leaves the rest of its row alone.
+# One record per line, so a stray quote cannot swallow the lines after it. Fields are read as text
+# and typed by ``literal_of``, as Spark's own conversions take "30d" for 30.0 and "12:30" for today.
 CSV_DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "multiLine": "false",
     "mode": "PERMISSIVE",
-    "timeZone": "UTC",
 }
 
 # The types that inference chooses from, narrowest first, each with its bit in a mask.
@@ -26,6 +26,8 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 _INTEGER = r"^[+-]?\d+$"
 _NUMBER = r"^(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Inf|[+-]?Infinity)$"
 _ISO_TIME = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?$"
+# What a time may leave out: the time of day, the seconds and the zone.
+_TIME_DEFAULTS = [(r"^.{10}$", "$0T00:00"), (r"^.{16}(?!:)", "$0:00"), (r"^.{19}[.\d]*$", "$0Z")]
 _QUOTED_FIELD = r'(?<=^|,)(?:"[^"]*+(?:"|$))++'
 
 
@@ -37,9 +39,40 @@ class InferredColumn(NamedTuple):
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All files below ``path``, typed by ``schema``; without one, every column is text."""
+    """All files below ``path``, typed by ``schema``; without one, every column is text.
+
+    Raises ``ValueError`` at once if a file's header does not name the columns of the ``schema``.
+    """
     reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-    return reader.csv(path, schema=schema)
+    if schema is None:
+        return reader.csv(path)
+    _check_headers(spark, path, StructType.fromDDL(schema).names)
+    return with_types(reader.csv(path, schema=text_schema(schema)), schema)
+
+
+def text_schema(schema: str) -> str:
+    """The same columns, all as text."""
+    return ", ".join(f"{quoted(name)} string" for name in StructType.fromDDL(schema).names)
+
+
+def with_types(text: DataFrame, schema: str) -> DataFrame:
+    """A table or stream of text fields, with those that ``schema`` names in their types."""
+    kinds = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    typed = (literal_of(named(c), kinds[c]) if c in kinds else named(c) for c in text.columns)
+    return text.select(*typed).toDF(*text.columns)
+
+
+def literal_of(field: Column, kind: DataType) -> Column:
+    """The value that a field spells, or null if it is no literal of the type. Times are in UTC."""
+    if isinstance(kind, IntegralType):
+        field = F.when(field.rlike(_INTEGER), field)
+    elif isinstance(kind, FractionalType):
+        field = F.when(field.rlike(_NUMBER), field)
+    elif isinstance(kind, TimestampType):
+        field = F.when(field.rlike(_ISO_TIME), field)
+        for lacking, completed in _TIME_DEFAULTS:
+            field = F.regexp_replace(field, lacking, completed)
+    return field.try_cast(kind)
 
 
 def infer_column_types(text: DataFrame) -> list[InferredColumn]:
@@ -69,28 +102,39 @@ def faulty_lines(lines: DataFrame, schema: str, text_col: str = "line_text") ->
     """The data lines that a typed read cannot take as they are.
 
     Adds ``field_count`` and ``bad_columns``, the filled fields that are no literal of their type.
-    The verdict comes from the parser that ``read_csv`` uses, and only the lines that it objects to
-    are taken apart.
+    The verdict comes from the parser that ``read_csv`` uses.
     """
-    names = StructType.fromDDL(schema).names
-    line = named(text_col)
-    checking = CSV_DIALECT | {"columnNameOfCorruptRecord": "_objection"}
-    objection = F.from_csv(line, f"{schema}, _objection string", checking)["_objection"]
-    as_text = ", ".join(f"{quoted(name)} string" for name in names)
-    parsed = lines.where((F.trim(line) != "") & objection.isNotNull()).withColumns(
-        {
-            "_typed": F.from_csv(line, schema, CSV_DIALECT),
-            "_text": F.from_csv(line, as_text, CSV_DIALECT),
-        }
-    )
+    fields, line, text = StructType.fromDDL(schema), named(text_col), F.col("_text")
+    # Behind a generator the line is parsed once, and not again for each field of the filter.
+    parsed = F.explode_outer(F.array(F.from_csv(line, text_schema(schema), CSV_DIALECT)))
     lost = [
-        F.when(F.expr(f"_text.{quoted(name)} != '' and _typed.{quoted(name)} is null"), name)
-        for name in names
+        F.when((text[f.name] != "") & literal_of(text[f.name], f.dataType).isNull(), f.name)
+        for f in fields
     ]
     field_count = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ","))
-    return parsed.withColumns(
-        {"field_count": field_count, "bad_columns": F.array_compact(F.array(*lost))}
-    ).drop("_typed", "_text")
+    return (
+        lines.where(F.trim(line) != "")
+        .withColumn("_text", parsed)
+        .withColumns({"field_count": field_count, "bad_columns": F.array_compact(F.array(*lost))})
+        .where((F.col("field_count") != len(fields)) | (F.size("bad_columns") > 0))
+        .drop("_text")
+    )
+
+
+def _check_headers(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Each file's first filled line must list the names, in any case and optionally in quotes."""
+    header = "(?i)^\ufeff?" + ",".join(f'"?{re.escape(name)}"?' for name in names) + "$"
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    foreign = (
+        lines.where(F.trim("value") != "")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by(F.col("value").rlike(header), "place").alias("fits"))
+        .where("not fits")
+        .first()
+    )
+    if foreign:
+        raise ValueError(f"the header of {foreign.file_path} is not {','.join(names)}")
 
 
 def _fitting_types(field: Column) -> Column:
@@ -103,7 +147,7 @@ def _fitting_types(field: Column) -> Column:
         .when(field.try_cast("bigint").isNotNull(), bigint)
         .otherwise(double)
     )
-    is_time = field.rlike(_ISO_TIME) & field.try_cast("timestamp").isNotNull()
+    is_time = literal_of(field, TimestampType()).isNotNull()
     return (
         F.when(field.rlike(_INTEGER), integer)
         .when(field.rlike(_NUMBER), double)

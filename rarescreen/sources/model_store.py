@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from rarescreen.errors import ModelStoreError, WrongModelKind
 from rarescreen.reporting import log
 from rarescreen.runtime import small_table
+from rarescreen.sources.versions import current_version, publish
 
 Stored = TypeVar("Stored", bound=MLReadable)
 
@@ -58,18 +59,20 @@ class _PlainReader(MLReader):
 
 
 def save_model(model: MLWritable, path: str) -> None:
-    """Save a fitted model in place of any earlier one."""
-    model.write().overwrite().save(path)
+    """Save a fitted model in place of any earlier one, which stays in use if the save fails."""
+    writer = model.write()
+    publish(writer.sparkSession, path, writer.save)
     log.info("saved a %s to %s", type(model).__name__, path)
 
 
 def load_model(spark: SparkSession, path: str, kind: type[Stored]) -> Stored:
     """Load a model of the given class, or say plainly why the path holds none."""
     try:
-        stored_kind = _read_metadata(spark, path)["class"].rpartition(".")[2]
+        folder = current_version(spark, path)
+        stored_kind = _read_metadata(spark, folder)["class"].rpartition(".")[2]
         if stored_kind != kind.__name__:
             raise WrongModelKind(f"{path} holds a {stored_kind}, not a {kind.__name__}")
-        return kind.load(path)
+        return kind.load(folder)
     except _READ_FAILURES as failure:
         raise ModelStoreError(f"the model at {path} is missing or unreadable") from failure
 

@@ -6,7 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarescreen.runtime import map_concurrently, task_slots
+from rarescreen.runtime import map_concurrently
+
+SPREAD_TASKS = "spark.rarescreen.spreadTasks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,15 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table for jobs that do much work per row.
 
-    A row group cannot be split, so a table of a few large ones would leave most of the cluster
-    idle. Their rows are dealt out to all task slots; tiny and large tables are read as they lie.
+    It is read as it lies, unless the setting ``SPREAD_TASKS`` names a number of tasks to deal its
+    rows out to. That helps with a few large row groups, which cannot be split.
     """
-    rows, slots = spark.read.parquet(path), task_slots(spark)
-    if slots / 2 <= rows.select().rdd.getNumPartitions() <= slots:
-        splits_with_rows = rows.selectExpr("spark_partition_id()").distinct().count()
-        if splits_with_rows <= slots / 4:
-            return rows.repartition(slots, "_metadata.row_index")
-    return rows
+    rows, tasks = spark.read.parquet(path), int(spark.conf.get(SPREAD_TASKS, "0"))
+    return rows.repartition(tasks, "_metadata.row_index") if tasks else rows
 
 
 def write_parquet(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rarescreen.layout import APPLICATION_CSV_SCHEMA, ID, SCORE
 from rarescreen.models.scoring import load_screening_model
-from rarescreen.plans.features import encode_with_saved
-from rarescreen.sources.csv_files import CSV_DIALECT
+from rarescreen.operators.encoding import FeatureEncoderModel
+from rarescreen.plans.features import vector_table
+from rarescreen.sources.csv_files import CSV_DIALECT, text_schema, with_types
+from rarescreen.sources.model_store import load_model
 from rarescreen.streaming.plumbing import FILES_PER_BATCH, append_to_table, first_deliveries
 
 
@@ -25,18 +27,20 @@ def ingest_csv(
 ) -> StreamingQuery:
     """Append every data line of arriving CSV files, with its ``file_name``, to a Parquet table.
 
-    With ``named_by_folder``, a file lies in pieces below a folder ``file_name=<name>``.
+    With ``named_by_folder``, a file lies in pieces below a folder ``file_name=<name>``. A file
+    whose header does not name the columns of ``schema`` stops the stream before it adds any row.
     """
     reader = spark.readStream.options(
-        header=True, maxFilesPerTrigger=files_per_batch, **CSV_DIALECT
+        header=True, enforceSchema=False, maxFilesPerTrigger=files_per_batch, **CSV_DIALECT
     )
+    text = text_schema(schema)
     if named_by_folder:
-        rows = reader.csv(input_path, schema=f"{schema}, file_name string, piece int").drop("piece")
+        rows = reader.csv(input_path, schema=f"{text}, file_name string, piece int").drop("piece")
     else:
         # The name comes escaped as in a URI, where a plus sign is no space.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        rows = reader.csv(input_path, schema=schema).withColumn("file_name", name)
-    return append_to_table(rows, output_path, checkpoint_path, every)
+        rows = reader.csv(input_path, schema=text).withColumn("file_name", name)
+    return append_to_table(with_types(rows, schema), output_path, checkpoint_path, every)
 
 
 def encode_feed(
@@ -47,7 +51,8 @@ def encode_feed(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each application's vector, built by saved encoders, to a table exactly once."""
-    vectors = encode_with_saved(first_deliveries(feed), encoder_path)
+    encoder = load_model(feed.sparkSession, encoder_path, FeatureEncoderModel)
+    vectors = vector_table(first_deliveries(feed, encoder.input_columns), encoder)
     return append_to_table(vectors, output_path, checkpoint_path, every)
 
 
@@ -57,9 +62,15 @@ def score_feed(
     output_path: str,
     checkpoint_path: str,
     every: str | None = None,
+    encoder_path: str | None = None,
 ) -> StreamingQuery:
-    """Append each application's verdict, given by a saved model, to a table exactly once."""
-    scored = load_screening_model(feed.sparkSession, model_path).transform(first_deliveries(feed))
+    """Append each application's verdict, given by a saved model, to a table exactly once.
+
+    A model that was trained from stored vectors needs the ``encoder_path`` of their encoders.
+    """
+    model = load_screening_model(feed.sparkSession, model_path, encoder_path)
+    needed = ["submitted_at", *model.stages[0].input_columns]
+    scored = model.transform(first_deliveries(feed, needed))
     verdicts = [name for name in (SCORE, "predicted", "flagged") if name in scored.columns]
     rows = scored.select(ID, "submitted_at", *verdicts)
     return append_to_table(rows, output_path, checkpoint_path, every)

@@ -49,7 +49,8 @@ def track_profile(
     feed: DataFrame, output_path: str, checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_profile`` up to date in a table, counting each application once."""
-    return keep_totals(daily_profile(first_deliveries(feed)), output_path, checkpoint_path, every)
+    once = first_deliveries(feed, ["submitted_at", *roles_by_type(feed).numbers])
+    return keep_totals(daily_profile(once), output_path, checkpoint_path, every)
 
 
 def track_confusion(

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rarescreen.functions.columns import quoted
 from rarescreen.layout import FEED_SCHEMA, ID, SCORE_LOG_SCHEMA
+from rarescreen.sources.versions import publish
 
 FILES_PER_BATCH = 1000
 
@@ -28,8 +30,8 @@ def read_score_log(
     return reader.parquet(path)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each application once, however late or often it arrives.
+def first_deliveries(feed: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The id and ``columns`` of each application once, however late or often it arrives.
 
     There is no watermark, as one would drop a late first delivery. The price is state that grows by
     one id per application, and only the id is kept. Spark's streaming deduplication does nothing
@@ -41,6 +43,8 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[ID]), value_set=batch[ID]))
 
+    # Spark cannot prune columns through a Python step, so they are chosen before it.
+    feed = feed.select(ID, *map(quoted, columns))
     return feed.mapInArrow(without_repeats, feed.schema).dropDuplicates([ID])
 
 
@@ -55,10 +59,12 @@ def append_to_table(
 def keep_totals(
     totals: DataFrame, output_path: str, checkpoint_path: str, every: str | None
 ) -> StreamingQuery:
-    """Replace a small Parquet table by the totals so far; a replayed batch writes the same."""
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: batch.hint("rebalance").write.mode("overwrite").parquet(output_path)
-    )
+    """Publish the totals so far for ``versions.read_current``; a replayed batch writes the same."""
+
+    def write(batch: DataFrame, _: int) -> None:
+        publish(batch.sparkSession, output_path, batch.hint("rebalance").write.parquet)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint_path, every)
 
 

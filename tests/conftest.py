@@ -1,7 +1,10 @@
 import os
+from dataclasses import replace
 
 import pytest
 
+from rarescreen.models import boosting, fitting
+from rarescreen.models.learners import Forest
 from rarescreen.runtime import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -42,6 +45,21 @@ def scattered_spark(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Every model gets a 25th of its trees, for tests of what a job returns and not of how well."""
+    estimator = Forest.estimator
+
+    def smaller(learner):
+        return replace(learner, n_estimators=max(learner.n_estimators // 25, 1))
+
+    def boost(jobs):
+        return boosting.boost([job._replace(learner=smaller(job.learner)) for job in jobs])
+
+    monkeypatch.setattr(fitting, "boost", boost)
+    monkeypatch.setattr(Forest, "estimator", lambda forest: estimator(smaller(forest)))
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -4,9 +4,13 @@ import inspect
 import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from rarescreen.cli import build_parser, main
+from rarescreen.errors import MismatchedEncoders
 from rarescreen.queries import evaluation_sql, preparation_sql, rebalancing_sql, streams_sql
+from rarescreen.queries.tables import csv_folder
+from rarescreen.sources.versions import read_current
 from tests.support import assert_same_rows, read, run_sql, usable_vectors
 
 
@@ -53,7 +57,7 @@ def test_a_stream_command_returns_once_it_has_caught_up(spark, small_tables, tmp
     paths = [f"--output={tmp_path}/table", f"--checkpoint={tmp_path}/checkpoint"]
     main(["stream-confusion", f"--input={small_tables}/model_scores*", *paths])
     expected = run_sql(streams_sql.DAILY_CONFUSION, small_tables)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), expected)
+    assert_same_rows(read_current(spark, f"{tmp_path}/table"), expected)
 
 
 @pytest.fixture
@@ -72,6 +76,8 @@ def test_the_wide_table_holds_every_dummy_and_no_constant(spark, written, small_
     wide = written("widen", "applications")
     given = read(small_tables, "applications").sort_values("transaction_id", ignore_index=True)
     dummies = pd.get_dummies(given.loc[:, "payment_type":"device_os"], dtype="int32")
+    assert wide.columns.str.lower().is_unique
+    wide.columns = wide.columns.str.replace(r"__\d+$", "", regex=True)
     pd.testing.assert_frame_equal(wide.iloc[:, -dummies.shape[1] :], dummies)
     assert "device_fraud_count" not in wide and wide.scaled__yearly_income.max() == 1
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
@@ -104,3 +110,31 @@ def test_a_baseline_is_saved_and_scores_the_feed(written, small_tables, tmp_path
     scored = written("score", "incoming_applications", model)
     assert len(scored) == len(read(small_tables, "incoming_applications"))
     assert scored.score.between(0, 1).all() and scored.score.nunique() > 1
+
+
+def test_excluding_a_column_makes_no_feature_of_the_ids(written, small_tables, tmp_path):
+    options = [f"--encoder={tmp_path}/encoders", "--exclude=velocity_6h"]
+    vectors = written("features", "applications", *options)
+    whole = run_sql(preparation_sql.MIN_MAX_VECTORS, small_tables)["features"]
+    assert len(vectors.features[0]) == len(whole[0]) - 1
+
+
+def test_the_workflows_model_scores_tables_and_streams(
+    spark, written, small_tables, tmp_path, few_trees
+):
+    work, saved = tmp_path / "work", [f"--model={tmp_path}/work/model"]
+    main(["workflow", f"--input={csv_folder(spark, small_tables)}", f"--work={work}"])
+    vectors = spark.read.parquet(f"{work}/vectors").where("fraud_bool in (0, 1)")
+    assert DecisionTreeClassifier(labelCol="fraud_bool", maxDepth=1).fit(vectors).numFeatures > 29
+
+    saved.append(f"--encoder={work}/encoders")
+    batch = written("score", "incoming_applications", *saved).drop_duplicates("transaction_id")
+    sink = [f"--output={tmp_path}/table", f"--checkpoint={tmp_path}/checkpoint"]
+    main(["stream-score", f"--input={small_tables}/incoming_applications*", *saved, *sink])
+    stream = pd.read_parquet(tmp_path / "table").sort_values("transaction_id")
+    assert list(stream.score) == list(batch.score) and batch.score.nunique() > 1
+
+    refit = [f"--input={work}/applications", f"--output={tmp_path}/vectors", "--scaler=standard"]
+    main(["features", *refit, saved[1]])
+    with pytest.raises(MismatchedEncoders):
+        written("score", "applications", *saved)

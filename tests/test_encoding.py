@@ -56,14 +56,13 @@ def test_a_restricted_encoder_builds_only_the_named_slots(rows):
     np.testing.assert_array_equal(vectors_of(encoder.transform(rows)), [[0], [0], [1], [0]])
 
 
-def test_unusable_requests_are_refused(rows, monkeypatch):
+def test_unusable_requests_are_refused(rows):
     with pytest.raises(ValueError, match="unknown scaler 'robust'"):
         FeatureEncoder("robust")
     with pytest.raises(ValueError, match="no string or numeric column"):
         FeatureEncoder().fit(rows.select("transaction_id", "fraud_bool"))
-    monkeypatch.setattr(encoding, "MOST_CATEGORIES", 1)
     with pytest.raises(ValueError, match="exclude columns such as 'kind'"):
-        FeatureEncoder().fit(rows)
+        FeatureEncoder(most_categories=1).fit(rows)
 
 
 def test_the_wide_dummy_table_keeps_names_apart_that_differ_in_case(rows):

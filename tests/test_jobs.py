@@ -12,15 +12,20 @@ from rarescreen.models.learners import AdaBoost, BoostedTrees, decision_tree
 from rarescreen.models.scoring import Verdict, load_screening_model
 from rarescreen.models.tuning import Grid
 from rarescreen.operators import neighbours
+from rarescreen.operators.trials import FOLD_METRICS, summarise_folds
 from rarescreen.plans import workflow
 from rarescreen.plans.boosting import train_from_vectors
 from rarescreen.plans.conversion import convert_csv
 from rarescreen.plans.deployment import build_final_model
+from rarescreen.plans.holdout import train_and_test
 from rarescreen.plans.study import run_study
+from rarescreen.plans.wide_table import write_wide_table
 from rarescreen.queries.tables import csv_folder
+from rarescreen.runtime import small_table
+from rarescreen.sources.csv_files import faulty_lines
 from rarescreen.sources.line_archive import restore_files
 from rarescreen.sources.model_store import save_model
-from tests.support import assert_same_rows, to_pandas
+from tests.support import assert_same_rows, to_pandas, vector_frame
 
 SMALL = BoostedTrees(n_estimators=3, max_depth=2, learning_rate=0.3)
 
@@ -43,6 +48,73 @@ def test_conversion_offers_three_typings(spark, tmp_path):
     assert sorted(text.collect())[1] == ("2", "n/a", "1")
 
 
+def test_only_literals_are_converted_and_the_others_reported(scattered_spark, tmp_path):
+    spark, schema = scattered_spark, "at timestamp, size double"
+    # Made up for the test: fields that only a lenient parser takes, then one time in three ways.
+    lines = ["12:30,30d", ",0x1p3"]
+    lines += ["1970-01-02,1e1", "1970-01-02 01:00+01,", "1970-01-02T00:00:00,"]
+    (tmp_path / "in.csv").write_text("\n".join(['"AT",size', *lines]))
+    copy = convert_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", schema=schema)
+    values = [(None, None)] * 2 + [(86_400, 10)] + [(86_400, None)] * 2
+    assert copy.selectExpr("unix_seconds(at)", "size").collect() == values
+    report = faulty_lines(small_table(spark, zip(lines), "line_text string"), schema)
+    assert report.collect() == [(lines[0], 2, ["at", "size"]), (lines[1], 2, ["size"])]
+
+
+def test_one_foreign_header_fails_the_conversion_before_it_writes(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("id,age\n1,30\n")
+    (tmp_path / "2.csv").write_text("age,id\n30,2\nid,age\n")
+    with pytest.raises(ValueError, match="header of .*2.csv is not id,age"):
+        convert_csv(spark, str(tmp_path), f"{tmp_path}/out", schema="id int, age int")
+    assert not (tmp_path / "out").exists()
+
+
+def test_copies_of_a_line_are_sampled_one_by_one(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("fraud_bool\n" + "0\n" * 5000)
+    convert_csv(spark, *(f"{tmp_path}/{name}" for name in ("in.csv", "out", "part")), types="text")
+    assert spark.read.parquet(f"{tmp_path}/part").count() == pytest.approx(500, rel=0.15)
+
+
+def test_a_table_without_ids_is_split_alike_however_it_is_stored(applications):
+    bare = applications.drop("transaction_id")
+    stored = (bare.union(bare), bare.union(bare).repartition(5))
+    first, second = (train_and_test(rows, SMALL)[1].toArrow() for rows in stored)
+    assert_same_rows(first, second)
+    assert first.num_rows == 2 * bare.where("fraud_bool in (0, 1)").count()
+
+
+def test_the_wide_table_orders_names_and_drops_its_features(spark, tmp_path):
+    kinds = ["a", "A", "a__2", "", None, "x, y.z"] * 2
+    rows = [(n, None, [0, 1, np.inf][n % 3], kind, "same", 5, n) for n, kind in enumerate(kinds)]
+    features = "few double, k string, s string, one int, many int"
+    schema = f"transaction_id long, fraud_bool int, {features}"
+    wide = write_wide_table(small_table(spark, rows, schema), str(tmp_path), replace=True)
+    dummies = ["k_", "k_A", "k_a__2", "k_a__2__2", "k_x, y.z"]
+    assert wide.rows.columns == ["transaction_id", "fraud_bool", "scaled__many", "few", *dummies]
+    packed = sorted(wide.packed().collect())
+    assert packed[4] == (4, None, [4 / 11, 1, 0, 0, 0, 0, 0], [])
+    assert packed[11] == (11, None, [1, None, 0, 0, 0, 0, 1], ["k_x, y.z"])
+
+
+def test_folds_that_agree_deviate_by_exactly_zero(scattered_spark):
+    figures = (f"(id % 150) / 151 as {metric}" for metric in FOLD_METRICS)
+    folds = scattered_spark.range(0, 1050, 1, 4).selectExpr("id % 150 as trial", *figures)
+    assert summarise_folds(folds, ["trial"]).where("std_dev != 0").isEmpty()
+
+
+def test_distant_classes_are_still_oversampled_and_gaps_counted(spark, tmp_path, reports):
+    labels = np.arange(210) < 10
+    points = (np.arange(210) + 1000.0 * labels)[:, None]
+    points[-3:] = np.nan
+    paths = f"{tmp_path}/vectors", f"{tmp_path}/model"
+    vector_frame(spark, points, labels).write.parquet(paths[0])
+    with pytest.raises(ValueError, match="ratio"):
+        train_from_vectors(spark, *paths, ratio=-1)
+    train_from_vectors(spark, *paths, fraction=1.0, learner=SMALL)
+    assert "59 fraud and 197 other rows after" in reports.text
+    assert "ignored 3 labelled rows" in reports.text
+
+
 def test_conversion_checks_the_label_before_it_writes(spark, tmp_path):
     (tmp_path / "in.csv").write_text("id\n1\n")
     paths = (str(tmp_path / name) for name in ("in.csv", "out", "sample"))

@@ -8,33 +8,57 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rarescreen.errors import ModelStoreError, WrongModelKind
-from rarescreen.models.fitting import fit, fit_many
+from rarescreen.models.fitting import fit
 from rarescreen.models.learners import AdaBoost, BoostedTrees, Forest, decision_tree
-from rarescreen.models.scoring import load_screening_model, with_score, with_threshold
-from rarescreen.models.subforests import subforest_scores
+from rarescreen.models.scoring import Verdict, load_screening_model, with_score, with_threshold
 from rarescreen.models.training_set import TrainingSet
-from rarescreen.models.tuning import GRIDS, Grid
+from rarescreen.models.tuning import GRIDS, Grid, growing_forest_scores
 from rarescreen.operators.encoding import FeatureEncoder
 from rarescreen.plans.comparison import compare_samplers, tune_family
 from rarescreen.plans.holdout import train_model
-from rarescreen.sources.model_store import save_model
+from rarescreen.sources.model_store import load_model, save_model
 from tests.support import assert_same_rows, roc_auc, to_pandas, vector_frame
 
 
-@pytest.mark.parametrize("criterion", ["gini", "entropy"])
-def test_part_of_a_forest_scores_like_a_forest_fitted_to_that_shape(spark, criterion):
+@pytest.fixture(scope="module")
+def cloud(spark):
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(400, 3))
-    rows = vector_frame(spark, points, points.prod(axis=1) + points[:, 0] > rng.normal(size=400))
-    training = TrainingSet.of(rows)
-    whole = Forest(3, criterion, max_depth=5, max_features="all", bootstrap=False)
-    shapes = [(1, 2), (2, 3), (3, 5)]
-    jobs = {s: (replace(whole, n_estimators=s[0], max_depth=s[1]), training) for s in shapes}
-    models = fit_many(jobs, lambda _, model: model)
-    parts = to_pandas(rows.select(subforest_scores(spark, models[3, 5], shapes).alias("scores")))
-    for shape, scores in zip(shapes, np.stack(parts.scores).T):
-        expected = to_pandas(with_score(rows, models[shape])).score
-        np.testing.assert_allclose(scores, expected, atol=1e-12)
+    points = rng.normal(size=(400, 9))
+    return vector_frame(spark, points, points[:, :3].sum(axis=1) > rng.normal(size=400))
+
+
+def test_a_growing_forest_scores_as_the_mean_of_its_different_trees(cloud):
+    training, forest = TrainingSet.of(cloud), Forest(max_depth=4, classify=True)
+    parts = [replace(forest, n_estimators=2), replace(forest, n_estimators=3, seed=forest.seed + 2)]
+    trees = [tree for part in parts for tree in fit(part, training).trees]
+    votes = np.array([to_pandas(with_score(cloud, tree)).score for tree in trees])
+    assert len(np.unique(votes, axis=0)) == 5
+    scores = np.stack(to_pandas(growing_forest_scores(forest, [5, 2], training, cloud)).score)
+    np.testing.assert_allclose(scores.T, [votes.mean(axis=0), votes[:2].mean(axis=0)], atol=1e-12)
+
+
+def test_the_grids_use_one_estimator_for_both_criteria(spark):
+    for family in ("decision_tree", "random_forest"):
+        assert len({type(learner.estimator()) for learner in GRIDS[family].candidates()}) == 1
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, cloud, monkeypatch):
+    monkeypatch.setattr("rarescreen.models.training_set.FEWEST_ROWS_PER_TASK", 100)
+    scores = []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = fit(Forest(3, max_depth=3), TrainingSet.of(cloud.repartition(cores)))
+        scores.append(with_score(cloud, model))
+    assert_same_rows(*scores)
+
+
+def test_a_failed_save_leaves_the_earlier_model_in_use(spark, tmp_path):
+    save_model(Verdict(threshold=0.1), str(tmp_path))
+    unwritable = Verdict(threshold=0.2)
+    unwritable.state["threshold"] = object()
+    with pytest.raises(TypeError):
+        save_model(PipelineModel([Verdict(threshold=0.2), unwritable]), str(tmp_path))
+    assert load_model(spark, str(tmp_path), Verdict).state == {"threshold": 0.1}
 
 
 def test_a_tree_ranks_rows_even_where_fraud_is_never_the_majority(spark):

@@ -5,8 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rarescreen.queries import evaluation, preparation, sampling
-from rarescreen.runtime import session_setting, task_slots
-from rarescreen.sources.tables import read_spread
+from rarescreen.sources.tables import SPREAD_TASKS, read_spread
 from tests.support import assert_same_rows
 
 
@@ -41,12 +40,12 @@ def test_rows_are_neither_shuffled_nor_passed_through_python(spark, small_tables
     assert not [word for word in ("Exchange", "Join", "Python", "Arrow") if word in plan]
 
 
-@pytest.mark.parametrize("group_rows, is_spread", [(40_000, True), (500, False)])
-def test_only_a_table_of_few_row_groups_is_spread(spark, tmp_path, plan_of, group_rows, is_spread):
-    table = pa.table({"transaction_id": [7] * 40_000, "value": range(40_000)})
-    pq.write_table(table, tmp_path / "table.parquet", row_group_size=group_rows)
-    with session_setting(spark, "spark.sql.files.openCostInBytes", "1000"):
-        rows = read_spread(spark, str(tmp_path))
-        assert ("Exchange" in plan_of(rows)) == (is_spread and task_slots(spark) >= 4)
-        assert rows.selectExpr("spark_partition_id()").distinct().count() > task_slots(spark) / 4
-        assert_same_rows(rows, table)
+def test_a_table_is_spread_only_on_request(spark, tmp_path, plan_of):
+    table = pa.table({"transaction_id": [7] * 4000, "value": range(4000)})
+    pq.write_table(table, tmp_path / "table.parquet")
+    assert "Exchange" not in plan_of(read_spread(spark, str(tmp_path)))
+    asking = spark.newSession()
+    asking.conf.set(SPREAD_TASKS, "5")
+    rows = read_spread(asking, str(tmp_path))
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 5
+    assert_same_rows(rows, table)

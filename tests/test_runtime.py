@@ -49,7 +49,7 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, capsys
     assert dict(joined.collect()) == {"a": 1, None: 2, "b": None}
 
 
-def test_a_long_report_says_that_it_goes_on(spark, caplog):
+def test_a_report_loses_no_row_and_no_character(spark, caplog):
     with caplog.at_level(logging.INFO, "rarescreen"):
-        report_table("numbers", spark.range(500))
-    assert "numbers" in caplog.text and "more rows follow" in caplog.text
+        report_table("numbers", spark.range(500).selectExpr("repeat('x', 60) || id as name"))
+    assert "numbers" in caplog.text and "x" * 60 + "499" in caplog.text

@@ -6,6 +6,7 @@ import pytest
 
 from rarescreen.operators.correlation import correlations
 from rarescreen.operators.mutual_information import neighbour_information
+from rarescreen.plans.feature_selection import select_features
 from rarescreen.queries import selection, selection_sql
 from rarescreen.runtime import small_table
 from tests.support import assert_same_rows, read, run_sql, to_pandas
@@ -130,3 +131,13 @@ def test_selection_gives_every_feature_all_verdicts(spark, awkward_tables, tmp_p
     assert named(verdicts.by_mutual_info) == named(verdicts.kind == "continuous")
     assert verdicts.importance.sum() == pytest.approx(1)
     assert not verdicts.importance[verdicts.kind == "constant"].any()
+
+
+def test_selection_stores_whole_score_tables_and_takes_their_best(applications, tmp_path):
+    verdicts = to_pandas(select_features(applications, str(tmp_path), best=4))
+    scores = {s: pd.read_parquet(tmp_path / s) for s in ("chi2", "mutual_info", "importance")}
+    assert len(scores["importance"]) == len(verdicts)
+    assert len(scores["mutual_info"]) == (verdicts.kind == "continuous").sum() > 4
+    for score in ("chi2", "mutual_info"):
+        best = scores[score].nlargest(4, score).feature
+        assert set(verdicts.feature[verdicts[f"by_{score}"]]) == set(best)

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rarescreen.models.learners import BoostedTrees
@@ -9,6 +10,7 @@ from rarescreen.operators.encoding import FeatureEncoder
 from rarescreen.plans.features import vector_table
 from rarescreen.plans.holdout import train_model
 from rarescreen.sources.model_store import save_model
+from rarescreen.sources.versions import read_current
 from rarescreen.streaming import intake, monitoring
 from rarescreen.streaming.plumbing import read_feed, read_score_log
 from tests.support import assert_same_rows
@@ -26,7 +28,7 @@ def interrupted(spark, tmp_path):
                 commit.unlink()
             deliver(inbox)
             start(str(inbox), str(output), str(checkpoint)).awaitTermination()
-        return spark.read.parquet(str(output))
+        return read_current(spark, str(output))
 
     return run
 
@@ -95,3 +97,24 @@ def test_late_scores_update_their_day(spark, awkward_tables, interrupted):
         in_parts(path, slice(500), slice(500, None)),
     )
     assert_same_rows(table, monitoring.daily_confusion(spark.read.parquet(path)))
+
+
+def test_the_csv_stream_is_strict_about_literals_and_headers(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("inbox", "out", "checkpoint")]
+    (tmp_path / "inbox").mkdir()
+    # Made up for the test: fields that only a lenient parser takes, then a foreign file.
+    (tmp_path / "inbox" / "1.csv").write_text("at,size\n12:30,30d\n,0x1p3\n")
+    intake.ingest_csv(spark, *paths, schema="at timestamp, size double").awaitTermination()
+    (tmp_path / "inbox" / "2.csv").write_text("size,age\n1,2\n")
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        intake.ingest_csv(spark, *paths, schema="at timestamp, size double").awaitTermination()
+    assert spark.read.parquet(paths[1]).collect() == [(None, None, "1.csv")] * 2
+
+
+def test_a_stream_reads_only_the_columns_that_it_needs(spark, small_tables, tmp_path, capsys):
+    feed = read_feed(spark, f"{small_tables}/incoming_applications*")
+    query = monitoring.track_profile(feed, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    query.explain()
+    (scan,) = (line for line in capsys.readouterr().out.splitlines() if "FileScan" in line)
+    assert "customer_age" in scan and "account_id" not in scan and "payment_type" not in scan

@@ -1,4 +1,7 @@
-"""The models at their full size, judged on rows that they have not seen."""
+"""The models at their full size, judged on rows that they have not seen.
+
+``test_training_shapes`` checks in less time what the slow ones among them return.
+"""
 
 import numpy as np
 import pytest
@@ -90,9 +93,21 @@ def test_the_workflow_learns_from_raw_files(run):
     assert area(rows[~rows.sampled]) >= 0.7
 
 
+@slow
+def test_a_table_without_ids_gives_good_folds_and_a_good_test(run):
+    rows = run(training.table_without_ids_job)
+    assert min(area(part) for _, part in rows.groupby("split")) >= 0.78
+
+
 @slow
 @pytest.mark.parametrize(
-    "query", [training.saved_model_scoring, streams.stream_score_applications], ids=query_name
+    "query",
+    [
+        training.saved_model_scoring,
+        training.csv_to_verdict_workflow,
+        streams.stream_score_applications,
+    ],
+    ids=query_name,
 )
 def test_a_saved_model_recognises_forms_that_come_again(run, history, medium_tables, query):
     rows, feed = run(query), read(medium_tables, "incoming_applications")
