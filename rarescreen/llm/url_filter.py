@@ -104,11 +104,14 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         urls.path_of(F.col("address")).alias("path"),
         F.explode(urls.parent_domains(F.col("host"))).alias("domain"),
     )
+    # A path is looked up once per length of its domain's rules, however many rules there are.
+    lengths = usable.select("domain", F.length("prefix").alias("length")).distinct()
     rule = F.concat("domain", "prefix")
     precedence = F.struct((-F.length(rule)).alias("shortness"), "action", rule.alias("rule"))
     return (
-        candidates.join(usable, "domain")
-        .where(F.col("path").startswith(F.col("prefix")))
+        candidates.join(stored(lengths, "rule-lengths"), "domain")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(usable, ["domain", "prefix"])
         .groupBy("address")
         .agg(F.min(precedence).alias("best"))
         .select("address", "best.action", "best.rule")

@@ -52,17 +52,17 @@ def declared_aliases(html: Column) -> Column:
     return F.filter(F.transform(tags, target), lambda written: written != "")
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The URL that a ``reference``, which may be relative, names on the page at ``base``."""
+def resolve(base: Column, link: Column) -> Column:
+    """The URL that a ``link``, which may be relative, names on the page at ``base``."""
     origin = F.concat(_part(base, 1), _part(base, 2))
-    path = F.regexp_extract(reference, r"^[^?#]*", 0)
-    rest = F.regexp_extract(reference, r"(?s)[?#].*", 0)
+    path = F.regexp_extract(link, r"^[^?#]*", 0)
+    rest = F.regexp_extract(link, r"(?s)[?#].*", 0)
     folder = F.concat(F.regexp_extract(path_of(base), r"(?s)^(.*)/", 1), F.lit("/"))
     full_path = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(_part(base, 1), F.substr(reference, F.lit(3))))
-        .when(reference.startswith("?"), F.concat(origin, path_of(base), reference))
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(_part(base, 1), F.substr(link, F.lit(3))))
+        .when(link.startswith("?"), F.concat(origin, path_of(base), link))
         .when(path == "", base)
         .otherwise(F.concat(origin, _without_dot_segments(full_path), rest))
     )

@@ -82,11 +82,11 @@ def test_blocks_reach_every_alias_except_explicitly_allowed_ones(spark):
     assert [row.page_id for row in found if row.inherited_rule == "example.com/de/"] == [0, 1, 2, 4]
 
 
-def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y/../x", "..", "../../../g", "ftp://z/"]
-    pairs = [(base, ref) for base in ("http://a/b/c/d?q", "https://a") for ref in references]
-    table = small_table(spark, pairs, "base string, reference string")
-    resolved = table.withColumn("url", urls.resolve(F.col("base"), F.col("reference")))
+def test_links_resolve_as_in_the_standard_library(spark):
+    links = ["g", "./g", "g/", "/g", "//h/g", "?y", "g?y/../x", "..", "../../../g", "ftp://z/"]
+    pairs = [(base, link) for base in ("http://a/b/c/d?q", "https://a") for link in links]
+    table = small_table(spark, pairs, "base string, link string")
+    resolved = table.withColumn("url", urls.resolve(F.col("base"), F.col("link")))
     assert rows_in_order(resolved) == in_order((*pair, urljoin(*pair)) for pair in pairs)
 
 
