@@ -21,7 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rarescreen.llm.arrays import SPREAD, changes, expand
@@ -29,14 +29,16 @@ from rarescreen.llm.corpus import in_lots, keyed_texts, rows_of, stored, unboxed
 from rarescreen.llm.radix import DIGIT_BYTES, equal_groups
 from rarescreen.llm.spans import SPAN_ROWS, cut_runs, pack_spans, runs_by_document
 from rarescreen.llm.stretches import Piece, Stretches, concatenated, cut_stretches, decompressed
+from rarescreen.runtime import task_slots
 
 # At most this many keys, 8 MB, are broadcast as crowded. Any others are sorted the ordinary way.
 MOST_CROWDED_KEYS = 1 << 20
 _DRAWS_PER_BUCKET = 64
 _LEAST_BUCKET_BITS = 5
 _BITS_PER_SHUFFLE = 8
+_BUCKETS_PER_TASK = 8
 _PIECE_BYTES = 1 << 15
-_BLOCKS = "bucket bigint, places binary, rows binary"
+_BLOCKS = "bucket int, places binary, rows binary"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -81,16 +83,21 @@ def repeated_spans(texts: DataFrame, sort: SuffixSort) -> DataFrame:
     """``SPAN_ROWS`` that cover the repeated windows of ``keyed_texts``, not yet merged."""
     bits, crowded_keys = _plan_buckets(texts, sort)
     crowded = texts.sparkSession.sparkContext.broadcast(crowded_keys)
+    slots = task_slots(texts.sparkSession)
+    tasks = min(2**bits, max(2**bits // _BUCKETS_PER_TASK, 8 * slots))
+
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(tasks, "bucket").groupBy("bucket")
 
     def deal_further(blocks: DataFrame, known_bits: int) -> DataFrame:
-        return blocks.groupBy("bucket").applyInArrow(
+        return by_bucket(blocks).applyInArrow(
             lambda bucket: pa.table(_deal(_unpacked(bucket), known_bits, bits)), _BLOCKS
         )
 
     def sorted_wave(wave: int) -> DataFrame:
         blocks = texts.mapInArrow(partial(_first_blocks, sort, crowded, wave, bits), _BLOCKS)
         blocks = reduce(deal_further, range(_BITS_PER_SHUFFLE, bits, _BITS_PER_SHUFFLE), blocks)
-        spans = blocks.groupBy("bucket").applyInArrow(
+        spans = by_bucket(blocks).applyInArrow(
             lambda bucket: _sort_bucket(_unpacked(bucket), sort.window), SPAN_ROWS
         )
         return stored(spans, "repeated-windows")
@@ -185,7 +192,7 @@ def _deal(lot: Stretches, known_bits: int, bits: int) -> pa.RecordBatch:
         salt = zlib.crc32(blocks[-1][0]) % (1 << open_bits)
         buckets.append(int(prefix[members[0]]) << open_bits | salt)
     places, rows = zip(*blocks)
-    return pa.record_batch({"bucket": buckets, "places": places, "rows": rows})
+    return pa.record_batch({"bucket": np.int32(buckets), "places": places, "rows": rows})
 
 
 def _sort_bucket(bucket: Stretches, window: int) -> pa.Table:
