@@ -10,7 +10,7 @@ factor, and the work per query hardly grows with the table.
 
 Skew is met on both sides: copies of one vector are thinned to those that can win a tie, an overfull
 cell is split into parts by a tree of its own, and the queries of a popular cell are spread over
-several tasks. Only the tree of cells, whose size is checked, is held by the driver.
+several tasks. Only the tree of cells, whose size is checked, is sent to every task.
 """
 
 from __future__ import annotations
