@@ -61,17 +61,18 @@ def judge_urls(
     )
     ruled = stored(_best_rules(addresses, rules), "ruled-addresses")
 
+    # Addresses compress so well that Spark would take large tables of them for ones to broadcast.
     def grouped(rows: DataFrame) -> DataFrame:
-        alias_group = F.coalesce("alias_group", "address")
-        return rows.join(groups, "address", "left").withColumn("alias_group", alias_group)
+        joined = rows.join(groups.hint("merge"), "address", "left")
+        return joined.withColumn("alias_group", F.coalesce("alias_group", "address"))
 
     blocks = grouped(ruled.where(F.col("action") == BLOCK)).groupBy("alias_group")
     blocks = stored(blocks.agg(F.min("rule").alias("group_rule")), "blocked-groups")
     by_alias = F.when(F.col("group_rule").isNull(), ALLOW).otherwise(BLOCK)
     return (
         grouped(seen)
-        .join(blocks, "alias_group", "left")
-        .join(ruled, "address", "left")
+        .join(blocks.hint("merge"), "alias_group", "left")
+        .join(ruled.hint("merge"), "address", "left")
         .select(
             F.col("id").alias(id_col),
             urls.host_of(F.col("address")).alias("host"),
