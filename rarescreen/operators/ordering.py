@@ -7,6 +7,7 @@ range to the next.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -19,6 +20,8 @@ from rarescreen.runtime import materialize
 
 RANGE = "_range"
 PLACE = "_place"
+# A window buffers the rows of its range.
+ROWS_PER_RANGE = 1_000_000
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -33,9 +36,19 @@ def into_ranges(
 ) -> DataFrame:
     """Sort ``rows`` and add the number of each row's ``RANGE`` and its ``PLACE`` there, from 0.
 
+    Unless the number of ``ranges`` is given, it grows with the data: a table gets one for every
+    ``ROWS_PER_RANGE`` rows as soon as that is more than the session's shuffle partitions.
+
     Spark picks the range borders from a random sample, so the result is checkpointed: everything
     that reads it sees the same borders, even after the loss of an executor.
     """
+    if ranges is None:
+        # The count, the sample and the shuffle all read the rows.
+        rows = materialize(rows)
+        needed = math.ceil(rows.count() / ROWS_PER_RANGE)
+        # Spark merges small ranges only if it chooses their number, so it may where that is enough.
+        if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            ranges = needed
     ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
     numbers = {
         RANGE: F.spark_partition_id(),
@@ -73,7 +86,7 @@ def running_totals(
         return ranged.coalesce(ranges).withColumns(local)
 
     # Only the first and the last group of a range can reach into another one, so the broadcast
-    # holds at most two rows per shuffle partition.
+    # holds at most two rows per range.
     carries = F.broadcast(_carries(ranged, groups, amounts))
     by_range = ranged if again else ranged.repartitionById(ranges, RANGE)
     return (
@@ -96,7 +109,7 @@ def with_rank(
         counted = running_totals(ranged.withColumn("_rows", F.lit(1)), groups, ["_rows"])
         return counted.select(*map(quoted, rows.columns), F.col("_rows_so_far").alias(name))
 
-    # One number per shuffle partition.
+    # One number per range.
     last = _range_count(ranged) - 1
     sizes = dict(ranged.groupBy(RANGE).count().collect()) if last else {}
     starts = accumulate((sizes.get(number, 0) for number in range(last)), initial=1)

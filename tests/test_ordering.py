@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rarescreen.operators import ordering
 from rarescreen.operators.ordering import PLACE, RANGE, into_ranges, running_totals, with_rank
 from rarescreen.operators.quantiles import BinnedValues
 from rarescreen.runtime import small_table
@@ -41,6 +42,15 @@ def test_ranks_equal_a_plain_window(rows, groups):
     assert with_rank(rows.limit(0), ["key"], groups).count() == 0
 
 
+def test_ranges_grow_in_number_with_the_rows(rows, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
+    sizes = dict(into_ranges(rows, ["team", "key"]).groupBy(RANGE).count().collect())
+    assert len(sizes) == 30 and max(sizes.values()) < 150
+    window = Window.partitionBy("team").orderBy("key")
+    expected = rows.withColumn("rank_no", F.row_number().over(window))
+    assert_same_rows(with_rank(rows, ["key"], ["team"]), expected)
+
+
 def test_quantiles_and_moments_are_exact_for_any_spread_of_values(scattered_spark):
     rng = np.random.default_rng(0)
     samples = {
