@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 200_000
 SHARD_BYTES = 24 << 20
 _BIAS = 0
+# A stem has one feature for each of these numbers of different words that a text builds on it.
+_STEM_FORMS = (1, 2, 4)
 _LOT_BYTES = 2 << 20
 _TEXT_OVERHEAD = 256
 
@@ -36,6 +39,9 @@ _TEXT_OVERHEAD = 256
 class HashedGrams:
     """The n-grams of up to ``order`` words, and pairs with up to ``skips`` words between them.
 
+    Inflections and compounds of an insult are each too rare to be learned, so a single word also
+    counts under its stems: its first letters, for each length in ``stems`` that it exceeds.
+
     A text has a feature or not. Single words hash into one half of the ``2**bits`` features and
     the far more numerous combinations into the other, so that these cannot drown them. Every text
     has feature 0, the bias.
@@ -44,9 +50,10 @@ class HashedGrams:
     bits: int = 22
     order: int = 2
     skips: int = 2
+    stems: tuple[int, ...] = (4, 5, 6, 7)
 
     def __post_init__(self) -> None:
-        if not (2 <= self.bits <= 24 and self.order >= 1 and self.skips >= 0):
+        if not (4 <= self.bits <= 24 and min([self.order, *self.stems]) >= 1 and self.skips >= 0):
             raise ValueError(f"unusable features: {self}")
 
     def of(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
@@ -62,19 +69,16 @@ class HashedGrams:
         """Arrays of text number << 32 | feature."""
         lowered = [text.decode(errors="replace").lower().encode() for text in texts]
         terms, words, counts = split_words(lowered)
-        hashed = map(xxhash.xxh3_64_intdigest, terms.to_numpy(zero_copy_only=False))
-        hashes = np.fromiter(hashed, np.uint64, len(terms))[words]
+        hashes = _hashes(terms)[words]
         owners = np.arange(len(texts)) << 32
         owner, half = np.repeat(owners, counts), 1 << self.bits - 1
 
-        def top_bits(values: np.ndarray) -> np.ndarray:
-            return (values >> np.uint64(65 - self.bits)).view(np.int64)
-
         def within_texts(grams: np.ndarray, reach: int) -> np.ndarray:
-            return (owner[reach:] | half | top_bits(grams))[owner[reach:] == owner[:-reach]]
+            return (owner[reach:] | half | self._slots(grams))[owner[reach:] == owner[:-reach]]
 
         yield owners | _BIAS
-        yield owner | top_bits(hashes).clip(_BIAS + 1)
+        yield owner | self._slots(hashes).clip(_BIAS + 1)
+        yield from self._stem_entries(terms.cast(pa.large_string()), np.sort(owner | words))
         grams = hashes
         for reach in range(1, self.order):
             grams = (grams[:-1] * SPREAD + hashes[reach:]) * SPREAD
@@ -82,6 +86,24 @@ class HashedGrams:
         for reach in range(2, self.skips + 2):
             yield within_texts((~hashes[:-reach] * SPREAD + hashes[reach:]) * SPREAD, reach)
 
+    def _stem_entries(self, terms: pa.Array, uses: np.ndarray) -> Iterator[np.ndarray]:
+        """The entries of the stems, from sorted ``uses`` of text number << 32 | term number."""
+        uses = uses[changes(uses)]
+        term = uses & 0xFFFFFFFF
+        owner, letters = uses - term, pc.utf8_length(terms).to_numpy()[term]
+        for length in self.stems:
+            stems = pc.utf8_slice_codeunits(terms, 0, length).dictionary_encode()
+            slots = self._slots(~_hashes(stems.dictionary))[stems.indices.to_numpy()]
+            entries = np.sort((owner | slots[term])[letters > length])
+            firsts = np.flatnonzero(changes(entries))
+            forms = np.diff(firsts, append=len(entries))
+            for level, least in enumerate(_STEM_FORMS):
+                yield entries[firsts[forms >= least]] ^ level
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the hashes fall within one half of the features."""
+        return (hashes >> np.uint64(65 - self.bits)).view(np.int64)
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -209,6 +231,11 @@ def fit_toxicity(
     return ToxicityModel(grams, model["feature"].to_numpy(), model["weight"].to_numpy())
 
 
+def _hashes(terms: pa.Array) -> np.ndarray:
+    spelled = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(terms))
+
+
 def _sigmoid(margin: float) -> float:
     odds = math.exp(-abs(margin))
     return (1 if margin >= 0 else odds) / (1 + odds)

@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -40,13 +40,34 @@ def test_features_are_words_pairs_and_skip_grams_of_one_text():
     assert four.tolist() == same.tolist() and empty.tolist() == [0]
 
 
+def test_stems_count_the_different_words_of_one_text_that_share_them():
+    # Made-up words on the stem "zörp", some repeated and one no longer than the stem.
+    texts = ["zörp zörped zörped zörping zörpish zörpily", "", "zörped", prose(3, 400)]
+    encoded = [text.encode() for text in texts]
+    grams, plain = HashedGrams(bits=24, stems=(4, 5)), HashedGrams(bits=24, stems=())
+    for text, full, without in zip(texts, grams.of(encoded), plain.of(encoded), strict=True):
+        forms = Counter(word[:n] for word in set(text.split()) for n in (4, 5) if len(word) > n)
+        expected = sum(count >= least for count in forms.values() for least in (1, 2, 4))
+        assert set(without) <= set(full) and len(full) == len(without) + expected
+        assert full.tolist() == next(grams.of([text.encode()])).tolist()
+
+
+def test_unseen_forms_of_a_learned_stem_are_rejected(spark):
+    # A made-up insult whose ending differs in every document.
+    texts = [f"{prose(n, 20)} {'plain' if n % 4 else 'zorpa'}{n:x}x" for n in range(400)]
+    labels = small_table(spark, [(n, int(n % 4 == 0)) for n in range(300)], LABELS)
+    table = documents(spark, [*enumerate(texts)])
+    kept = fit_toxicity(table, labels).drop_toxic(table).where("doc_id >= 300")
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(300, 400) if n % 4]
+
+
 def test_held_out_documents_of_a_table_are_told_apart(spark, medium_tables):
     scores = to_pandas(toxicity_scores(spark, medium_tables))
     assert sorted(scores.doc_id) == sorted(read(medium_tables, "documents").doc_id)
     assert list(scores.held_out) == [zlib.crc32(b"%d" % doc) % 4 == 2 for doc in scores.doc_id]
     assert (scores.predicted == (scores.score >= 0.3)).all() and scores.score.between(0, 1).all()
     unseen = scores[scores.held_out].merge(read(medium_tables, "labels"))
-    assert roc_auc(unseen.toxic, unseen.score) > 0.75
+    assert roc_auc(unseen.toxic, unseen.score) > 0.85
     assert (unseen.predicted == unseen.toxic).mean() > 0.9
 
 
