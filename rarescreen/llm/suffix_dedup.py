@@ -9,6 +9,9 @@ is sorted, never whether it is a repeat.
 Two things keep buckets even. Before every shuffle, equal stretches are sorted out locally, so that
 copies and popular passages travel once per lot. And keys that very many different windows share
 are found beforehand; those windows are dealt one by one.
+
+Where a task sends a stretch depends on the task's rows but not on their order. A task that runs
+again after a lost executor therefore fills the buckets exactly as its first attempt did.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rarescreen.llm.arrays import SPREAD, changes, expand
-from rarescreen.llm.corpus import in_lots, keyed_texts, rows_of, stored, unboxed
+from rarescreen.llm.corpus import KEY, in_lots, keyed_texts, rows_of, stored, unboxed
 from rarescreen.llm.radix import DIGIT_BYTES, equal_groups
 from rarescreen.llm.spans import SPAN_ROWS, cut_runs, pack_spans, runs_by_document
 from rarescreen.llm.stretches import Piece, Stretches, concatenated, cut_stretches, decompressed
@@ -81,6 +85,7 @@ def drop_repeated_windows(
 
 def repeated_spans(texts: DataFrame, sort: SuffixSort) -> DataFrame:
     """``SPAN_ROWS`` that cover the repeated windows of ``keyed_texts``, not yet merged."""
+    texts = texts.sortWithinPartitions(*KEY)
     bits, crowded_keys = _plan_buckets(texts, sort)
     crowded = texts.sparkSession.sparkContext.broadcast(crowded_keys)
     slots = task_slots(texts.sparkSession)
@@ -125,12 +130,8 @@ def _plan_buckets(texts: DataFrame, sort: SuffixSort) -> tuple[int, np.ndarray]:
 
 
 def _pieces(batches: Batches, window: int) -> Iterator[Piece]:
-    """A task's distinct rows in overlapping pieces, the work on which fits a processor's cache."""
-    seen = set()
-    for doc, version, text in rows_of(batches):
-        if (doc, version) in seen:
-            continue
-        seen.add((doc, version))
+    """Sorted rows, each once, in overlapping pieces, the work on which fits a processor's cache."""
+    for (doc, version, text), _ in groupby(rows_of(batches)):
         for offset in range(0, len(text) - window + 1, _PIECE_BYTES):
             yield doc, version, offset, text[offset : offset + _PIECE_BYTES + window - 1]
 
@@ -171,16 +172,20 @@ def _settle_copies(lot: Stretches) -> None:
     places, docs = lot.places, lot.places["doc"]
     copies = np.flatnonzero(_earliest(_equal_stretches(lot), docs) < docs)
     places["repeated"][copies] = True
-    origin = docs[copies].astype(np.uint64) * SPREAD + places["start"][copies].astype(np.uint64)
-    places["key"][copies] = (origin + np.uint64(1)) * SPREAD
+    places["key"][copies] = _origin_hashes(places[copies])
     lot.rows[copies, :-1] = 0
 
 
+def _origin_hashes(places: np.ndarray) -> np.ndarray:
+    origin = places["doc"].astype(np.uint64) * SPREAD + places["start"].astype(np.uint64)
+    return (origin + np.uint64(1)) * SPREAD
+
+
 def _deal(lot: Stretches, known_bits: int, bits: int) -> pa.RecordBatch:
     """One block for each value of the key's next digit, addressed to one of ``2**bits`` buckets.
 
     Few blocks per lot stay large enough to compress. The bits of a bucket that later shuffles will
-    decide are drawn at random for now, so that every shuffle has as many, equally small buckets.
+    decide are a hash of the block for now, so that every shuffle has as many, equally small ones.
     """
     _settle_copies(lot)
     open_bits = max(bits - known_bits - _BITS_PER_SHUFFLE, 0)
@@ -188,8 +193,9 @@ def _deal(lot: Stretches, known_bits: int, bits: int) -> pa.RecordBatch:
     order = np.argsort(prefix, kind="stable")
     buckets, blocks = [], []
     for members in np.split(order, np.flatnonzero(changes(prefix[order]))[1:]):
-        blocks.append(lot.take(members).compressed())
-        salt = zlib.crc32(blocks[-1][0]) % (1 << open_bits)
+        block = lot.take(members)
+        blocks.append(block.compressed())
+        salt = zlib.crc32(_origin_hashes(block.places).sum().tobytes()) % (1 << open_bits)
         buckets.append(int(prefix[members[0]]) << open_bits | salt)
     places, rows = zip(*blocks)
     return pa.record_batch({"bucket": np.int32(buckets), "places": places, "rows": rows})

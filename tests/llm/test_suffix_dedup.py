@@ -9,6 +9,7 @@ from rarescreen.llm import suffix_dedup
 from rarescreen.llm.corpus import NO_ID, keyed_texts
 from rarescreen.llm.queries import window_deduplicated
 from rarescreen.llm.radix import equal_groups
+from rarescreen.llm.stretches import cut_stretches, decompressed
 from rarescreen.llm.suffix_dedup import SuffixSort, drop_repeated_windows
 from tests.llm.samples import (
     documents,
@@ -86,3 +87,29 @@ def test_crowded_keys_and_several_shuffles_change_nothing(spark):
     bits, crowded = suffix_dedup._plan_buckets(keyed_texts(table, "doc_id", "text"), sort)
     assert bits > 8 and len(crowded)
     assert_equals_brute_force(table, [*enumerate(texts)], sort)
+
+
+def test_a_task_that_meets_its_stretches_in_another_order_deals_them_alike():
+    pieces = [(doc, 0, 0, prose(doc % 30, 80).encode()) for doc in range(40)]
+    lot = cut_stretches(pieces, 50, np.zeros(0, np.uint64), 0, 1)
+
+    def dealt(order):
+        blocks = suffix_dedup._deal(lot.take(order), 0, 16).to_pydict().values()
+        return {
+            bucket: sorted(decompressed([places], [rows]).places.tolist())
+            for bucket, places, rows in zip(*blocks)
+        }
+
+    first = dealt(np.arange(len(lot)))
+    assert dealt(np.random.default_rng(0).permutation(len(lot))) == first
+    assert len({bucket % 256 for bucket in first}) > 128
+
+
+def test_a_task_that_meets_its_rows_in_another_order_finds_the_same_spans(spark):
+    rows = [(doc, prose(doc % 20, 60)) for doc in range(60)]
+
+    def spans(own):
+        texts = keyed_texts(documents(spark, own).coalesce(1), "doc_id", "text")
+        return rows_in_order(suffix_dedup.repeated_spans(texts, SuffixSort(50, 200, 1)))
+
+    assert spans(rows) == spans(random.Random(0).sample(rows * 2, 120))
