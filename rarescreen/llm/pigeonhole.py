@@ -99,7 +99,10 @@ def hamming_links(codes: DataFrame, distance: int, list_length: int = LIST_LENGT
         .select("slot", "code", F.explode(F.expr("sequence(0, lists - 1)")).alias("list"))
     )
     met = visits.join(lists, ["slot", "list"]).select("code", "candidates")
-    return met.mapInArrow(partial(_verified_links, distance), "one bigint, other bigint")
+    # Which stars a task makes depends on the order of its rows. They are stored before any shuffle,
+    # which after a lost executor could otherwise mix parts of two attempts and so lose links.
+    stars = met.mapInArrow(partial(_verified_links, distance), "one bigint, other bigint")
+    return stored(stars, "near-codes")
 
 
 def fit_layout(codes: DataFrame, distance: int) -> Layout:

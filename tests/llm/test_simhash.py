@@ -11,7 +11,7 @@ from rarescreen.llm.corpus import stored
 from rarescreen.llm.pigeonhole import allocate_thresholds, fit_layout, hamming_links
 from rarescreen.llm.queries import simhash_groups
 from rarescreen.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from rarescreen.runtime import small_table
+from rarescreen.runtime import session_setting, small_table
 from tests.llm.samples import (
     documents,
     in_order,
@@ -93,6 +93,14 @@ def test_crowded_slots_lose_no_link(scattered_spark, distance):
     assert roots_by_flooding(codes, links.collect()) == slow_roots(codes, distance)
 
 
+def test_links_once_found_do_not_change_with_the_batching_of_a_later_read(spark):
+    links = hamming_links(code_table(spark, range(64)), 1)
+    first = rows_in_order(links)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "1"):
+            assert rows_in_order(links) == first
+
+
 def test_correlated_bits_share_a_part_whose_crowded_values_are_not_probed(spark):
     dice, tied = random.Random(0), range(0, 63, 3)
     mask = sum(1 << bit for bit in tied)
