@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rarescreen.functions.columns import named
-from rarescreen.llm.corpus import broadcast_with_code, in_lots, rows_of, text_or_empty
+from rarescreen.llm.corpus import broadcast_with_code, in_lots, rows_of, stored, text_or_empty
 from rarescreen.llm.tokens import TextEncoder
 from rarescreen.runtime import task_slots
 
@@ -108,6 +108,22 @@ def pack_examples(
     )
 
 
+def exchanges(turns: DataFrame) -> DataFrame:
+    """Instruction examples from chat turns (``conv_id``, ``turn``, ``role``, ``text``).
+
+    Every assistant turn, repeated or not, gives its ``conv_id``, ``turn``, ``text`` and ``prompt``,
+    the user turn just before it. The prompt is null if there is none or a key is null, and the
+    least text if several user turns share that number.
+    """
+    answers = turns.where("role = 'assistant'").select("conv_id", "turn", "text")
+    prompts = (
+        turns.where("role = 'user'")
+        .groupBy("conv_id", (F.col("turn").cast("bigint") + 1).alias("turn"))
+        .agg(F.min("text").alias("prompt"))
+    )
+    return answers.join(stored(prompts, "prompts"), ["conv_id", "turn"], "left")
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``token_ids``, unpadded, ``segment_lengths`` and ``loss_mask``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "token_ids")))

@@ -1,7 +1,8 @@
 """Ready-made runs of the text operators over a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn,
+role, text).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from rarescreen.llm.chunk_dedup import drop_repeated_chunks
 from rarescreen.llm.decontamination import contamination_report
 from rarescreen.llm.line_dedup import drop_boilerplate
-from rarescreen.llm.packing import pack_examples
+from rarescreen.llm.packing import Limits, exchanges, pack_examples
 from rarescreen.llm.simhash import near_duplicate_groups
 from rarescreen.llm.suffix_dedup import drop_repeated_windows
 from rarescreen.llm.tokens import TextEncoder, tokenizer_path
@@ -21,6 +22,7 @@ from rarescreen.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from rarescreen.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+INSTRUCTION_LIMITS = Limits(tokens=1024, segments=8, loss_tokens=896)
 URL_RULES = [
     (BLOCK, "net", "/"),
     (ALLOW, "example.net", "/en/"),
@@ -60,6 +62,22 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prompt and answer, packed under ``INSTRUCTION_LIMITS``; only answers bear loss.
+
+    A piece names its answer by ``exchange_id``, the ``xxhash64`` of its ``conv_id`` and ``turn``.
+    """
+    examples = exchanges(read_table(spark, data_dir, "conversations"))
+    pieces = pack_examples(
+        examples.withColumn("exchange_id", F.xxhash64("conv_id", "turn")),
+        TextEncoder(tokenizer_path(VOCABULARY)),
+        INSTRUCTION_LIMITS,
+        id_col="exchange_id",
+        prompt_col="prompt",
+    )
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
 def chunk_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier one has, and what was removed."""
     return drop_repeated_chunks(read_table(spark, data_dir, "documents")).select(

@@ -7,8 +7,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rarescreen.llm.packing import Limits, assemble_sequences, pack_examples, place_by_dot_product
-from rarescreen.llm.queries import VOCABULARY, packed_documents
+from rarescreen.llm.packing import (
+    Limits,
+    assemble_sequences,
+    exchanges,
+    pack_examples,
+    place_by_dot_product,
+)
+from rarescreen.llm.queries import (
+    INSTRUCTION_LIMITS,
+    VOCABULARY,
+    packed_documents,
+    packed_exchanges,
+)
 from rarescreen.llm.tokens import TextEncoder, tokenizer_path
 from rarescreen.runtime import small_table
 from tests.llm.samples import (
@@ -97,6 +108,45 @@ def test_instruction_data_keeps_all_three_limits_and_masks_its_prompts(spark, en
         assert mask == [False] * len(ids_of(prompt)) + [True] * (len(ids_of(answer)) + 1)
 
 
+def test_conversations_reach_the_token_and_loss_limits_and_stay_whole(spark, medium_tables, ids_of):
+    turns = list(read(medium_tables, "conversations").itertuples())
+    prompts = {(t.conv_id, t.turn + 1): t.text for t in turns if t.role == "user"}
+    answers = [t for t in turns if t.role == "assistant"]
+    loss_tokens = sum(len(ids_of(t.text)) + 1 for t in answers)
+    prompt_tokens = sum(len(ids_of(prompts.get((t.conv_id, t.turn)))) for t in answers)
+
+    pieces = to_pandas(packed_exchanges(spark, medium_tables))
+    assert_within(INSTRUCTION_LIMITS, pieces)
+    assert pieces.exchange_id.nunique() == len(answers)
+    assert pieces.loss_tokens.sum() == loss_tokens
+    assert pieces.length.sum() == loss_tokens + prompt_tokens
+    packed = pieces.groupby("sequence_id")
+    assert packed.length.sum().max() == INSTRUCTION_LIMITS.tokens
+    assert packed.loss_tokens.sum().max() == INSTRUCTION_LIMITS.loss_tokens
+
+
+def test_short_exchanges_reach_the_segment_limit(spark, tmp_path):
+    # These turns are made up for the test.
+    turns = spark.range(40).selectExpr("id conv_id", "1 turn", "'assistant' role", "'yes' text")
+    turns.write.parquet(str(tmp_path / "conversations.parquet"))
+    pieces = to_pandas(packed_exchanges(spark, str(tmp_path)))
+    assert set(pieces.groupby("sequence_id").size()) == {INSTRUCTION_LIMITS.segments}
+
+
+def test_every_answer_is_one_exchange_whatever_precedes_it(spark):
+    # These turns are made up for the test.
+    rows = [(1, 0, "user", "b?"), (1, 0, "user", "a?"), (1, 1, "assistant", "yes")]
+    rows += [(1, 2, "assistant", None), (2, 0, "system", "s"), *[(2, 1, "assistant", "")] * 2]
+    rows += [(None, 0, "user", "c?"), (None, 1, "assistant", "no"), (3, None, "assistant", "x")]
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    table = with_clashing_columns(small_table(spark, [*rows, (4, 0, None, "y")], schema))
+    assert rows_in_order(exchanges(table.selectExpr("*", "'extra' AS prompt"))) == in_order(
+        [(1, 1, "yes", "a?"), (1, 2, None, None), (2, 1, "", None), (2, 1, "", None)]
+        + [(None, 1, "no", None), (3, None, "x", None)]
+    )
+    assert exchanges(small_table(spark, [], schema)).isEmpty()
+
+
 def test_the_dot_product_pairs_heavy_loss_with_light_loss():
     tokens, loss = np.array([40] * 10 + [60] * 10), np.array([40] * 10 + [10] * 10)
     sequence, _ = place_by_dot_product(tokens, loss, Limits(100, 8, 50))
