@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 
 LEAF_ROWS = 384
+# Points are measured against a box so many values at a time, which keeps the copies small.
+_VALUES_PER_STEP = 100_000
 # Covers the rounding of squared distances, so that no tie is pruned.
 _ROUNDING = 1e-12
 
@@ -81,12 +83,18 @@ class BoxTree:
         ``radius`` is read afresh at every node, so the caller may shrink it along the way.
         """
         scale = (1 + _ROUNDING) / (1 + slack)
-        pending = [(0, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
+        step = max(_VALUES_PER_STEP // points.shape[1], 1)
+
+        def near(node: int, rows: np.ndarray) -> np.ndarray:
             outside = points.take(rows, axis=0)
             outside -= outside.clip(self.low[node], self.high[node])
-            rows = rows[np.sqrt(_squared_lengths(outside)) <= radius[rows] * scale]
+            return rows[np.sqrt(_squared_lengths(outside)) <= radius[rows] * scale]
+
+        pending = [(0, np.arange(len(points)))] if len(points) else []
+        while pending:
+            node, rows = pending.pop()
+            starts = range(0, len(rows), step)
+            rows = np.concatenate([near(node, rows[start : start + step]) for start in starts])
             if len(rows) and self.left[node]:
                 pending += [(self.left[node] + 1, rows), (self.left[node], rows)]
             elif len(rows):
