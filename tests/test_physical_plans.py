@@ -4,9 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rarescreen.operators.undersampling import mark_tomek_links
 from rarescreen.queries import evaluation, preparation, sampling
 from rarescreen.sources.tables import SPREAD_TASKS, read_spread
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, vector_frame
 
 
 @pytest.fixture
@@ -40,6 +41,13 @@ def test_rows_are_neither_shuffled_nor_passed_through_python(spark, small_tables
     assert not [word for word in ("Exchange", "Join", "Python", "Arrow") if word in plan]
 
 
+def test_vectors_are_not_shuffled_to_mark_a_few_links(scattered_spark, plan_of):
+    marked = mark_tomek_links(vector_frame(scattered_spark, [[0], [1], [5], [6]], [0, 1, 0, 0]))
+    plan = plan_of(marked)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {row.transaction_id for row in marked.collect() if row.removed} == {0, 1}
+
+
 def test_a_table_is_spread_only_on_request(spark, tmp_path, plan_of):
     table = pa.table({"transaction_id": [7] * 4000, "value": range(4000)})
     pq.write_table(table, tmp_path / "table.parquet")
