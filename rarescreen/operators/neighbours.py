@@ -46,6 +46,7 @@ _SAMPLE_ROWS_PER_CELL = 64
 _FEWEST_SAMPLE_ROWS_PER_CELL = 8
 _FEWEST_QUERIES_PER_TASK = 2_000
 _MOST_TASKS = 200_000
+_VALUES_PER_COPY = 100_000
 
 
 class NeighbourIndex:
@@ -240,27 +241,38 @@ def _search_block(
     base: pa.Table,
 ) -> pa.Table:
     """Search one part for one batch of queries and, given ``cells``, name those still in reach."""
-    base = base.sort_by(id_col)
+    base_ids = base[id_col].to_numpy()
+    by_id = np.argsort(base_ids, kind="stable")
     radius = np.full(queries.num_rows, np.inf)
     if "_radius" in queries.column_names:
         radius = queries["_radius"].fill_null(np.inf).to_numpy()
-    points = to_matrix(queries[FEATURES], width)
+    points = _placed(queries[FEATURES], np.arange(queries.num_rows), width)
     with np.errstate(over="ignore", invalid="ignore"):
         found = NearestSearch(points, queries[id_col].to_numpy(), radius, k).run(
-            to_matrix(base[FEATURES], width), base[id_col].to_numpy(), slack
+            _placed(base[FEATURES], np.argsort(by_id), width), base_ids[by_id], slack
         )
         done = np.where(queries["_is_split"].to_numpy(), -1, queries["_cell"].to_numpy())
         further = _further_cells(cells, points, done, found.radius, slack)
 
     filled = found.positions >= 0
-    hits = base["_carried"].combine_chunks().take(found.positions[filled])
+    positions, distances = by_id[found.positions[filled]], found.distances[filled]
+    del found, points
+    hits = base["_carried"].combine_chunks().take(positions)
     structs = pa.StructArray.from_arrays(
-        [pa.array(found.distances[filled]), *hits.flatten()], ["distance", *hits.type.names]
+        [pa.array(distances), *hits.flatten()], ["distance", *hits.type.names]
     )
     result = queries.append_column(NEIGHBOURS, to_lists(structs, filled.sum(axis=1)))
     return result.append_column("_further_cells", further).select(schema.names).cast(schema)
 
 
+def _placed(vectors: pa.ChunkedArray, places: np.ndarray, width: int) -> np.ndarray:
+    """A matrix with each vector at its place, built without a second copy of them all."""
+    matrix, step = np.empty((len(vectors), width)), max(_VALUES_PER_COPY // width, 1)
+    for start in range(0, len(vectors), step):
+        matrix[places[start : start + step]] = to_matrix(vectors.slice(start, step), width)
+    return matrix
+
+
 def _further_cells(
     cells: BoxTree | None, points: np.ndarray, done: np.ndarray, radius: np.ndarray, slack: float
 ) -> pa.ListArray:

@@ -3,8 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from rarescreen.functions.vectors import to_lists
 from rarescreen.operators.boxtree import BoxTree
+from rarescreen.operators.neighbours import _placed
 
 
 def peak_bytes(work):
@@ -23,3 +26,11 @@ def test_points_are_measured_against_boxes_without_a_copy_of_them_all():
     homes = tree.locate(points)
     assert met.keys() == set(homes) and peak < points.nbytes / 2
     assert all(np.array_equal(rows, np.flatnonzero(homes == leaf)) for leaf, rows in met.items())
+
+
+def test_a_cell_is_put_in_order_with_a_single_copy():
+    rng = np.random.default_rng(0)
+    points, places = rng.random((30_000, 59)), rng.permutation(30_000)
+    chunks = [to_lists(part.ravel(), np.full(len(part), 59)) for part in np.split(points, 3)]
+    matrix, peak = peak_bytes(lambda: _placed(pa.chunked_array(chunks), places, 59))
+    assert np.array_equal(matrix[places], points) and peak < 1.2 * points.nbytes
