@@ -49,3 +49,16 @@ def test_bundled_slots_give_the_sums_of_each_slot_alone(leaves):
     members = [rows >= 0] + [(codes[slot, rows] == no) & allowed[slot] for slot, no in bins]
     expected = ((lines == np.arange(leaves)[:, None]) * amounts) @ np.transpose(members)
     np.testing.assert_allclose(sums, expected, atol=1e-9)
+
+
+def test_candidates_on_the_same_rows_share_one_copy_of_the_bins(spark, monkeypatch):
+    points, labels = planted(300)
+    training, held = TrainingSet.of(vector_frame(spark, points, labels)), []
+
+    def watching(blocks, requests):
+        held.append(blocks.rdd.map(lambda block: block.codes.size).sum())
+        return split_search.sum_leaves(blocks, requests)
+
+    monkeypatch.setattr(boosting, "sum_leaves", watching)
+    boost([BoostingJob(BoostedTrees(1, 1, rate), training) for rate in (0.1, 0.2, 0.3)])
+    assert held == [points.size]
