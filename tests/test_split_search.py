@@ -62,3 +62,23 @@ def test_candidates_on_the_same_rows_share_one_copy_of_the_bins(spark, monkeypat
     monkeypatch.setattr(boosting, "sum_leaves", watching)
     boost([BoostingJob(BoostedTrees(1, 1, rate), training) for rate in (0.1, 0.2, 0.3)])
     assert held == [points.size]
+
+
+def test_the_root_is_summed_without_listing_its_rows():
+    rng, cut_counts = np.random.default_rng(0), np.array([31, 31, 0, 4] + [1] * 12)
+    codes = rng.integers(0, cut_counts[:, None] + 1, (len(cut_counts), 5000)).astype(np.uint8)
+    amounts, allowed = rng.random((5000, 2)) @ [1, 1j], cut_counts != 4
+    listed, whole = np.zeros((2, 1, 1 + cut_counts.sum()), complex)
+    bundles = SlotBundles(codes, cut_counts)
+    bundles.add(listed, np.arange(5000), np.zeros(5000, int), amounts, allowed)
+    bundles.add(whole, None, None, amounts, allowed)
+    np.testing.assert_allclose(whole, listed, atol=1e-9)
+
+
+def test_indicators_stay_bundled_on_deep_levels():
+    codes = np.random.default_rng(0).integers(0, 2, (30, 8000)).astype(np.uint8)
+    rows, sums = np.arange(8000), np.zeros((100, 31), complex)
+    bundles = SlotBundles(codes, np.ones(30, int))
+    bundles.add(sums, rows, rows % 100, np.ones(8000, complex), np.ones(30, bool))
+    assert 0 < len(bundles._joint_codes) <= 10
+    np.testing.assert_array_equal(sums[:, 1:], codes.reshape(30, 80, 100).sum(axis=1).T)
