@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from rarescreen.layout import FEATURES
 from rarescreen.models.binning import Cuts, quantile_cuts
+from rarescreen.models.bit_fields import BitFields
 from rarescreen.models.ensembles import Tree, add_leaf_values, to_columns
-from rarescreen.models.training_set import KEY, WEIGHT, TrainingSet
+from rarescreen.models.training_set import KEY, TrainingSet
 from rarescreen.operators.reshape import union_all
 from rarescreen.runtime import materialize
 
 MOST_VALUES_PER_TASK = 64_000_000
 _MOST_VALUES_PER_BLOCK = 4_000_000
 _BATCH_SCHEMA = "partition bigint, batch_no bigint, codes binary, rows binary"
-_ROW = np.dtype([("start", "f8"), ("weight", "f4"), ("key", "u4"), ("label", "u1")])
+_ROW = np.dtype([("start", "f8"), ("key", "u4"), ("label", "u1")])
 
 
 class BinnedSet(NamedTuple):
@@ -42,22 +43,36 @@ class BinnedSet(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some rows of one set: their bins as slots by rows, and each boosted model's ``margins``."""
+    """Some rows of one set: their bins as slots by rows, and each boosted model's ``margins``.
+
+    Every pass hands the cached blocks to Python anew, which can cost more than the work on them. So
+    a block is serialized with only the bits that its bins and labels need.
+    """
 
-    set_no: int
     codes: np.ndarray
-    weight: np.ndarray
-    key: np.ndarray
     label: np.ndarray
+    set_no: int
+    label_weights: np.ndarray
+    key: np.ndarray | None
     margins: dict[int, np.ndarray]
 
+    def __reduce__(self) -> tuple:
+        codes, label, *others = self
+        return _unpacked, (BitFields.of([*codes, label]), *others)
+
+
+def _unpacked(fields: BitFields, *others) -> Block:
+    columns = fields.columns()
+    return Block(columns[:-1], columns[-1], *others)
+
 
 class CachedBlocks:
     """The rows of several sets, one after the other, cut into ``tasks`` about equal shares.
 
     ``bases`` gives, per set, the base margin of each model that is boosted on it. ``pieces`` counts
     the tasks that hold rows of each set. The blocks are an RDD because trees take hundreds of
-    passes, and a table would be planned and converted anew for every one of them.
+    passes, and a table would be planned and converted anew for every one of them. They need to be
+    ``keyed`` only for trees that draw rows.
     """
 
     def __init__(
@@ -66,6 +81,7 @@ class CachedBlocks:
         tasks: int,
         block_rows: int,
         bases: Sequence[dict[int, float]] | None = None,
+        keyed: bool = True,
     ):
         total, before = sum(own.training.values for own in sets), 0
         self.pieces, dealt = [], []
@@ -78,7 +94,8 @@ class CachedBlocks:
             before += training.values
         ordered = union_all(dealt).repartitionById(tasks, "task")
         ordered = ordered.sortWithinPartitions("set_no", "partition", "batch_no")
-        join = partial(_into_blocks, block_rows, bases or [{}] * len(sets))
+        weights = [np.array([1, own.training.fraud_weight], np.float32) for own in sets]
+        join = partial(_into_blocks, block_rows, bases or [{}] * len(sets), weights, keyed)
         self._store(ordered.rdd.mapPartitions(join))
         ordered.rdd.cleanShuffleDependencies()
 
@@ -108,7 +125,7 @@ def _bin(training: TrainingSet, earlier: Sequence[Tree]) -> BinnedSet:
             columns = to_columns(batch[FEATURES], len(cuts.counts))
             rows = np.empty(batch.num_rows, _ROW)
             rows["start"] = add_leaf_values(np.zeros(len(rows)), earlier, columns)
-            for field, name in (("label", "label"), ("weight", WEIGHT), ("key", KEY)):
+            for field, name in (("label", "label"), ("key", KEY)):
                 rows[field] = batch[name].to_numpy()
             place = {"partition": [batch["partition"][0].as_py()], "batch_no": [batch_no]}
             packed = {"codes": [cuts.encode(columns).tobytes()], "rows": [rows.tobytes()]}
@@ -121,13 +138,17 @@ def _bin(training: TrainingSet, earlier: Sequence[Tree]) -> BinnedSet:
 
 
 def _into_blocks(
-    block_rows: int, bases: Sequence[dict[int, float]], batches: Iterable[Row]
+    block_rows: int,
+    bases: Sequence[dict[int, float]],
+    weights: Sequence[np.ndarray],
+    keyed: bool,
+    batches: Iterable[Row],
 ) -> Iterator[Block]:
     def joined(set_no: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Block:
         codes, rows = map(np.hstack, zip(*parts))
         margins = {no: base + rows["start"] for no, base in bases[set_no].items()}
-        fields = (rows[name].copy() for name in ("weight", "key", "label"))
-        return Block(set_no, codes, *fields, margins)
+        key = rows["key"].copy() if keyed else None
+        return Block(codes, rows["label"].copy(), set_no, weights[set_no], key, margins)
 
     for set_no, own in groupby(batches, lambda batch: batch.set_no):
         parts, size = [], 0

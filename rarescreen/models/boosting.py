@@ -55,7 +55,8 @@ def boost(jobs: Sequence[BoostingJob]) -> list[EnsembleModel]:
     for no, fit in enumerate(fits):
         bases[set_nos[no]][no] = fit.base
 
-    with BoostingBlocks(sets, _tasks(sets, task_slots(spark)), _BLOCK_ROWS, bases) as blocks:
+    tasks, keyed = _tasks(sets, task_slots(spark)), any(job.learner.row_share < 1 for job in jobs)
+    with BoostingBlocks(sets, tasks, _BLOCK_ROWS, bases, keyed) as blocks:
         passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
             passes += 1

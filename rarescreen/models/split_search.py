@@ -189,8 +189,8 @@ def _amounts(block: Block, margins: np.ndarray, request: Request) -> tuple[np.nd
         labels, margins = labels.take(rows), margins.take(rows)
     margins = add_leaf_values(margins, request.unsettled, block.codes, rows)
     slopes, curvatures = request.derivatives(labels, margins)
-    if (block.weight != 1).any():
-        weights = block.weight if rows is None else block.weight.take(rows)
+    if (block.label_weights != 1).any():
+        weights = block.label_weights.astype(float).take(labels)
         slopes, curvatures = slopes * weights, curvatures * weights
     amounts = np.empty(len(labels), complex)
     amounts.real, amounts.imag = slopes, curvatures
