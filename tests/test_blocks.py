@@ -1,5 +1,6 @@
 """The form in which training rows travel between Spark and Python."""
 
+import gc
 
 import numpy as np
 from pyspark import cloudpickle
@@ -32,3 +33,16 @@ def test_a_pass_hands_over_only_the_margins_and_the_bits_in_use(spark, monkeypat
     fit(BoostedTrees(1, 1), TrainingSet.of(vector_frame(spark, points, points[:, 0]), 2.5))
     (size,) = sizes
     assert 8 + 4 < size / 10_000 < 14
+
+
+def test_workers_stop_collecting_their_modules_but_the_calling_process_does_not(spark):
+    class Watchful(BoostedTrees):
+        @staticmethod
+        def derivatives(labels, margins):
+            if any(found is vars(np) for found in gc.get_objects()):
+                raise RuntimeError("the worker still walks through its modules after every task")
+            return BoostedTrees.derivatives(labels, margins)
+
+    frozen = gc.get_freeze_count()
+    model = fit(Watchful(2, 1), TrainingSet.of(vector_frame(spark, [[0], [1]], [0, 1])))
+    assert model.rounds == 2 and gc.get_freeze_count() == frozen
