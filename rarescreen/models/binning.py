@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from rarescreen.layout import FEATURES
-from rarescreen.models.ensembles import Tree, to_columns
-from rarescreen.models.training_set import TrainingSet
+from rarescreen.models.ensembles import Tree
+from rarescreen.models.training_set import Batch, TrainingSet
 from rarescreen.operators.reshape import union_all
 
 BINS = 32
@@ -58,9 +58,10 @@ def quantile_cuts(trainings: Sequence[TrainingSet]) -> list[Cuts]:
     Every row is counted. Tasks summarise their rows and the summaries are merged in a fixed order.
     They are exact for a slot with few values, so even the rarest flag gets its border.
     """
-    piece = "bigint(spark_partition_id()) as piece"
-    sets = (t.rows.selectExpr(f"{no} as set_no", piece, FEATURES) for no, t in enumerate(trainings))
-    rows = union_all(own.mapInArrow(_summarise, _SUMMARY) for own in sets)
+    rows = union_all(
+        training.batches.mapInArrow(partial(_summarise, no, training.width), _SUMMARY)
+        for no, training in enumerate(trainings)
+    )
     pieces = max(training.partitions for training in trainings)
     while pieces > 1:
         pieces = -(-pieces // _SUMMARIES_PER_MERGE)
@@ -73,12 +74,14 @@ def quantile_cuts(trainings: Sequence[TrainingSet]) -> list[Cuts]:
     return [Cuts(np.array([len(slot) for slot in own]), np.concatenate(own)) for own in cuts]
 
 
-def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(
+    set_no: int, width: int, records: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     summaries = []
-    for batch in batches:
-        columns = to_columns(batch[FEATURES], len(batch[FEATURES][0]))
-        counted = (np.unique(column[np.isfinite(column)], return_counts=True) for column in columns)
-        summaries.append(_summary(batch, counted))
+    for batch in Batch.read(records, width):
+        source = pa.table({"set_no": pa.array([set_no], pa.int32()), "piece": [batch.partition]})
+        counted = (np.unique(slot[np.isfinite(slot)], return_counts=True) for slot in batch.slots)
+        summaries.append(_summary(source, counted))
     if summaries:
         yield from _merged(pa.concat_tables(summaries)).to_batches()
 
@@ -95,9 +98,7 @@ def _merged(summaries: pa.Table) -> pa.Table:
     return _summary(summaries, map(counted, range(len(summaries["values"][0]))))
 
 
-def _summary(
-    source: pa.Table | pa.RecordBatch, slots: Iterable[tuple[np.ndarray, np.ndarray]]
-) -> pa.Table:
+def _summary(source: pa.Table, slots: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     """Of many values, those at evenly spaced ranks and their successors stand for the others."""
     values, copies = [], []
     for distinct, counts in slots:

@@ -11,13 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from rarescreen.layout import FEATURES
 from rarescreen.models.binning import Cuts, quantile_cuts
 from rarescreen.models.bit_fields import BitFields
-from rarescreen.models.ensembles import Tree, add_leaf_values, to_columns
-from rarescreen.models.training_set import KEY, TrainingSet
+from rarescreen.models.ensembles import Tree, add_leaf_values
+from rarescreen.models.training_set import Batch, TrainingSet
 from rarescreen.operators.reshape import union_all
 from rarescreen.runtime import materialize
 
@@ -120,21 +118,19 @@ class CachedBlocks:
 
 
 def _bin(training: TrainingSet, earlier: Sequence[Tree]) -> BinnedSet:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch_no, batch in enumerate(batches):
-            columns = to_columns(batch[FEATURES], len(cuts.counts))
-            rows = np.empty(batch.num_rows, _ROW)
-            rows["start"] = add_leaf_values(np.zeros(len(rows)), earlier, columns)
-            for field, name in (("label", "label"), ("key", KEY)):
-                rows[field] = batch[name].to_numpy()
-            place = {"partition": [batch["partition"][0].as_py()], "batch_no": [batch_no]}
-            packed = {"codes": [cuts.encode(columns).tobytes()], "rows": [rows.tobytes()]}
+    def pack(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in Batch.read(records, len(cuts.counts)):
+            rows = np.empty(len(batch.key), _ROW)
+            rows["start"] = add_leaf_values(np.zeros(len(rows)), earlier, batch.slots)
+            rows["label"], rows["key"] = batch.label, batch.key
+            place = {"partition": [batch.partition], "batch_no": [batch.batch_no]}
+            packed = {"codes": [cuts.encode(batch.slots).tobytes()], "rows": [rows.tobytes()]}
             yield pa.record_batch(place | packed)
 
     with training.at_hand():
         (cuts,) = quantile_cuts([training])
-        placed = training.rows.withColumn("partition", F.spark_partition_id())
-        return BinnedSet(training, cuts, materialize(placed.mapInArrow(pack, _BATCH_SCHEMA)))
+        binned = materialize(training.batches.mapInArrow(pack, _BATCH_SCHEMA))
+        return BinnedSet(training, cuts, binned)
 
 
 def _into_blocks(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 from threading import Lock
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rarescreen.functions.columns import quoted
 from rarescreen.layout import FEATURES, LABEL
+from rarescreen.models.ensembles import to_columns
 from rarescreen.runtime import materialize
 
 KEY = "key"
@@ -28,10 +32,31 @@ _MOST_VALUES_PER_TASK = 16_000_000
 # A set of so many values fills a cluster alone, so laying out several at once only takes more disk.
 _LARGE_SET_VALUES = 50_000_000
 _LARGE_SET_TURN = Lock()
+_BATCH_SCHEMA = f"partition bigint, batch_no bigint, label binary, {KEY} binary, slots binary"
 
 Form = TypeVar("Form")
 
 
+class Batch(NamedTuple):
+    """Some consecutive rows of a partition, with their features as ``slots`` by rows."""
+
+    partition: int
+    batch_no: int
+    label: np.ndarray
+    key: np.ndarray
+    slots: np.ndarray
+
+    @classmethod
+    def read(cls, records: Iterable[pa.RecordBatch], width: int) -> Iterator[Batch]:
+        """Open the rows of ``TrainingSet.batches``, one at a time."""
+        for some in records:
+            for place in range(some.num_rows):
+                partition, batch_no, label, key, slots = (c[place].as_py() for c in some.columns)
+                label, key = np.frombuffer(label, np.uint8), np.frombuffer(key, np.uint32)
+                slots = np.frombuffer(pa.decompress(slots, 8 * width * len(key), "zstd"))
+                yield cls(partition, batch_no, label, key, slots.reshape(width, len(key)))
+
+
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
     """Rows of ``key``, ``label``, ``weight`` and ``features``, in even partitions."""
@@ -105,19 +130,23 @@ class TrainingSet:
                 self._forms[name] = build()
             return self._forms[name]
 
+    @cached_property
+    def batches(self) -> DataFrame:
+        """The rows in compressed batches for ``Batch.read``, a fraction of their own size."""
+        placed = self.rows.drop(WEIGHT).withColumn("partition", F.spark_partition_id())
+        return placed.mapInArrow(partial(_compressed, self.width), _BATCH_SCHEMA)
+
     @contextmanager
     def at_hand(self) -> Iterator[None]:
-        """Make ``rows`` cheap to read again within a block; unless stored, they leave no files."""
-        if self.stored:
-            yield
-            return
-        with _LARGE_SET_TURN if self.values > _LARGE_SET_VALUES else nullcontext():
-            self.rows.persist(StorageLevel.DISK_ONLY)
+        """Make ``batches`` cheap to read again within a block; they leave no files behind."""
+        takes_turns = self.values > _LARGE_SET_VALUES and not self.stored
+        with _LARGE_SET_TURN if takes_turns else nullcontext():
+            self.batches.persist(StorageLevel.DISK_ONLY)
             try:
                 yield
-                lineage = self.rows.rdd
+                lineage = self.batches.rdd
             finally:
-                self.rows.unpersist(blocking=True)
+                self.batches.unpersist(blocking=True)
             lineage.cleanShuffleDependencies(blocking=True)
 
     def as_vectors(self) -> DataFrame:
@@ -129,3 +158,16 @@ class TrainingSet:
 
     def _store(self) -> DataFrame:
         return materialize(self.rows.drop(KEY))
+
+
+def _compressed(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch_no, batch in enumerate(batches):
+        slots = to_columns(batch[FEATURES], width).astype(float, copy=False)
+        record = {
+            "partition": batch["partition"][0].as_py(),
+            "batch_no": batch_no,
+            "label": batch["label"].to_numpy().astype(np.uint8).tobytes(),
+            KEY: batch[KEY].to_numpy().astype(np.uint32).tobytes(),
+            "slots": pa.compress(slots, "zstd", asbytes=True),
+        }
+        yield pa.RecordBatch.from_pylist([record])

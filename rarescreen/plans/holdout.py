@@ -60,7 +60,8 @@ def train_model(
         if not all(sizes.values()):
             raise ValueError("class weights need rows of both classes")
         fraud_weight = sizes[0] / sizes[1]
-    training = TrainingSet.of(encoder.transform(rows), fraud_weight, width=encoder.width)
+    vectors = encoder.transform(rows)
+    training = TrainingSet.of(vectors, fraud_weight, width=encoder.width, stored=False)
     classifier = fit(learner, training)
     return Trained(screening_model(encoder, classifier), encoder.slot_names, fraud_weight)
 
