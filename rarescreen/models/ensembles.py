@@ -9,6 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,9 +108,11 @@ class EnsembleModel(PlainModel):
     """
 
     @classmethod
-    def from_trees(cls, trees: Iterable[Tree], base: float, width: int, settings: dict) -> Self:
+    def from_trees(
+        cls, trees: Iterable[Tree], base: float, width: int, settings: dict, **further
+    ) -> Self:
         listed = [[np.asarray(part).tolist() for part in tree] for tree in trees]
-        return cls(trees=listed, base=base, width=width, settings=settings)
+        return cls(trees=listed, base=base, width=width, settings=settings, **further)
 
     @property
     def trees(self) -> list[Tree]:
@@ -158,7 +161,19 @@ class ForestModel(EnsembleModel):
     @property
     def trees(self) -> list[ForestModel]:
         """Each tree as a model of its own, as Spark ML's forests give them."""
-        return [ForestModel(**self.state | {"trees": [tree]}) for tree in self.state["trees"]]
+        per_tree = self.state.keys() & {"trees", "gains"}
+        return [
+            ForestModel(**self.state | {name: [self.state[name][no]] for name in per_tree})
+            for no in range(self.rounds)
+        ]
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Each slot's mean share of a tree's impurity decrease, as Spark ML's forests give it."""
+        shares = np.zeros(self.state["width"])
+        for tree, gains in zip(self._stored_trees(), self.state["gains"], strict=True):
+            shares += np.bincount(tree.slot, gains, len(shares)) / (sum(gains) or 1.0)
+        return DenseVector(shares / (shares.sum() or 1.0))
 
     def _probability(self, margin: Column) -> Column:
         return margin / self.rounds

@@ -74,17 +74,19 @@ class BinnedForest(NamedTuple):
 
     def fit(self, training: TrainingSet) -> ForestModel:
         grown, cuts = grow_trees([self], training), BinnedSet.of(training).cuts
-        trees = [cuts.with_real_cuts(grown[recipe]) for recipe in self.recipes]
+        trees = [cuts.with_real_cuts(grown[recipe].tree) for recipe in self.recipes]
+        gains = [grown[recipe].gains.tolist() for recipe in self.recipes]
         settings = self.recipes[0]._asdict() | {"max_depth": self.max_depth}
-        return ForestModel.from_trees(trees, 0.0, training.width, settings)
+        return ForestModel.from_trees(trees, 0.0, training.width, settings, gains=gains)
 
 
 class _Growth(NamedTuple):
-    """A growing tree and those of its ``leaves`` that may still split."""
+    """A growing tree, its ``leaves`` that may still split, and each node's impurity decrease."""
 
     recipe: Recipe
     tree: Tree
     leaves: np.ndarray
+    gains: np.ndarray
 
     def tried_slots(self, width: int) -> np.ndarray:
         """A column of different slots for each leaf."""
@@ -101,6 +103,7 @@ class _Splits(NamedTuple):
     slots: np.ndarray
     bins: np.ndarray
     children: np.ndarray
+    gains: np.ndarray
 
 
 def forest_scores(forests: Sequence[BinnedForest], training: TrainingSet) -> Column:
@@ -115,7 +118,7 @@ def forest_scores(forests: Sequence[BinnedForest], training: TrainingSet) -> Col
         codes = cuts.encode(to_columns(vectors, len(cuts.counts)))
         totals = np.zeros((len(sizes), len(vectors)))
         for (recipe, depth), numbers in users.items():
-            tree = grown[recipe]
+            tree = grown[recipe].tree
             votes = tree.value.take(tree._replace(depth=min(depth, tree.depth)).route(codes))
             for no in numbers:
                 totals[no] += votes
@@ -124,7 +127,7 @@ def forest_scores(forests: Sequence[BinnedForest], training: TrainingSet) -> Col
     return F.arrow_udf(score, "array<double>")(FEATURES)
 
 
-def grow_trees(forests: Sequence[BinnedForest], training: TrainingSet) -> dict[Recipe, Tree]:
+def grow_trees(forests: Sequence[BinnedForest], training: TrainingSet) -> dict[Recipe, _Growth]:
     """Each recipe's tree, as deep as any forest wants it, with bin numbers for cuts.
 
     Every node's value is its share of fraud, so a walk that stops early gives a shallower tree's.
@@ -144,13 +147,16 @@ def grow_trees(forests: Sequence[BinnedForest], training: TrainingSet) -> dict[R
     sets = [BinnedSet.of(training)]
     with CachedBlocks(sets, min(tasks, training.partitions), _BLOCK_ROWS) as blocks:
         for recipes in batched(depths, _TREES_PER_PASS):
-            growing = [_Growth(recipe, Tree.root(), np.zeros(1, int)) for recipe in recipes]
+            growing = [_Growth(own, Tree.root(), np.zeros(1, int), np.zeros(1)) for own in recipes]
             while growing:
                 found = split_level(blocks, growing, training.width, weights)
                 deeper = [_deepen(growth, found[no], weights) for no, growth in enumerate(growing)]
-                grown |= {growth.recipe: growth.tree for growth in deeper}
+                grown |= {growth.recipe: growth for growth in deeper}
                 growing = [g for g in deeper if len(g.leaves) and g.tree.depth < depths[g.recipe]]
-    return {r: tree._replace(depth=min(tree.depth, depths[r])) for r, tree in grown.items()}
+    return {
+        recipe: own._replace(tree=own.tree._replace(depth=min(own.tree.depth, depths[recipe])))
+        for recipe, own in grown.items()
+    }
 
 
 def split_level(
@@ -182,7 +188,7 @@ def split_level(
 
 def _class_counts(blocks: Iterable[Block], growth: _Growth, width: int) -> np.ndarray:
     """The sampled rows per tried slot, leaf, class and bin."""
-    recipe, tree, leaves = growth
+    recipe, tree, leaves, _ = growth
     draw = recipe.random(0).integers(2**32, dtype=np.uint32) | 1
     # The rows of all other leaves are counted in a spare line.
     line_of = np.full(len(tree.left), len(leaves))
@@ -215,21 +221,24 @@ def _best_splits(growth: _Growth, counts: np.ndarray, width: int, weights: np.nd
     best = gains[lines].argmax(axis=1)
     children = np.hstack([left[:, lines, best].T, right[:, lines, best].T]).reshape(-1, 2)
     where = slots[best // BINS, lines], best % BINS
-    return _Splits(total.sum(axis=(1, 2)), growth.leaves[lines], *where, children)
+    leaves = growth.leaves[lines]
+    return _Splits(total.sum(axis=(1, 2)), leaves, *where, children, gains[lines, best])
 
 
 def _deepen(growth: _Growth, splits: _Splits, weights: np.ndarray) -> _Growth:
     def fraud_share(counts: np.ndarray) -> np.ndarray:
         return counts[:, 1] * weights[1] / np.maximum(counts @ weights, _ROUNDING)
 
-    recipe, tree, _ = growth
+    recipe, tree, _, gains = growth
     values = tree.value if tree.depth else fraud_share(splits.total[None])
     children = splits.children
     may_split = (children.min(axis=1) > 0) & (children.sum(axis=1) >= 2 * recipe.min_leaf_rows)
     if len(children):
         tree = tree.split(splits.leaves, splits.slots, splits.bins)
     tree = tree._replace(value=np.append(values, fraud_share(children)))
-    return _Growth(recipe, tree, len(values) + np.flatnonzero(may_split))
+    gains = np.pad(gains, (0, len(children)))
+    gains[splits.leaves] = splits.gains
+    return _Growth(recipe, tree, len(values) + np.flatnonzero(may_split), gains)
 
 
 def _x_log_x(amounts: np.ndarray) -> np.ndarray:

@@ -103,7 +103,8 @@ class Forest:
     Gini impurity, so for 'gini' regression trees make the same splits and keep every leaf.
 
     In place of Spark ML's trees, ``classify`` takes those of ``forests``, which are made for
-    comparing many fits: they keep every leaf under either criterion and share their passes.
+    comparing many fits: they keep every leaf under either criterion and share their passes. Large
+    training sets always get those; they follow the same settings, with draws of their own.
     """
 
     n_estimators: int = 100

@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from rarescreen.models import forests, training_set
+from rarescreen.models import fitting, forests, training_set
 from rarescreen.models.fitting import fit
 from rarescreen.models.learners import Forest, decision_tree
 from rarescreen.models.scoring import load_screening_model
@@ -99,3 +99,14 @@ def test_areas_are_exact_with_ties_and_in_any_number_of_ranges(spark, monkeypatc
     expected = [roc_auc(labels, scores) for scores in points.T]
     assert roc_areas(scored.repartition(3), 5, 500) == pytest.approx(expected, abs=1e-12)
     assert roc_areas(scored.where("fraud_bool = 0"), 5, 500) == [None] * 5
+
+
+def test_a_large_set_grows_its_whole_forest_on_the_bins(given, monkeypatch):
+    _, labels, rows = given
+    learner = Forest(40, max_depth=4)
+    expected = roc_auc(labels, scores_of(fit(learner, TrainingSet.of(rows)), rows))
+    monkeypatch.setattr(fitting, "MOST_SPARK_ML_ROWS", len(labels) - 1)
+    monkeypatch.delattr(TrainingSet, "as_vectors")
+    model = fit(learner, TrainingSet.of(rows))
+    assert [depth for *_, depth in model.state["trees"]] == [4] * 40
+    assert roc_auc(labels, scores_of(model, rows)) == pytest.approx(expected, abs=0.02)
