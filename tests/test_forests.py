@@ -7,6 +7,7 @@ import pytest
 
 from rarescreen.models import fitting, forests, training_set
 from rarescreen.models.fitting import fit
+from rarescreen.models.importance import rank_by_importance
 from rarescreen.models.learners import Forest, decision_tree
 from rarescreen.models.scoring import load_screening_model
 from rarescreen.models.training_set import TrainingSet
@@ -110,3 +111,18 @@ def test_a_large_set_grows_its_whole_forest_on_the_bins(given, monkeypatch):
     model = fit(learner, TrainingSet.of(rows))
     assert [depth for *_, depth in model.state["trees"]] == [4] * 40
     assert roc_auc(labels, scores_of(model, rows)) == pytest.approx(expected, abs=0.02)
+
+
+def test_importances_from_the_bins_equal_those_of_spark_ml(given):
+    training, settings = TrainingSet.of(given[2]), {"max_depth": 3, "min_leaf_rows": 20}
+    expected = fit(decision_tree(**settings), training).featureImportances.toArray()
+    forest = Forest(3, max_features="all", bootstrap=False, classify=True, **settings)
+    shares = fit(forest, training).featureImportances.toArray()
+    np.testing.assert_allclose(shares, expected, atol=1e-12)
+
+
+def test_features_of_a_large_table_are_ranked_without_stored_vectors(applications, monkeypatch):
+    monkeypatch.setattr(fitting, "MOST_SPARK_ML_ROWS", 100)
+    monkeypatch.delattr(training_set, "materialize")
+    shares = to_pandas(rank_by_importance(applications)).set_index("feature").importance
+    assert shares.sum() == pytest.approx(1) and shares.min() == shares.device_fraud_count == 0
