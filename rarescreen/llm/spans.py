@@ -47,7 +47,10 @@ def runs_by_document(spans: DataFrame, min_length: int = 1) -> DataFrame:
 
 
 def cut_runs(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every row, boxed, with its ``runs``, their length ``covered``, and the bytes ``kept``."""
+    """Every row, boxed, with its ``runs``, their length ``covered``, and the bytes ``kept``.
+
+    Where no two rows share an id, ``runs`` may come without a ``version``.
+    """
 
     @F.arrow_udf("binary")
     def without(texts: pa.Array, borders: pa.Array) -> pa.Array:
@@ -58,7 +61,8 @@ def cut_runs(docs: DataFrame, runs: DataFrame, id_col: str, text_col: str) -> Da
         return pa.array(kept, pa.binary())
 
     runs = stored(runs, "runs").where("covered > 0")
-    joined = boxed(docs, id_col, text_col).join(runs, KEY, "left")
+    key = [name for name in KEY if name in runs.columns]
+    joined = boxed(docs, id_col, text_col).join(runs, key, "left")
     joined = joined.withColumns(
         {"runs": F.coalesce("runs", F.array()), "covered": F.zeroifnull("covered")}
     )

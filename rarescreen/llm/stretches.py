@@ -3,7 +3,8 @@
 Sorting a suffix to a depth of ``window`` bytes needs those bytes, but sending them for every suffix
 would multiply the corpus by ``window``. So each window gets a key, the least hash of its shorter
 substrings (a minimizer). Equal windows have equal keys, and so do a dozen neighbouring windows,
-which travel together as one stretch of text.
+which travel together as one stretch of text. Its key and its padding stay behind, because the
+receiver can restore both.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
 from rarescreen.llm.arrays import SPREAD, changes, expand
 from rarescreen.llm.radix import DIGIT_BYTES, digit_offsets, digits_of
@@ -20,7 +23,10 @@ from rarescreen.llm.radix import DIGIT_BYTES, digit_offsets, digits_of
 _PLACE = np.dtype(
     [("key", "<u8"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i4"), ("repeated", "?")]
 )
+_SENT_FIELDS = [name for name in _PLACE.names if name != "key"]
 _MINIMIZER_BYTES = 24
+# Keys are restored so many at a time that the work fits a processor's cache.
+_KEYS_PER_STEP = 1024
 
 # A document's key, an offset in its text, and at least one window of bytes from there.
 Piece = tuple[int, int, int, bytes]
@@ -35,6 +41,7 @@ class Stretches:
 
     places: np.ndarray
     rows: np.ndarray
+    window: int
 
     def __len__(self) -> int:
         return len(self.places)
@@ -46,18 +53,37 @@ class Stretches:
 
     def take(self, numbers: np.ndarray) -> Stretches:
         """The stretches with these numbers."""
-        return Stretches(self.places.take(numbers), self.rows.take(numbers, axis=0))
+        return Stretches(self.places.take(numbers), self.rows.take(numbers, axis=0), self.window)
 
     def compressed(self) -> tuple[bytes, bytes]:
-        """Places and rows, for a shuffle."""
-        return zstandard.compress(self.places.tobytes(), 1), zstandard.compress(self.rows.data, 1)
+        """For a shuffle: an Arrow stream of the places without their keys, and the bare text."""
+        columns = {name: self.places[name] for name in _SENT_FIELDS} | {"windows": self.windows}
+        places = pa.record_batch(columns, metadata={"window": str(self.window)})
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, places.schema, options=options) as writer:
+            writer.write_batch(places)
+        text = self.rows[_text_mask(self.windows, self.window)]
+        return stream.getvalue().to_pybytes(), zstandard.compress(text, 2)
 
 
 def decompressed(places: Sequence[bytes], rows: Sequence[bytes]) -> Stretches:
-    """The stretches of several ``compressed`` blocks."""
-    all_places = np.frombuffer(bytearray().join(map(zstandard.decompress, places)), _PLACE)
-    all_rows = np.frombuffer(bytearray().join(map(zstandard.decompress, rows)), np.uint8)
-    return Stretches(all_places, all_rows.reshape(len(all_places), -1))
+    """The stretches of several ``compressed`` blocks. Their keys are 0; see ``stretch_keys``."""
+    return concatenated([*map(_decompressed_block, places, rows)])
+
+
+def _decompressed_block(stream: bytes, text: bytes) -> Stretches:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    sent = pa.ipc.open_stream(stream, options=options).read_next_batch()
+    windows, window = sent["windows"].to_numpy(), int(sent.schema.metadata[b"window"])
+    places = np.zeros(len(sent), _PLACE)
+    for name in _SENT_FIELDS:
+        places[name] = sent[name].to_numpy(zero_copy_only=False)
+    is_text = _text_mask(windows, window)
+    rows = np.zeros(is_text.shape, np.uint8)
+    rows[is_text] = np.frombuffer(zstandard.decompress(text), np.uint8)
+    rows[:, -1] = windows
+    return Stretches(places, rows, window)
 
 
 def concatenated(parts: Sequence[Stretches]) -> Stretches:
@@ -65,6 +91,7 @@ def concatenated(parts: Sequence[Stretches]) -> Stretches:
     return Stretches(
         np.concatenate([part.places for part in parts]),
         np.concatenate([part.rows for part in parts]),
+        parts[0].window,
     )
 
 
@@ -76,8 +103,7 @@ def cut_stretches(
     Windows whose key is among the sorted ``crowded`` ones take a hash of all their bytes instead.
     """
     docs, versions, offsets, texts = zip(*pieces)
-    core = max(DIGIT_BYTES, min(_MINIMIZER_BYTES, window // 2))
-    most = min(window - core + 1, 255)
+    core, most = _sizes(window)
     width = window + most
     lengths = np.array([len(text) for text in texts])
     begins = np.cumsum(lengths) - lengths
@@ -95,33 +121,70 @@ def cut_stretches(
     starts, piece = starts[run] + part * most, piece[run]
     windows = np.minimum(ends[run] - starts, most)
 
-    rows = np.lib.stride_tricks.sliding_window_view(data, width)[starts]
-    rows *= np.tri(most + 1, width, window - 2, np.uint8).take(windows, axis=0)
+    rows = sliding_window_view(data, width)[starts]
+    rows *= _text_mask(windows, window)
     rows[:, -1] = windows
     places = np.zeros(len(starts), _PLACE)
     places["key"] = keys[starts]
     places["doc"], places["version"] = np.array(docs)[piece], np.array(versions)[piece]
     places["start"] = starts + (offsets - begins)[piece]
-    return Stretches(places, rows)
+    return Stretches(places, rows, window)
+
+
+def stretch_keys(stretches: Stretches, crowded: np.ndarray) -> np.ndarray:
+    """The keys that ``cut_stretches`` gave, worked out from the first window of each stretch."""
+    steps = np.split(stretches.rows, range(_KEYS_PER_STEP, len(stretches), _KEYS_PER_STEP))
+    return np.concatenate([_first_window_keys(rows, stretches.window, crowded) for rows in steps])
+
+
+def _first_window_keys(rows: np.ndarray, window: int, crowded: np.ndarray) -> np.ndarray:
+    core, _ = _sizes(window)
+    by_window = sliding_window_view(digits_of(rows.ravel()), window - DIGIT_BYTES + 1)
+    digits = by_window[:: rows.shape[1]].T.astype(np.uint64, order="C")
+    keys = _core_hashes(digits, core).min(axis=0) * SPREAD
+    if len(crowded):
+        alone = _is_among(keys, crowded)
+        keys[alone] = _hashed([digits[at, alone] for at in digit_offsets(window)]) * SPREAD
+    return keys
+
+
+def _sizes(window: int) -> tuple[int, int]:
+    """The bytes of a minimizer, and the most windows in a stretch."""
+    core = max(DIGIT_BYTES, min(_MINIMIZER_BYTES, window // 2))
+    return core, min(window - core + 1, 255)
+
+
+def _text_mask(windows: np.ndarray, window: int) -> np.ndarray:
+    """True where the rows of stretches with so many windows hold text."""
+    _, most = _sizes(window)
+    return np.tri(most + 1, window + most, window - 2, bool).take(windows, axis=0)
 
 
 def _window_keys(data: np.ndarray, window: int, core: int, crowded: np.ndarray) -> np.ndarray:
     digits = digits_of(data).astype(np.uint64)
-    count = len(data) - core + 1
-    keys, covered = _hashed([digits[at : at + count] for at in digit_offsets(core)]), 1
+    keys, covered = _core_hashes(digits, core), 1
     while step := min(covered, window - core + 1 - covered):
         keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
     keys *= SPREAD
     if len(crowded):
         firsts = np.flatnonzero(changes(keys))
-        listed = crowded[np.searchsorted(crowded, keys[firsts]) % len(crowded)] == keys[firsts]
+        listed = _is_among(keys[firsts], crowded)
         alone = np.flatnonzero(np.repeat(listed, np.diff(firsts, append=len(keys))))
         keys[alone] = _hashed([digits[alone + at] for at in digit_offsets(window)]) * SPREAD
     return keys
 
 
+def _is_among(keys: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    return crowded[np.searchsorted(crowded, keys) % len(crowded)] == keys
+
+
+def _core_hashes(digits: np.ndarray, core: int) -> np.ndarray:
+    count = len(digits) + DIGIT_BYTES - core
+    return _hashed([digits[at : at + count] for at in digit_offsets(core)])
+
+
 def _hashed(digits: Sequence[np.ndarray]) -> np.ndarray:
-    hashes = np.zeros(len(digits[0]), np.uint64)
+    hashes = np.zeros(digits[0].shape, np.uint64)
     for digit in digits:
         hashes ^= digit
         hashes *= SPREAD

@@ -32,7 +32,14 @@ from rarescreen.llm.arrays import SPREAD, changes, expand
 from rarescreen.llm.corpus import KEY, in_lots, keyed_texts, rows_of, stored, unboxed
 from rarescreen.llm.radix import DIGIT_BYTES, equal_groups
 from rarescreen.llm.spans import SPAN_ROWS, cut_runs, pack_spans, runs_by_document
-from rarescreen.llm.stretches import Piece, Stretches, concatenated, cut_stretches, decompressed
+from rarescreen.llm.stretches import (
+    Piece,
+    Stretches,
+    concatenated,
+    cut_stretches,
+    decompressed,
+    stretch_keys,
+)
 from rarescreen.runtime import task_slots
 
 # At most this many keys, 8 MB, are broadcast as crowded. Any others are sorted the ordinary way.
@@ -74,13 +81,19 @@ def drop_repeated_windows(
     kept is binary. Null texts are empty, repeats within one document stay, and rows that share an
     id take nothing from each other.
     """
-    spans = repeated_spans(keyed_texts(docs, id_col, text_col), sort)
+    texts = keyed_texts(docs, id_col, text_col)
+    if texts.groupBy("doc").count().where(F.col("count") > 1).isEmpty():
+        # A version does not compress, and with unique ids it has nothing to tell apart.
+        texts = texts.withColumn("version", F.lit(0).cast("bigint"))
+        runs = runs_by_document(repeated_spans(texts, sort)).drop("version")
+    else:
+        runs = runs_by_document(repeated_spans(texts, sort))
     outputs = {
         "kept_bytes": F.col("kept"),
         "removed_spans": F.col("runs"),
         "n_removed": F.col("covered"),
     }
-    return unboxed(cut_runs(docs, runs_by_document(spans), id_col, text_col), outputs)
+    return unboxed(cut_runs(docs, runs, id_col, text_col), outputs)
 
 
 def repeated_spans(texts: DataFrame, sort: SuffixSort) -> DataFrame:
@@ -96,14 +109,14 @@ def repeated_spans(texts: DataFrame, sort: SuffixSort) -> DataFrame:
 
     def deal_further(blocks: DataFrame, known_bits: int) -> DataFrame:
         return by_bucket(blocks).applyInArrow(
-            lambda bucket: pa.table(_deal(_unpacked(bucket), known_bits, bits)), _BLOCKS
+            lambda bucket: pa.table(_deal(_unpacked(bucket, crowded), known_bits, bits)), _BLOCKS
         )
 
     def sorted_wave(wave: int) -> DataFrame:
         blocks = texts.mapInArrow(partial(_first_blocks, sort, crowded, wave, bits), _BLOCKS)
         blocks = reduce(deal_further, range(_BITS_PER_SHUFFLE, bits, _BITS_PER_SHUFFLE), blocks)
         spans = by_bucket(blocks).applyInArrow(
-            lambda bucket: _sort_bucket(_unpacked(bucket), sort.window), SPAN_ROWS
+            lambda bucket: _sort_bucket(_unpacked(bucket, crowded), sort.window), SPAN_ROWS
         )
         return stored(spans, "repeated-windows")
 
@@ -151,8 +164,13 @@ def _first_blocks(
         yield _deal(lot, 0, bits)
 
 
-def _unpacked(blocks: pa.Table) -> Stretches:
-    return decompressed(blocks["places"].to_pylist(), blocks["rows"].to_pylist())
+def _unpacked(blocks: pa.Table, crowded: Broadcast) -> Stretches:
+    """The stretches of a bucket, with the keys that they were dealt by."""
+    bucket = decompressed(blocks["places"].to_pylist(), blocks["rows"].to_pylist())
+    places, blank = bucket.places, bucket.places["repeated"]
+    places["key"] = stretch_keys(bucket, crowded.value)
+    places["key"][blank] = _origin_hashes(places[blank])
+    return bucket
 
 
 def _earliest(leader: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -1,9 +1,12 @@
 import hashlib
 import random
 from itertools import compress
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from rarescreen.llm import suffix_dedup
 from rarescreen.llm.corpus import NO_ID, keyed_texts
@@ -113,3 +116,39 @@ def test_a_task_that_meets_its_rows_in_another_order_finds_the_same_spans(spark)
         return rows_in_order(suffix_dedup.repeated_spans(texts, SuffixSort(50, 200, 1)))
 
     assert spans(rows) == spans(random.Random(0).sample(rows * 2, 120))
+
+
+def test_stretches_travel_without_their_keys_and_padding():
+    pieces = [(doc, 0, 0, prose(doc, 500).encode()) for doc in range(40)]
+    lot = cut_stretches(pieces, 50, np.zeros(0, np.uint64), 0, 1)
+    places, text = lot.compressed()
+    assert len(places) < lot.places["key"].nbytes / 2
+    assert len(zstandard.decompress(text)) == lot.windows.sum() + 49 * len(lot)
+
+
+@pytest.mark.parametrize("window", [8, 21, 50, 300])
+def test_the_receiver_restores_ordinary_crowded_and_blank_stretches(window):
+    texts = [prose(doc % 8, 200) + "\0" * doc for doc in range(10)] + ["\0" * 700, "x" * window]
+    pieces = [(doc, -doc, 0, text.encode()) for doc, text in enumerate(texts)]
+    keys = cut_stretches(pieces, window, np.zeros(0, np.uint64), 0, 1).places["key"]
+    crowded = SimpleNamespace(value=np.unique(keys)[::5])
+    sent = cut_stretches(pieces, window, crowded.value, 0, 1)
+    received = suffix_dedup._unpacked(pa.table(suffix_dedup._deal(sent, 0, 5)), crowded)
+    received = received.take(np.argsort(received.places, order=["doc", "start"]))
+    assert sent.places["repeated"].any()
+    assert np.array_equal(received.places, sent.places) and np.array_equal(received.rows, sent.rows)
+
+
+@pytest.mark.parametrize("last_id, told_apart", [(4, False), (1, True), (None, True)])
+def test_versions_travel_only_if_rows_share_an_id(spark, monkeypatch, last_id, told_apart):
+    versions, repeated_spans = set(), suffix_dedup.repeated_spans
+
+    def recording(texts, sort):
+        versions.update(row.version for row in texts.collect())
+        return repeated_spans(texts, sort)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_spans", recording)
+    text = prose(0, 40)
+    rows = [(0, text), (1, text), (2, None), (3, ""), (None, text[20:]), (last_id, prose(1, 40))]
+    assert_equals_brute_force(documents(spark, rows), rows, SuffixSort(waves=1))
+    assert (len(versions) > 1) == told_apart
