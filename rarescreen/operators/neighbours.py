smote_tomek: shuffle the cells of a neighbour index only once

Symptom: Oversampling and clearing links wrote and read 304 MB of shuffle for 500,000 vectors that take 11 MB as Parquet.
Evidence: Finding links takes two searches of two passes each, and every pass shuffled the indexed vectors again: 58, 33, 58 and 17 MB.
Fix: NeighbourIndex stores its cells in a checkpoint that keeps their partitioning and order, and each pass sends only its queries there. A popular cell is still copied for its further batches, so tasks hold the same rows as before. No vectors are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1017 -> 936 s, shuffle 3.63 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 106 MB; at 6 GB of input CPU 3754 -> 3591 s, shuffle 22.78 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1009 -> 934 s, shuffle 3.63 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 106 MB.

@@ -2,7 +2,8 @@
 
 The base rows are cut into cells of bounded size. Each query first meets its own cell, which gives
 it a radius, and then only those other cells whose bounding box lies within that radius. No cell
-that could hold a nearer row is skipped, so the result is exact.
+that could hold a nearer row is skipped, so the result is exact. The cells are shuffled once and
+stored; every search sends its queries to them.
 
 With ``slack`` the search passes over boxes that could improve a distance by less than the factor
 ``1 + slack`` (Arya et al. 1998). No returned distance then exceeds the true one by more than that
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
@@ -32,7 +33,13 @@ from rarescreen.functions.vectors import to_lists, to_matrix
 from rarescreen.layout import FEATURES, ID, SEED
 from rarescreen.operators.boxtree import BoxTree, NearestSearch
 from rarescreen.operators.subcells import Subcells
-from rarescreen.runtime import broadcast_if_small, materialize, small_table, task_slots
+from rarescreen.runtime import (
+    broadcast_if_small,
+    materialize,
+    materialize_partitioned,
+    small_table,
+    task_slots,
+)
 
 NEIGHBOURS = "neighbours"
 # The slack at which about 99 in 100 returned neighbours are still true ones.
@@ -47,6 +54,7 @@ _FEWEST_SAMPLE_ROWS_PER_CELL = 8
 _FEWEST_QUERIES_PER_TASK = 2_000
 _MOST_TASKS = 200_000
 _VALUES_PER_COPY = 100_000
+_PART = ["_cell", "_part"]
 
 
 class NeighbourIndex:
@@ -73,12 +81,12 @@ class NeighbourIndex:
         rows, width = base.agg(F.count("*"), F.max(F.size(FEATURES))).first()
         self._width = width or 1
         self._cell_rows = max((cell_values or CELL_VALUES) // self._width, 1)
-        self._tree = self._subcells = None
-        self._overfull = {}
-        self._base = base.withColumn("_cell", F.lit(0))
+        self._tree = self._subcells = self._shelves = None
+        self._overfull, self._shelf_count = {}, 0
+        self._base = self._in_parts(base.withColumn("_cell", F.lit(0)))
         if rows > self._cell_rows:
             self._cut_into_cells(base, rows)
-        self._base = self._in_parts(self._base)
+            self._store_parts(rows)
 
     def search(self, queries: DataFrame, slack: float = 0.0) -> DataFrame:
         """``queries`` with ``neighbours``: structs of ``distance``, id and the carried columns.
@@ -143,6 +151,17 @@ class NeighbourIndex:
         if samples := {cell: self._sample_of(size) for cell, size in self._overfull.items()}:
             self._subcells = Subcells(self._base, samples, self._width, self._cell_rows, self._id)
 
+    def _store_parts(self, rows: int) -> None:
+        """Store each part of the base as a partition, its ``_shelf``, where queries meet it."""
+        parts = self._in_parts(self._base)
+        layout, self._shelf_count, _ = self._block_layout(parts, batch_rows=rows)
+        self._shelves = layout.select(*_PART, F.col("_first").cast("int").alias("_shelf"))
+        shelved = self._on_shelves(parts).sortWithinPartitions("_shelf")
+        self._base = materialize_partitioned(shelved)
+
+    def _on_shelves(self, rows: DataFrame) -> DataFrame:
+        return _dealt(rows.join(self._shelves, _PART), self._shelf_count, "_shelf")
+
     def _sample_of(self, rows: int) -> tuple[float, int]:
         """The share of so many rows that places their cells, and how many of those fill one."""
         share = min(_SAMPLE_ROWS_PER_CELL / self._cell_rows, _SAMPLE_VALUES / self._width / rows, 1)
@@ -170,21 +189,20 @@ class NeighbourIndex:
 
         Given ``cells``, this is the meeting at home. It covers only the query's own part, which is
         enough for a radius, and names the cells that are still to be searched.
+
+        The first batch of a part's queries goes to its shelf. Only further batches need a copy.
         """
         keep = keep or [name for name in queries.columns if name != "_cell"]
         queries = self._in_parts(queries, slack)
-        layout, blocks = self._block_layout(queries)
-
-        def in_blocks(side: DataFrame, batch: Column):
-            side = side.join(layout, ["_cell", "_part"]).withColumn("_batch", batch)
-            # Both sides stem from the same tables; toDF gives their columns separate identities.
-            return (
-                side.toDF(*side.columns)
-                .withColumn("_block", F.expr("int(_first + _batch)"))
-                .drop("_part", "_first", "_batches", "_batch")
-                .repartitionById(min(max(blocks, 1), _MOST_TASKS), "_block")
-                .groupBy("_block")
-            )
+        layout, blocks, asked_parts = self._block_layout(queries)
+        batch = draw_below(F.col("_batches"), SEED, "batch", self._id)
+        batched = queries.join(layout, _PART).withColumn("_batch", batch)
+        asked = self._base.join(layout, _PART)
+        copies = asked.withColumn("_batch", F.explode(F.expr("sequence(0, _batches - 1)")))
+
+        def in_blocks(side: DataFrame) -> GroupedData:
+            side = side.withColumn("_block", F.expr("int(_first + _batch)")).drop("_shelf")
+            return _grouped(_dealt(side, blocks, "_block"), "_block")
 
         neighbour = [StructField("distance", DoubleType()), *self._base.schema["_carried"].dataType]
         schema = (
@@ -196,18 +214,25 @@ class NeighbourIndex:
         search = partial(
             _search_block, self._k, self._width, self._id, slack, cells, to_arrow_schema(schema)
         )
-        return (
-            in_blocks(queries, draw_below(F.col("_batches"), SEED, "batch", self._id))
-            .cogroup(in_blocks(self._base, F.explode(F.expr("sequence(0, _batches - 1)"))))
-            .applyInArrow(lambda left, right: search(left, right), schema)
-        )
 
-    def _block_layout(self, queries: DataFrame) -> tuple[DataFrame, int]:
-        """The first block and the query batches of each asked part; the number of blocks."""
-        spark, asked = queries.sparkSession, queries.groupBy("_cell", "_part").count()
+        def searched(askers: GroupedData, parts: GroupedData) -> DataFrame:
+            return askers.cogroup(parts).applyInArrow(lambda a, b: search(a, b), schema)
+
+        if self._tree is None:
+            return searched(in_blocks(batched), in_blocks(copies))
+        firsts = self._on_shelves(batched.where("_batch = 0"))
+        found = searched(_grouped(firsts, "_shelf"), _grouped(asked, "_shelf"))
+        if blocks == asked_parts:
+            return found
+        further = (in_blocks(side.where("_batch > 0")) for side in (batched, copies))
+        return found.union(searched(*further))
+
+    def _block_layout(self, rows: DataFrame, batch_rows: int = 0) -> tuple[DataFrame, int, int]:
+        """The first block and the batches of each part with rows; how many blocks and parts."""
+        spark, asked = rows.sparkSession, rows.groupBy(*_PART).count()
         per_cell = sorted(asked.groupBy("_cell").agg(F.sum("count"), F.count("*")).collect())
         even_load = math.ceil(sum(count for _, count, _ in per_cell) / task_slots(spark))
-        batch_rows = min(max(even_load, _FEWEST_QUERIES_PER_TASK), self._cell_rows)
+        batch_rows = batch_rows or min(max(even_load, _FEWEST_QUERIES_PER_TASK), self._cell_rows)
         cells, blocks = [], 0
         for cell, count, parts in per_cell:
             batches = math.ceil(count / batch_rows) + parts - 1
@@ -221,7 +246,7 @@ class NeighbourIndex:
             parts = asked.join(layout.drop("_part"), "_cell")
             shared_out = {"_batches": batches, "_first": F.col("_first") + earlier}
             layout = materialize(parts.withColumns(shared_out).drop("count"))
-        return broadcast_if_small(layout, 48 * blocks), blocks
+        return broadcast_if_small(layout, 48 * blocks), blocks, sum(parts for *_, parts in per_cell)
 
 
 def neighbour_rows(found: DataFrame, id_col: str = ID) -> DataFrame:
@@ -230,6 +255,16 @@ def neighbour_rows(found: DataFrame, id_col: str = ID) -> DataFrame:
     return pairs.withColumn("rank_no", F.col("rank_no") + 1)
 
 
+def _dealt(rows: DataFrame, count: int, number: str) -> DataFrame:
+    return rows.repartitionById(min(max(count, 1), _MOST_TASKS), number)
+
+
+def _grouped(side: DataFrame, number: str) -> GroupedData:
+    side = side.drop("_part", "_first", "_batches", "_batch")
+    # Both sides stem from the same tables; toDF gives their columns separate identities.
+    return side.toDF(*side.columns).groupBy(number)
+
+
 def _search_block(
     k: int,
     width: int,

@@ -100,6 +100,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_partitioned(frame: DataFrame) -> DataFrame:
+    """``materialize``, such that later plans know the partitioning and order and redo neither.
+
+    The checkpoint of an adaptive plan forgets both. So this one is made in a session of its own,
+    where adaptive execution can be off without affecting jobs that run at the same time.
+    """
+    spark = frame.sparkSession
+    shared_root(spark)
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", "false")
+    # PySpark binds RDD.toDF to the latest session object; this hands it back to the default one.
+    SparkSession(spark.sparkContext)
+    # Under their old names, columns would lose the partitioning in a join with their own source.
+    renamed = _in_session(static, frame).toDF(*(f"stored_{name}" for name in frame.columns))
+    return _in_session(spark, renamed.checkpoint()).toDF(*frame.columns)
+
+
+def _in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    name = f"rows_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

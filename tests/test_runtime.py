@@ -38,6 +38,17 @@ def test_concurrent_jobs_keep_their_order_and_pass_failures_on(spark):
         runtime.map_concurrently(spark, lambda size: 1 / size, [1, 0])
 
 
+def test_a_partitioned_checkpoint_is_not_shuffled_again_and_leaves_the_session_alone(spark, capsys):
+    rows = spark.range(90).selectExpr("int(id % 3) as part").repartitionById(3, "part")
+    sizes = runtime.materialize_partitioned(rows).groupBy("part").count()
+    sizes.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "AdaptiveSparkPlan" in plan
+    assert dict(sizes.collect()) == {0: 30, 1: 30, 2: 30}
+    assert sizes.sparkSession is spark and not spark.catalog.listTables("global_temp", "rows_*")
+    assert sizes.rdd.toDF().sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 @pytest.mark.parametrize("limit, join", [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
