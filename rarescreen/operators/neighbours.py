tomek_links: thin equal vectors in the shuffle that stores the cells

Symptom: Finding links wrote and read 119 MB of shuffle for 500,000 vectors that take 11 MB as Parquet.
Evidence: 38 MB of that (71 MB in smote_tomek) was a window over all vectors, whose only job was to drop surplus copies.
Fix: Copies share a cell, so they are thinned where the cell is stored. Only copies of sampled vectors, found by a broadcast of the bounded sample's hashes, and cells too large for one task are thinned ahead. The cells and their rows are the same as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 503 -> 535 s, shuffle 1.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.65 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 72 MB; at 6 GB of input CPU 1878 -> 1901 s, shuffle 11.42 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 3.87 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 536 -> 560 s, shuffle 1.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 72 MB.

@@ -120,21 +120,19 @@ class NeighbourIndex:
         )
 
     def _cut_into_cells(self, base: DataFrame, rows: int) -> None:
-        # Of equal vectors only the k + 1 lowest ids can be anyone's neighbours. Spark applies this
-        # limit before the shuffle too, so a huge group of copies never gathers in one task.
-        copies = Window.partitionBy(F.xxhash64(FEATURES), FEATURES).orderBy(self._id)
-        contenders = materialize(
-            base.withColumn("_copy", F.row_number().over(copies))
-            .where(F.col("_copy") <= self._k + 1)
-            .drop("_copy")
-        )
         share, per_cell = self._sample_of(rows)
-        sample = contenders.where(draw_fraction(SEED, "cells", self._id) < share)
-        sample = sample.select(self._id, FEATURES).toArrow().sort_by(self._id)
+        is_drawn = draw_fraction(SEED, "cells", self._id) < share
+        # Only copies of the sampled vectors are thinned ahead, which takes in the large groups.
+        # The sample is of bounded size, however many rows there are.
+        hashed = base.withColumn("_hash", F.xxhash64(FEATURES))
+        drawn = F.broadcast(materialize(hashed.where(is_drawn).select("_hash")))
+        alike = materialize(self._contenders(hashed.join(drawn, "_hash", "semi")))
+        base = hashed.join(drawn, "_hash", "anti").union(alike).drop("_hash")
+        sample = alike.where(is_drawn).select(self._id, FEATURES).toArrow().sort_by(self._id)
         while self._tree is None or 2 * self._tree.low.nbytes > _MOST_TREE_BYTES:
             self._tree, _ = BoxTree.grow(to_matrix(sample[FEATURES], self._width), per_cell)
             per_cell *= 2
-        self._base = materialize(contenders.withColumn("_cell", self._cell_of(F.col(FEATURES))))
+        self._base = materialize(base.withColumn("_cell", self._cell_of(F.col(FEATURES))))
 
         # One row per slot and leaf of that tree.
         boxes = (
@@ -146,18 +144,36 @@ class NeighbourIndex:
         cell, slot, low, high, size = (column.to_numpy() for column in boxes.columns)
         self._tree.low[cell, slot], self._tree.high[cell, slot] = low, high
         self._tree.close_boxes()
-        too_full = size > 2 * self._cell_rows
-        self._overfull = dict(zip(cell[too_full].tolist(), size[too_full].tolist()))
+        if crowded := np.unique(cell[size > 2 * self._cell_rows]).tolist():
+            self._relieve(crowded)
+
+    def _contenders(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Of equal vectors, only the ``k + 1`` lowest ids, as no other can be anyone's neighbour.
+
+        If this needs a shuffle, Spark applies the limit before it too, so a huge group of copies
+        never gathers in one task.
+        """
+        copies = Window.partitionBy(*within, F.xxhash64(FEATURES), FEATURES).orderBy(self._id)
+        numbered = rows.withColumn("_copy", F.row_number().over(copies))
+        return numbered.where(F.col("_copy") <= self._k + 1).drop("_copy")
+
+    def _relieve(self, crowded: list[int]) -> None:
+        """Thin the copies in cells too large for one task, and split the cells that stay so."""
+        is_crowded = F.col("_cell").isin(crowded)
+        thinned = materialize(self._contenders(self._base.where(is_crowded)))
+        self._base = self._base.where(~is_crowded).union(thinned)
+        sizes = thinned.groupBy("_cell").count()
+        self._overfull = dict(sizes.where(F.col("count") > 2 * self._cell_rows).collect())
         if samples := {cell: self._sample_of(size) for cell, size in self._overfull.items()}:
-            self._subcells = Subcells(self._base, samples, self._width, self._cell_rows, self._id)
+            self._subcells = Subcells(thinned, samples, self._width, self._cell_rows, self._id)
 
     def _store_parts(self, rows: int) -> None:
         """Store each part of the base as a partition, its ``_shelf``, where queries meet it."""
         parts = self._in_parts(self._base)
         layout, self._shelf_count, _ = self._block_layout(parts, batch_rows=rows)
         self._shelves = layout.select(*_PART, F.col("_first").cast("int").alias("_shelf"))
-        shelved = self._on_shelves(parts).sortWithinPartitions("_shelf")
-        self._base = materialize_partitioned(shelved)
+        # Copies share a shelf, so thinning them here takes no shuffle of its own.
+        self._base = materialize_partitioned(self._contenders(self._on_shelves(parts), "_shelf"))
 
     def _on_shelves(self, rows: DataFrame) -> DataFrame:
         return _dealt(rows.join(self._shelves, _PART), self._shelf_count, "_shelf")
