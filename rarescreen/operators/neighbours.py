tomek_links: do not copy a stored cell for a handful of queries

Symptom: With about as many task slots as cells, searches still shuffled whole cells to keep every slot busy.
Evidence: On 500,000 vectors, 18.5 of 51 MB of shuffle were 311,460 copied rows that served 11,564 queries, and each copy built its search tree again.
Fix: A stored cell is copied only once its queries number more than a tenth of a full cell. The upper bound on the queries of a task is unchanged, so popular cells are still spread.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 503 -> 535 s, shuffle 1.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.65 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 72 MB; at 6 GB of input CPU 1878 -> 1901 s, shuffle 11.42 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 3.87 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 536 -> 560 s, shuffle 1.56 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 72 MB.

@@ -52,6 +52,8 @@ _MOST_TREE_BYTES = 8 << 20
 _SAMPLE_ROWS_PER_CELL = 64
 _FEWEST_SAMPLE_ROWS_PER_CELL = 8
 _FEWEST_QUERIES_PER_TASK = 2_000
+# To keep more tasks busy, a stored cell is copied only for queries worth this share of a full one.
+_LEAST_QUERY_SHARE_PER_COPY = 0.1
 _MOST_TASKS = 200_000
 _VALUES_PER_COPY = 100_000
 _PART = ["_cell", "_part"]
@@ -248,6 +250,8 @@ class NeighbourIndex:
         spark, asked = rows.sparkSession, rows.groupBy(*_PART).count()
         per_cell = sorted(asked.groupBy("_cell").agg(F.sum("count"), F.count("*")).collect())
         even_load = math.ceil(sum(count for _, count, _ in per_cell) / task_slots(spark))
+        if self._tree is not None:
+            even_load = max(even_load, int(_LEAST_QUERY_SHARE_PER_COPY * self._cell_rows))
         batch_rows = batch_rows or min(max(even_load, _FEWEST_QUERIES_PER_TASK), self._cell_rows)
         cells, blocks = [], 0
         for cell, count, parts in per_cell:
